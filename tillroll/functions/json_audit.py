@@ -1,0 +1,96 @@
+"""Looking at a receipt file without the fixed schema, to see what reading with it would hide.
+
+Spark's JSON functions ignore whatever follows the first value and reject a repeated field name,
+and both matter here, so these two expressions decode each body with the standard library.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillroll.functions.columns import ColumnOrName
+
+_WHITE_SPACE = " \t\r\n"
+_JSON_TYPES = {
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    dict: "object",
+    list: "array",
+}
+
+
+def file_verdict(body: ColumnOrName) -> Column:
+    """``struct<status, n_receipts, n_items>``; the status is ``ok`` or the file's first fault."""
+    shape = pa.struct({"status": pa.string(), "n_receipts": pa.int64(), "n_items": pa.int64()})
+
+    def judge(text: str) -> tuple[str, int, int]:
+        status, receipts = _decode(text)
+        return status, len(receipts), sum(len(_items(receipt)) for receipt in receipts)
+
+    @F.arrow_udf("struct<status:string,n_receipts:bigint,n_items:bigint>")
+    def verdicts(bodies: pa.Array) -> pa.Array:
+        return pa.array([judge(body.as_py()) for body in bodies], shape)
+
+    return verdicts(body)
+
+
+def field_census(body: ColumnOrName) -> Column:
+    """An array of ``struct<level, field_name, json_type, n>`` over a file's receipts and items."""
+    text = pa.string()
+    shape = pa.struct({"level": text, "field_name": text, "json_type": text, "n": pa.int64()})
+
+    def census(text: str) -> list[tuple[str, str, str, int]]:
+        receipts = _decode(text)[1]
+        items = [item for receipt in receipts for item in _items(receipt) if isinstance(item, dict)]
+        counts = Counter(
+            (level, name, type(value))
+            for level, objects in (("receipt", receipts), ("item", items))
+            for fields in objects
+            for name, value in fields.items()
+        )
+        # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+        return [
+            (level, name.encode(errors="replace").decode(), _JSON_TYPES[kind], n)
+            for (level, name, kind), n in counts.items()
+        ]
+
+    @F.arrow_udf("array<struct<level:string,field_name:string,json_type:string,n:bigint>>")
+    def fields(bodies: pa.Array) -> pa.Array:
+        return pa.array([census(body.as_py()) for body in bodies], pa.list_(shape))
+
+    return fields(body)
+
+
+def _decode(body: str) -> tuple[str, list[dict]]:
+    """A file's status and the receipts in its first JSON value."""
+    text = body.strip(_WHITE_SPACE)
+    if not text:
+        return "empty", []
+    try:
+        value, end = json.JSONDecoder(parse_int=float, parse_constant=_refuse).raw_decode(text)
+    except (ValueError, RecursionError):
+        return "malformed", []
+    receipts = value if isinstance(value, list) else [value]
+    if not all(isinstance(receipt, dict) for receipt in receipts):
+        return "not_receipts", []
+    if end < len(text):
+        return "trailing_data", receipts
+    if not all(isinstance(receipt.get("purchase"), list | None) for receipt in receipts):
+        return "bad_purchase", receipts
+    return "ok", receipts
+
+
+def _items(receipt: dict) -> list:
+    purchase = receipt.get("purchase")
+    return purchase if isinstance(purchase, list) else []
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
