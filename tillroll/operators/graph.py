@@ -62,7 +62,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     them, 0 for a source itself, and ``rank`` is the smallest among the sources at that distance.
     """
     edges = materialize(_edges(memberships).hint("rebalance"))
-    start = F.struct(F.lit(0).cast("bigint").alias("steps"), F.col("rank").cast("bigint"))
+    start = F.struct(F.lit(0), "rank").cast("struct<steps:bigint,rank:bigint>")
     known = store(sources.select(_node(_MEMBER, "member").alias("node"), start.alias("best")))
     while True:
         labelled = edges
