@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
+# The weights of a key's first 43 digits: 2 to 9, repeating, from the right.
+_WEIGHTS = [2 + place % 8 for place in reversed(range(43))]
+
 
 def fiscal_key(access_key: ColumnOrName) -> Column:
     """The key without the spaces it is often printed with; null if nothing is left."""
@@ -30,12 +33,10 @@ def company_root(cnpj: ColumnOrName) -> Column:
 
 
 def check_digit(key: ColumnOrName) -> Column:
-    """The modulus-11 digit for a key's first 43 digits, weighted 2 to 9 from the right."""
-
-    def add_digit(total: Column, place: Column) -> Column:
-        return total + F.substring(key, 43 - place, 1).try_cast("int") * (2 + place % 8)
-
-    remainder = F.aggregate(F.sequence(F.lit(0), F.lit(42)), F.lit(0), add_digit) % 11
+    """The modulus-11 digit for a key's first 43 digits."""
+    digits = F.split(F.substring(key, 1, len(_WEIGHTS)), "").try_cast("array<int>")
+    weighted = F.zip_with(digits, F.lit(_WEIGHTS), lambda digit, weight: digit * weight)
+    remainder = F.aggregate(weighted, F.lit(0), lambda total, one: total + one) % 11
     return F.get(F.lit([0 if r < 2 else 11 - r for r in range(11)]), remainder)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.vocabulary import NON_FOOD, VOCABULARY, food_flag
-from tillroll.operators.skew import lookup_join
-from tillroll.operators.substrings import containing_pairs, find_needles, needle_finder, shippable
-from tillroll.sources.tables import SCHEMAS
+from tillroll.operators.skew import lookup_join, shippable
+from tillroll.operators.substrings import containing_pairs, find_needles, needle_finder
+from tillroll.sources.tables import SCHEMAS, inline_table
 
 
 def keyword_table(
@@ -29,7 +29,7 @@ def keyword_table(
         (priority, word, food_type, food_flag(food_type))
         for priority, (word, food_type) in enumerate(entries, start=1)
     ]
-    return spark.createDataFrame(rows, SCHEMAS["food_keywords"])
+    return inline_table(spark, rows, SCHEMAS["food_keywords"])
 
 
 def classify(
@@ -84,7 +84,7 @@ def deciding_keyword(
 def matching_keywords(
     frame: DataFrame, keywords: DataFrame, *, keep_unmatched: bool = False
 ) -> DataFrame:
-    """One row per row of ``frame`` and keyword inside its ``ds_item``, with the keyword's columns."""
+    """One row per row of ``frame`` and keyword in its ``ds_item``, with the keyword's columns."""
     lowered = keywords.withColumn("_needle", F.lower("keyword"))
     found = find_needles(
         frame, F.lower("ds_item"), lowered.select("_needle"), keep_unmatched=keep_unmatched

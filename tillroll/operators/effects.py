@@ -39,7 +39,7 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
     solved = _solve(observed.select("member", "link"), store(start), tolerance)
 
     groups = connected_groups(observed.select("member", "link"))
-    grouped = solved.join(groups, "member")
+    grouped = lookup_join(solved, groups, ["member"])
     centres = grouped.groupBy("group").agg(F.avg("effect").alias("centre"))
     effect = (F.col("effect") - F.col("centre")).alias("effect")
     return lookup_join(grouped, centres, ["group"]).select("member", "n_links", effect)

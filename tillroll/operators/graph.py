@@ -4,13 +4,14 @@ Both operators take *memberships*: rows ``(member, link)`` of two texts. Members
 common are neighbours. Links are nodes of the graph too, so a link with a million members costs a
 million edges and not their square.
 
-Each pass lets every task solve the problem on the edges it happens to hold, and then merges the
-answers with an aggregation. Edges need not be grouped by node, so a hot node overloads nothing,
-and a long chain that lies within one task is crossed in one pass.
+Each pass deals the edges out in blocks of bounded size, solves the problem within every block, and
+merges the answers with an aggregation. Edges need not be grouped by node, so a hot node overloads
+nothing. The graph shrinks from pass to pass, and what finally fits in one block is solved at once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -19,40 +20,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.blocks import in_blocks
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import Stored, materialize, store
+from tillroll.session import shuffle_partitions
+from tillroll.sources.scratch import Stored, store
 
-# A task works through its edges in blocks of about this many, which bounds its memory.
-EDGES_PER_BLOCK = 1_000_000
+EDGES_PER_BLOCK = 500_000
 _MEMBER, _LINK = "m", "l"
 
 
-def connected_groups(memberships: DataFrame) -> DataFrame:
+def connected_groups(memberships: DataFrame) -> Stored:
     """``(member, group)``: members joined by a chain of any length get the same ``group`` text.
 
-    Each pass moves every node onto the first node, in a fresh random order, that any task found
+    Each pass moves every node onto the first node, in a fresh random order, that any block found
     connected to it. That shrinks the graph by a constant factor, so the number of passes is
     logarithmic (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    edges = _edges(memberships)
+    edges = store(_edges(memberships))
     moves: list[Stored] = []
     for seed in count():
-        drawn = edges.hint("rebalance").select("a", "b", _draw("a", seed), _draw("b", seed))
-        local = materialize(drawn.mapInArrow(_local_leaders, "node string, leader string"))
-        first = F.min(F.struct(_draw("leader", seed), "leader"))["leader"].alias("group")
-        disputed = (F.min("leader") != F.max("leader")).alias("disputed")
-        move = store(local.groupBy("node").agg(first, disputed), disputes=F.count_if("disputed"))
-        moves.append(move)
-        if move.metrics["disputes"] == 0:
+        drawn = _dealt(edges).select("a", "b", _draw("a", seed), _draw("b", seed))
+        groups = store(drawn.mapInArrow(_local_groups, "node string, group string"))
+        if edges.n_rows <= EDGES_PER_BLOCK:
             break
-        moved = _moved(_moved(local, move, "node"), move, "leader")
-        ends = F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
-        edges = moved.where(F.col("node") != F.col("leader")).select(*ends).distinct()
+        first = F.min(F.struct(_draw("group", seed), "group"))["group"].alias("group")
+        moves.append(store(groups.frame.groupBy("node").agg(first)))
+        moved = _moved(_moved(groups.frame, moves[-1], "node"), moves[-1], "group")
+        ends = F.least("node", "group").alias("a"), F.greatest("node", "group").alias("b")
+        edges = store(moved.where(F.col("node") != F.col("group")).select(*ends).distinct())
 
-    groups = moves.pop()
-    while moves:
-        groups = store(_moved(moves.pop().frame.select("node", "group"), groups, "group"))
-    return _members(groups.frame).select("member", "group")
+    for move in reversed(moves):
+        groups = store(_moved(move.frame, groups, "group"))
+    return groups.where(_is_member()).select(_member(), "group")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -60,40 +59,55 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``sources`` has one ``(member, rank)`` row per source. ``hops`` is the fewest links to any of
     them, 0 for a source itself, and ``rank`` is the smallest among the sources at that distance.
+
+    No node as near as the nearest one that a pass improved can improve again, so the edges between
+    such nodes are dropped before the next pass.
     """
-    edges = materialize(_edges(memberships).hint("rebalance"))
+    edges, settled_steps = _edges(memberships), 0
     start = F.struct(F.lit(0), "rank").cast("struct<steps:bigint,rank:bigint>")
     known = store(sources.select(_node(_MEMBER, "member").alias("node"), start.alias("best")))
     while True:
-        labelled = edges
-        for end in ("a", "b"):
-            labels = known.select(F.col("node").alias(end), F.col("best").alias(f"best_{end}"))
-            labelled = lookup_join(labelled, labels, [end], "left")
-        found = labelled.mapInArrow(_local_improvements, "node string, steps bigint, rank bigint")
-        better = found.select("node", F.struct("steps", "rank").alias("best"), F.lit(True))
-        merged = known.frame.select("node", "best", F.lit(False).alias("improved")).union(better)
+        labelled = store(_open_edges(edges, known, settled_steps))
+        found = _dealt(labelled).mapInArrow(
+            _local_improvements, "node string, steps bigint, rank bigint"
+        )
+        better = found.select("node", F.struct("steps", "rank").alias("best"), "steps")
+        merged = known.frame.select("node", "best", F.lit(None).alias("new_steps")).union(better)
         known = store(
             merged.groupBy("node").agg(
-                F.min("best").alias("best"), F.max("improved").alias("improved")
+                F.min("best").alias("best"), F.min("new_steps").alias("new_steps")
             ),
-            improvements=F.count_if("improved"),
+            nearest_change=F.min("new_steps"),
         )
-        if known.metrics["improvements"] == 0:
+        edges, settled_steps = labelled.frame.select("a", "b"), known.metrics["nearest_change"]
+        if settled_steps is None or labelled.n_rows <= EDGES_PER_BLOCK:
             hops = (F.col("best.steps") / 2).cast("int").alias("hops")
-            return _members(known.frame).select("member", hops, "best.rank")
+            return known.frame.where(_is_member()).select(_member(), hops, "best.rank")
 
 
 def _node(kind: str, name: str) -> Column:
     return F.concat(F.lit(kind), name)
 
 
+def _is_member() -> Column:
+    return F.col("node").startswith(_MEMBER)
+
+
+def _member() -> Column:
+    return F.substr("node", F.lit(len(_MEMBER) + 1)).alias("member")
+
+
 def _edges(memberships: DataFrame) -> DataFrame:
     return memberships.select(_node(_MEMBER, "member").alias("a"), _node(_LINK, "link").alias("b"))
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    members = nodes.where(F.col("node").startswith(_MEMBER))
-    return members.withColumn("member", F.substr("node", F.lit(len(_MEMBER) + 1)))
+def _dealt(edges: Stored) -> DataFrame:
+    """The edges over as many tasks as they fill. Ranges keep links whole, except for hot ones."""
+    n_blocks = math.ceil(edges.n_rows / EDGES_PER_BLOCK)
+    n_tasks = min(n_blocks, shuffle_partitions(edges.frame.sparkSession))
+    if n_tasks <= 1:
+        return edges.frame.coalesce(1)
+    return edges.frame.repartitionByRange(n_tasks, "b", "a")
 
 
 def _draw(node: str, seed: int) -> Column:
@@ -107,16 +121,14 @@ def _moved(frame: DataFrame, move: Stored, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    block, size = [], 0
-    for batch in batches:
-        block.append(batch)
-        size += batch.num_rows
-        if size >= EDGES_PER_BLOCK:
-            yield pa.Table.from_batches(block)
-            block, size = [], 0
-    if size:
-        yield pa.Table.from_batches(block)
+def _open_edges(edges: DataFrame, known: Stored, settled_steps: int) -> DataFrame:
+    """The edges with an end that may still improve, and the best known label of both ends."""
+    is_open = F.lit(False)
+    for end in ("a", "b"):
+        labels = known.select(F.col("node").alias(end), F.col("best").alias(f"best_{end}"))
+        edges = lookup_join(edges, labels, [end], "left")
+        is_open |= F.coalesce(F.col(f"best_{end}.steps") > settled_steps, F.lit(True))
+    return edges.where(is_open)
 
 
 def _both_ends(block: pa.Table, prefix: str = "") -> pa.Array:
@@ -124,9 +136,9 @@ def _both_ends(block: pa.Table, prefix: str = "") -> pa.Array:
     return pa.concat_arrays(block[f"{prefix}a"].chunks + block[f"{prefix}b"].chunks)
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a block, the connected node with the smallest draw."""
-    for block in _blocks(batches):
+    for block in in_blocks(batches, EDGES_PER_BLOCK):
         ends = _both_ends(block).dictionary_encode()
         codes = ends.indices.to_numpy()
         draws = np.empty(len(ends.dictionary), np.int64)
@@ -141,13 +153,13 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             while (leader[leader] != leader).any():
                 leader = leader[leader]
         nodes = ends.dictionary.take(by_draw)
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+        yield pa.record_batch({"node": nodes, "group": nodes.take(leader)})
 
 
 def _local_improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes of a block that its edges bring closer to a source, or to a better one."""
     unreached = np.iinfo(np.int64).max // 2
-    for block in _blocks(batches):
+    for block in in_blocks(batches, EDGES_PER_BLOCK):
         ends, labels = _both_ends(block).dictionary_encode(), _both_ends(block, "best_")
         reached = labels.drop_null()
         if len(reached) == 0:
@@ -158,12 +170,27 @@ def _local_improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         places = ends.indices.filter(labels.is_valid()).to_numpy()
         before[places] = reached.field("steps").to_numpy() * len(ranks) + rank_codes
 
-        origin = ends.indices.to_numpy()
-        target = np.roll(origin, block.num_rows)
-        best = before.copy()
-        while (shorter := best[origin] + len(ranks) < best[target]).any():
-            np.minimum.at(best, target[shorter], best[origin[shorter]] + len(ranks))
+        best = _relaxed(before, ends.indices.to_numpy(), step=len(ranks))
         improved = np.flatnonzero(best < before)
         steps, rank_code = np.divmod(best[improved], len(ranks))
         nodes = ends.dictionary.take(improved)
         yield pa.record_batch({"node": nodes, "steps": steps, "rank": ranks[rank_code]})
+
+
+def _relaxed(labels: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+    """Lower the labels until none exceeds a neighbour's by more than ``step``.
+
+    Each sweep follows only the edges of the nodes that the one before it lowered.
+    """
+    by_node = np.argsort(ends)
+    origin, target = ends[by_node], np.roll(ends, len(ends) // 2)[by_node]
+    first_edge = np.searchsorted(origin, np.arange(len(labels) + 1))
+    best, edges = labels.copy(), np.arange(len(ends))
+    while len(edges):
+        edges = edges[best[origin[edges]] + step < best[target[edges]]]
+        np.minimum.at(best, target[edges], best[origin[edges]] + step)
+        lowered = np.unique(target[edges])
+        degree = first_edge[lowered + 1] - first_edge[lowered]
+        starts = first_edge[lowered] - (np.cumsum(degree) - degree)
+        edges = np.repeat(starts, degree) + np.arange(degree.sum())
+    return best

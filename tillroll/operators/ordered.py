@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, constant_array
-from tillroll.operators.skew import PROBE_ROWS_PER_PIECE, PROBE_ROWS_PER_TASK, probe
-from tillroll.sources.scratch import Stored
+from tillroll.functions.columns import ColumnOrName
+from tillroll.operators.skew import find_hot_keys
+from tillroll.sources.scratch import materialize
 
-Measures = Mapping[str, Column]
+NamedColumns = Mapping[str, Column]
 
 
 def top_per_group(
@@ -26,13 +27,13 @@ def top_per_group(
 
 
 def scan_in_order(
-    rows: DataFrame | Stored,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    running: Measures | None = None,
-    totals: Measures | None = None,
-    previous: Measures | None = None,
+    running: NamedColumns | None = None,
+    totals: NamedColumns | None = None,
+    previous: NamedColumns | None = None,
 ) -> DataFrame:
     """Add columns that depend on the other rows of a group, taken in ascending ``order``.
 
@@ -40,95 +41,99 @@ def scan_in_order(
     * ``totals``: the sum over the whole group;
     * ``previous``: the last non-null value before each row.
 
-    Summed values must not be null, and ``order`` must have no ties within a group. With no
-    ``keys`` the whole table is one group. The rows are read more than once, so they should come
-    from a written table.
+    Summed values must not be null, and rows that tie in ``order`` are taken in any order. With no
+    ``keys`` the whole table is one group. The rows are read more than once, so they should be
+    cheap to compute or come from a written table.
 
-    A plain window gives each group to one task. Here a hot group is cut into consecutive pieces
-    that are scanned side by side, and a summary of one row per piece tells each piece what came
-    before it. Where no group is hot, the plain window is all that runs.
+    A plain window gives each group to one task, and is all that runs where no group is hot. Hot
+    groups are cut into consecutive pieces that are scanned side by side.
     """
-    running, totals, previous = dict(running or {}), dict(totals or {}), dict(previous or {})
-    group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    frame, n_rows = (rows.frame, rows.n_rows) if isinstance(rows, Stored) else (rows, rows.count())
-    positioned = frame.withColumn("_position", position)
-    cuts = _cut_points(positioned, n_rows)
-    if not cuts:
-        whole = Window.partitionBy(*(keys or [group])).orderBy(*order)
-        return frame.withColumns(_window_columns(whole, running, totals, previous))
-
-    pieces = _number_pieces(positioned, cuts)
-    within = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    scanned = pieces.drop("_position").withColumns(
-        _window_columns(within, running, totals, previous)
-    )
-    # The summary has at most two rows per cut point, and cut points number a few per task.
-    summary = F.broadcast(_carried_values(pieces, running, totals, previous))
-    corrected = {
-        **{name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in running},
-        **{name: F.coalesce(f"_carried_{name}", name) for name in totals},
-        **{name: F.coalesce(name, f"_carried_{name}") for name in previous},
-    }
-    joined = scanned.join(summary, "_piece", "left")
-    return joined.withColumns(corrected).select(*frame.columns, *corrected)
-
-
-def _window_columns(
-    window: WindowSpec, running: Measures, totals: Measures, previous: Measures
-) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.sum(value).over(so_far) for name, value in running.items()},
-        **{name: F.sum(value).over(whole) for name, value in totals.items()},
-        **{name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()},
-    }
-
-
-def _cut_points(positioned: DataFrame, n_rows: int) -> list[str]:
-    """Evenly spaced positions inside the hot groups, as JSON: a few per task at most."""
-    group = Window.partitionBy("_position.group")
-    probed = probe(positioned.select("_position"), n_rows).select(
-        F.to_json("_position").alias("cut"),
-        F.count("*").over(group).alias("seen"),
-        F.row_number().over(group.orderBy("_position.order")).alias("place"),
-    )
-    is_cut = (F.col("seen") > PROBE_ROWS_PER_TASK) & (F.col("place") % PROBE_ROWS_PER_PIECE == 0)
-    return [row.cut for row in probed.where(is_cut).select("cut").collect()]
-
-
-def _number_pieces(positioned: DataFrame, cut_points: list[str]) -> DataFrame:
-    """Add ``_piece``: null outside hot groups, else a number that rises with the position."""
-    cuts = F.sort_array(constant_array(cut_points, positioned.schema["_position"].dataType))
-    passed = F.col("_passed")
-    # A binary search for the number of cuts at or before the row, one projection per step.
-    searched = positioned.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(len(cut_points).bit_length())):
-        reaches = F.get(cuts, passed + 2**bit - 1) <= F.col("_position")
-        searched = searched.withColumn("_passed", passed + F.when(reaches, 2**bit).otherwise(0))
-    # The end of one hot group and the start of the next lie between the same two cuts.
-    group = F.col("_position.group")
-    piece = F.when(F.get(cuts, passed - 1)["group"] == group, passed * 2).when(
-        F.get(cuts, passed)["group"] == group, passed * 2 + 1
+    measures = _Measures(running or {}, totals or {}, previous or {})
+    if not keys:
+        return _scan_in_pieces(rows, keys, order, measures)
+
+    plain = measures.over(Window.partitionBy(*keys).orderBy(*order))
+    hot = find_hot_keys(rows, keys)
+    if not hot.pieces:
+        return rows.withColumns(plain)
+    in_pieces = _scan_in_pieces(rows.where(hot.is_hot), keys, order, measures)
+    return rows.where(~hot.is_hot).withColumns(plain).unionByName(in_pieces)
+
+
+class _Measures(NamedTuple):
+    running: NamedColumns
+    totals: NamedColumns
+    previous: NamedColumns
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        """The measures as window functions."""
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
+            **{name: F.sum(value).over(_whole(window)) for name, value in self.totals.items()},
+            **{name: _last_before(value, window) for name, value in self.previous.items()},
+        }
+
+    def of_piece(self, order: Sequence[str]) -> list[Column]:
+        """Aggregates: what one piece adds to each measure."""
+        sums = (F.sum(value).alias(name) for name, value in {**self.running, **self.totals}.items())
+        lasts = (
+            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
+            for name, value in self.previous.items()
+        )
+        return [*sums, *lasts]
+
+    def of_other_pieces(self, window: WindowSpec) -> Column:
+        """Over the results of ``of_piece``: a struct of what the other pieces add to each."""
+        return F.struct(
+            *(F.sum(name).over(_before(window)).alias(name) for name in self.running),
+            *(F.sum(name).over(_whole(window)).alias(name) for name in self.totals),
+            *(_last_before(name, window).alias(name) for name in self.previous),
+        )
+
+    def completed(self, others: Column) -> dict[str, Column]:
+        """The measures within a piece, combined with ``of_other_pieces``."""
+        return {
+            **{name: F.col(name) + F.coalesce(others[name], F.lit(0)) for name in self.running},
+            **{name: F.coalesce(others[name], name) for name in self.totals},
+            **{name: F.coalesce(name, others[name]) for name in self.previous},
+        }
+
+
+def _scan_in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: _Measures
+) -> DataFrame:
+    # The input partition settles ties, so that even exact copies are cut into pieces. Ranges are
+    # drawn from a sample, so the pieces are written down before they are used twice.
+    ranges = rows.withColumn("_piece", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(*keys, *order, "_piece")
+    pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+    pieces = pieces.withColumn("_group", F.struct(F.isnotnull("_piece").alias("_all"), *keys))
+
+    across = Window.partitionBy("_group").orderBy("_piece")
+    summary = pieces.groupBy("_group", "_piece").agg(*measures.of_piece(order))
+    summary = summary.select(
+        "_group",
+        "_piece",
+        measures.of_other_pieces(across).alias("_others"),
+        F.count("*").over(_whole(across)).alias("_n_pieces"),
     )
-    return searched.withColumn("_piece", piece).drop("_passed")
+    # Only the first and the last group of a piece can reach into another: two rows per task.
+    shared = F.broadcast(summary.where(F.col("_n_pieces") > 1))
 
+    within = Window.partitionBy("_group", "_piece").orderBy(*order)
+    scanned = pieces.withColumns(measures.over(within)).join(shared, ["_group", "_piece"], "left")
+    completed = measures.completed(F.col("_others"))
+    return scanned.withColumns(completed).select(*rows.columns, *completed)
 
-def _carried_values(
-    pieces: DataFrame, running: Measures, totals: Measures, previous: Measures
-) -> DataFrame:
-    """For each piece of a hot group, what the rest of the group adds to each measure."""
-    sums = [F.sum(value).alias(name) for name, value in {**running, **totals}.items()]
-    lasts = [
-        F.max_by(value, F.when(value.isNotNull(), F.col("_position.order"))).alias(name)
-        for name, value in previous.items()
-    ]
-    hot = pieces.where(F.col("_piece").isNotNull())
-    summary = hot.groupBy(F.col("_position.group").alias("_group"), "_piece").agg(*sums, *lasts)
-    across = Window.partitionBy("_group").orderBy("_piece")
-    own = [{name: F.col(name) for name in measures} for measures in (running, totals, previous)]
-    carried = _window_columns(across, *own)
-    carried |= {name: carried[name] - F.col(name) for name in running}
-    return summary.select("_piece", *(c.alias(f"_carried_{name}") for name, c in carried.items()))
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _last_before(value: ColumnOrName, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(_before(window))

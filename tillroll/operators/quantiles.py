@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import scan_in_order
-from tillroll.sources.scratch import store
+from tillroll.sources.scratch import materialize
 
 
 def ranked_groups(
@@ -22,7 +22,7 @@ def ranked_groups(
     """
     count = F.col(weight)
     ranked = scan_in_order(
-        store(histogram), keys, order, running={"_last_rank": count}, totals={"_size": count}
+        materialize(histogram), keys, order, running={"_last_rank": count}, totals={"_size": count}
     )
     return ranked.groupBy(*keys)
 

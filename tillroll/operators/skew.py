@@ -1,23 +1,61 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Finding keys that hold a large share of the rows, and joins that stay balanced despite them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import Stored, store
 
 BROADCAST_SETTING = "spark.tillroll.broadcast.maxBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+MAX_SHIPPED_ROWS = 100_000
 
-# A key is hot if it has more rows than one task's fair share. The probe that finds such keys
-# holds this many rows per task, and a hot key is cut into this many pieces per share.
-PROBE_ROWS_PER_TASK = 128
-PIECES_PER_TASK = 4
-PROBE_ROWS_PER_PIECE = PROBE_ROWS_PER_TASK // PIECES_PER_TASK
+# A key is hot if it has more rows than one task's fair share, and more than any task minds.
+MIN_HOT_ROWS = 10_000
+BUCKETS_PER_TASK = 16
+PIECES_PER_SHARE = 4
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash buckets that hold a hot key, each with the number of pieces to cut it into."""
+
+    bucket: Column
+    pieces: Mapping[int, int]
+
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of hot keys, and of the few other keys in the same buckets."""
+        return self.bucket.isin(*self.pieces)
+
+    @property
+    def n_pieces(self) -> Column:
+        """The number of tasks that should share a row's key."""
+        by_bucket = F.map_from_arrays(F.lit([*self.pieces]), F.lit([*self.pieces.values()]))
+        return F.when(self.is_hot, by_bucket[self.bucket]).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the rows per hash bucket of their key, in one pass over the key columns.
+
+    The number of buckets follows from the number of tasks and not from the data.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(n_tasks * BUCKETS_PER_TASK)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    share = sum(counts.values()) / n_tasks
+    hot = {number: n for number, n in counts.items() if n > max(share, MIN_HOT_ROWS)}
+    return HotKeys(
+        bucket, {number: math.ceil(n / share * PIECES_PER_SHARE) for number, n in hot.items()}
+    )
 
 
 def broadcast_limit(frame: DataFrame) -> int:
@@ -25,11 +63,16 @@ def broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def probe(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """A few random rows per task, used only to decide how work is divided."""
-    wanted = PROBE_ROWS_PER_TASK * shuffle_partitions(frame.sparkSession)
-    n_rows = frame.count() if n_rows is None else n_rows
-    return frame if n_rows <= wanted else frame.sample(fraction=wanted / n_rows, seed=0)
+def can_broadcast(table: Stored) -> bool:
+    """Whether a measured table is small enough to send to every executor."""
+    return table.n_bytes <= broadcast_limit(table.frame)
+
+
+def shippable(frame: DataFrame, max_rows: int = MAX_SHIPPED_ROWS) -> pa.Table | None:
+    """All rows of a frame that is small enough to send to every task; None for a larger one."""
+    table = frame.limit(max_rows + 1).toArrow()
+    fits = table.num_rows <= max_rows and table.nbytes <= broadcast_limit(frame)
+    return table if fits else None
 
 
 def lookup_join(
@@ -43,20 +86,15 @@ def lookup_join(
     """
     keys = list(on)
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.n_bytes <= broadcast_limit(rows):
+    if can_broadcast(stored):
         return rows.join(F.broadcast(stored.frame), keys, how)
 
-    seen = probe(rows.select(*keys)).groupBy(*keys).agg(F.count("*").alias("_seen"))
-    pieces = F.ceil(F.col("_seen") / PROBE_ROWS_PER_PIECE).alias("_pieces")
-    hot = store(seen.where(F.col("_seen") > PROBE_ROWS_PER_TASK).select(*keys, pieces))
-    if hot.n_rows == 0:
+    hot = find_hot_keys(rows, keys)
+    if not hot.pieces:
         return rows.join(stored.frame.hint("merge"), keys, how)
 
-    # Each hot key takes more than one task's share, so there are fewer of them than tasks.
-    hot_keys = F.broadcast(hot.frame)
-    n_pieces = F.coalesce("_pieces", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_pieces)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces - 1))
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", one_salt).drop("_pieces")
-    copied = stored.frame.join(hot_keys, keys, "left").withColumn("_salt", every_salt)
-    return salted.join(copied.drop("_pieces").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # The partition number parts even exact copies, and is the same when a task runs again.
+    draw = F.when(hot.is_hot, F.hash(*rows.columns, F.spark_partition_id())).otherwise(0)
+    salted = rows.withColumn("_salt", F.pmod(draw, hot.n_pieces))
+    copied = stored.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces - 1)))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,20 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import broadcast_limit, lookup_join
+from tillroll.operators.skew import lookup_join, shippable
 from tillroll.sources.scratch import materialize, store
 
-MAX_SHIPPED_ROWS = 100_000
 _ANCHOR_WIDTHS = (32, 16, 8, 4, 2, 1, 0)
 
 
-def shippable(frame: DataFrame, max_rows: int = MAX_SHIPPED_ROWS) -> pa.Table | None:
-    """All rows of a frame that is small enough to send to every task; None for a larger one."""
-    table = frame.limit(max_rows + 1).toArrow()
-    fits = table.num_rows <= max_rows and table.nbytes <= broadcast_limit(frame)
-    return table if fits else None
-
-
 def needle_finder(needles: Sequence[str]) -> Callable[[str], set[int]]:
     """A function from a text to the list positions of the needles inside it.
 

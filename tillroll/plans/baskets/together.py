@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import filled, present
 from tillroll.operators.classify import deciding_keyword
+from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.lines import BASKET
 from tillroll.operators.pairs import frequent_pairs
-from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table, read_tables
 
@@ -35,26 +34,17 @@ def frequent_goods(
     """Every set of goods found in ``min_baskets`` baskets and in ``min_percent`` of all of them.
 
     A line's good is the keyword that decides it, so even the largest basket shrinks to at most one
-    entry per keyword. The sets are mined with Spark's parallel FP-growth.
+    entry per keyword.
     """
     lines = purchases.where(present(*BASKET)).select(*BASKET, "ds_item")
     goods = deciding_keyword(lines, keywords, ["keyword"]).groupBy(*BASKET)
     baskets = store(goods.agg(F.collect_set("keyword").alias("items")).select("items"))
     needed = max(min_baskets, -(-baskets.n_rows * min_percent // 100))
-    if needed > baskets.n_rows:
-        found = baskets.frame.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # The miner takes a share and goes up to a whole count, so half a basket less is exact.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / baskets.n_rows,
-            numPartitions=shuffle_partitions(purchases.sparkSession),
-        )
-        found = miner.fit(baskets.frame).freqItemsets
-    return found.select(
-        F.array_join(F.sort_array("items"), "|").alias("goods"),
+    return frequent_sets(baskets, needed).select(
+        F.array_join("items", "|").alias("goods"),
         F.size("items").alias("n_goods"),
-        F.col("freq").alias("n_baskets"),
-        (F.col("freq") / baskets.n_rows).alias("support"),
+        "n_baskets",
+        (F.col("n_baskets") / baskets.n_rows).alias("support"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import array_length, sum_or_zero
 from tillroll.functions.dates import month_label, purchase_time
-from tillroll.sources.bronze import HEADER_FIELDS, read_parsed_receipts, read_receipts
+from tillroll.sources.bronze import HEADER_FIELDS, read_receipts
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
 from tillroll.sources.landing import file_id_of, landing_month_of, list_files, unpack
@@ -37,8 +37,8 @@ def compact_folder(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     Rebalancing gives a small month one file and spreads a large month over several writers.
     """
     month = F.coalesce(month_label(purchase_time("purchase_date")), F.lit("unknown"))
-    receipts = read_parsed_receipts(spark, folder).withColumn("purchase_month", month)
-    by_month = receipts.hint("rebalance", "purchase_month")
+    receipts = read_receipts(spark, folder).where("is_readable").drop("is_readable")
+    by_month = receipts.withColumn("purchase_month", month).hint("rebalance", "purchase_month")
     return replace_parquet(by_month, archive, ["purchase_month"])
 
 

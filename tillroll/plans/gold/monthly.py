@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import money, money_units
 from tillroll.functions.dates import month_label
@@ -29,14 +28,14 @@ def build_monthly_totals(lines: DataFrame, path: str) -> None:
 def add_to_monthly_totals(lines: DataFrame, path: str) -> None:
     """Add lines to the dataset. Months that receive none are neither read nor written."""
     added = store(_totals(_contributions(lines), refreshed=True), months=F.collect_set("month"))
-    stored = read_parquet(lines.sparkSession, path, StructType.fromDDL(_SCHEMA))
+    stored = read_parquet(lines.sparkSession, path, _SCHEMA)
     touched = stored.where(F.col("month").isin(added.metrics["months"]))
     replace_partitions(_totals(touched.unionByName(added.frame), refreshed=True), path, ["month"])
 
 
 def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals, with ``refreshed`` true for months that were added to since the last build."""
-    stored = read_parquet(spark, path, StructType.fromDDL(_SCHEMA))
+    stored = read_parquet(spark, path, _SCHEMA)
     month = F.col("month").cast("date").alias("purchase_month")
     return stored.select(month, "store", "n_lines", "spend", "refreshed")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,18 @@ from tillroll.operators.lines import AMOUNT_COLUMNS, SILVER_COLUMNS
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
+from tillroll.sources.scratch import Stored, store
 from tillroll.sources.tables import read_table
 
+# Two of a billion dimension rows share a 64-bit hash under about one seed in forty.
+KEY_SEEDS = 8
+
 
 class Star(NamedTuple):
     """The three written datasets."""
 
-    stores: DataFrame
-    products: DataFrame
+    stores: Stored
+    products: Stored
     facts: DataFrame
 
     def joined(self) -> DataFrame:
@@ -52,15 +56,15 @@ def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_dimension(
     purchases: DataFrame, columns: Sequence[str], key_name: str, path: str
-) -> tuple[DataFrame, Column]:
+) -> tuple[Stored, Column]:
     """Write a dimension under the first hash seed that gives no two of its rows the same key."""
     rows = purchases.select(*columns).distinct()
-    for seed in count():
+    for seed in range(KEY_SEEDS):
         key = _row_key(columns, seed).alias(key_name)
-        written = replace_parquet(rows.select(key, *columns), path)
-        if written.groupBy(key_name).count().where(F.col("count") > 1).isEmpty():
-            break
-    return written, key
+        written = store(rows.select(key, *columns), partial(replace_parquet, path=path))
+        if written.frame.groupBy(key_name).count().where(F.col("count") > 1).isEmpty():
+            return written, key
+    raise OverflowError(f"{path} has too many rows for 64-bit hash keys")
 
 
 def _row_key(columns: Sequence[str], seed: int) -> Column:

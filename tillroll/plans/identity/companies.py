@@ -9,7 +9,7 @@ from tillroll.functions.fiscal import company_root
 from tillroll.functions.text import filled
 from tillroll.operators.graph import connected_groups
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import materialize, store
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def companies(receipts: DataFrame) -> DataFrame:
     seen = materialize(receipts.select(name, root).where(filled("member")).distinct())
     # A name seen without a root gets a link of its own, which no root can equal.
     link = F.coalesce("root", F.concat(F.lit("only "), "member")).alias("link")
-    names = store(connected_groups(seen.select("member", link)))
+    names = connected_groups(seen.select("member", link))
     totals = (
         lookup_join(seen, names, ["member"])
         .groupBy("group")

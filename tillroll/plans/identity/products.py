@@ -30,7 +30,7 @@ def shared_codes(purchases: DataFrame) -> DataFrame:
 def description_groups(purchases: DataFrame) -> DataFrame:
     """Each description with the name, size and lines of the group that codes connect it to."""
     descriptions = description_counts(purchases.where(filled("ds_item")))
-    linked = connected_groups(shared_codes(purchases)).withColumnRenamed("member", "ds_item")
+    linked = connected_groups(shared_codes(purchases)).frame.withColumnRenamed("member", "ds_item")
     grouped = materialize(descriptions.join(linked, "ds_item", "left"))
     groups = (
         grouped.where(present("group"))

@@ -19,6 +19,7 @@ from tillroll.operators.lines import SILVER_COLUMNS, flatten_receipts
 from tillroll.operators.ordered import top_per_group
 from tillroll.sources.bronze import read_receipts
 from tillroll.sources.landing import unpack
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_tables
 
 
@@ -82,9 +83,11 @@ def purchases_on_filter_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices of the items on the filter list move from month to month."""
-    return monthly_filter_prices(*read_tables(spark, data_dir, "purchases", "item_filters"))
+    purchases, filters = read_tables(spark, data_dir, "purchases", "item_filters")
+    return monthly_filter_prices(spread(purchases), filters)
 
 
 def shopping_list_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best stores of each month for buying the items on the filter list."""
-    return best_stores_for_list(*read_tables(spark, data_dir, "purchases", "item_filters"))
+    purchases, filters = read_tables(spark, data_dir, "purchases", "item_filters")
+    return best_stores_for_list(spread(purchases), filters)

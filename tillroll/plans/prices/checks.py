@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_positive
@@ -10,59 +10,58 @@ from tillroll.functions.text import filled, present
 from tillroll.operators.lines import STORE_PRODUCT, clean_lines
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.quantiles import median, ranked_groups
-from tillroll.operators.skew import lookup_join
-from tillroll.sources.scratch import store
+from tillroll.operators.skew import can_broadcast, lookup_join
+from tillroll.sources.scratch import materialize, store
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_table, read_tables
 
 
 def outlying_prices(purchases: DataFrame, factor: float = 4, min_lines: int = 5) -> DataFrame:
     """The lines priced over ``factor`` times above or below their product's exact median.
 
-    A product's extremes show whether it has any such line, so only those few products are joined
-    back to the lines.
+    A product can have such a line only if its extremes are that far apart, so the costly medians
+    are taken for those few products alone.
     """
-
-    def is_far(price: str) -> Column:
-        usual = F.col("median_price")
-        return (F.col(price) > usual * factor) | (F.col(price) < usual / factor)
-
-    lines = purchases.where(filled(*STORE_PRODUCT) & is_positive("vl_unit"))
-    histogram = lines.groupBy(*STORE_PRODUCT, "vl_unit").agg(F.count("*").alias("n"))
-    products = ranked_groups(histogram, STORE_PRODUCT, ["vl_unit"], "n").agg(
-        F.sum("n").alias("n_lines"),
-        median("vl_unit").alias("median_price"),
-        F.min("vl_unit").alias("lowest"),
-        F.max("vl_unit").alias("highest"),
+    price, usual = F.col("vl_unit"), F.col("median_price")
+    lines = purchases.where(filled(*STORE_PRODUCT) & is_positive(price)).select(
+        *STORE_PRODUCT, "ds_item", "purchased_at", price
+    )
+    is_suspect = (F.count("*") >= min_lines) & (F.max(price) >= F.min(price) * factor)
+    products = lines.groupBy(*STORE_PRODUCT).agg(is_suspect.alias("is_suspect"))
+    suspects = materialize(
+        lookup_join(lines, products.where("is_suspect"), STORE_PRODUCT, "left_semi")
     )
-    suspects = products.where(
-        (F.col("n_lines") >= min_lines) & (is_far("lowest") | is_far("highest"))
-    ).select(*STORE_PRODUCT, "median_price")
-    shown = lines.select(*STORE_PRODUCT, "ds_item", "purchased_at", "vl_unit")
-    return lookup_join(shown, suspects, STORE_PRODUCT).where(is_far("vl_unit"))
+    histogram = suspects.groupBy(*STORE_PRODUCT, price).count()
+    medians = ranked_groups(histogram, STORE_PRODUCT, ["vl_unit"], "count").agg(
+        median("vl_unit").alias("median_price")
+    )
+    is_far = (price > usual * factor) | (price < usual / factor)
+    return lookup_join(suspects, medians, STORE_PRODUCT).where(is_far)
 
 
 def with_previous_price(receipts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each priced, dated receipt line beside the last price Silver had strictly before it.
 
     This is an as-of join: lines and known prices go on one timeline per product, where each line
-    takes the last price it has passed. No line is ever paired with a product's whole history.
+    takes the last price it has passed. No line is ever paired with a product's whole history. For a
+    small delivery, only the history of its own products is shuffled.
     """
     usable = present("purchased_at") & is_positive("vl_unit")
     lines = clean_lines(receipts, "receipt_id", "line_no").where(usable)
-    asking = lines.select(*STORE_PRODUCT, "purchased_at", "receipt_id", "line_no", "vl_unit")
-    known = (
-        purchases.where(usable & filled(*STORE_PRODUCT))
-        .groupBy(*STORE_PRODUCT, "purchased_at")
-        .agg(F.min("vl_unit").alias("vl_unit"), F.lit(True).alias("is_known"))
-    )
-    # False sorts first, so a line does not see a price from the same instant.
-    timeline = asking.withColumn("is_known", F.lit(False)).unionByName(
-        known, allowMissingColumns=True
+    priced = [*STORE_PRODUCT, "purchased_at", "vl_unit"]
+    asking = store(lines.select(*priced, "receipt_id", "line_no"))
+    known = purchases.where(usable & filled(*STORE_PRODUCT)).select(*priced)
+    if can_broadcast(asking):
+        known = lookup_join(known, asking.select(*STORE_PRODUCT), STORE_PRODUCT, "left_semi")
+
+    # Within one instant the lines come first, and then the known prices, the lowest last.
+    timeline = asking.frame.unionByName(known, allowMissingColumns=True).withColumns(
+        {"is_known": F.isnull("line_no"), "cheapness": -F.col("vl_unit")}
     )
     scanned = scan_in_order(
-        store(timeline),
+        timeline,
         STORE_PRODUCT,
-        ["purchased_at", "is_known", "receipt_id", "line_no"],
+        ["purchased_at", "is_known", "cheapness"],
         previous={"last": F.when(F.col("is_known"), F.struct("purchased_at", "vl_unit"))},
     )
     return scanned.where(~F.col("is_known")).select(
@@ -83,4 +82,5 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each newly delivered price compares with the last one known before the purchase."""
-    return with_previous_price(*read_tables(spark, data_dir, "receipts", "purchases"))
+    receipts, purchases = read_tables(spark, data_dir, "receipts", "purchases")
+    return with_previous_price(spread(receipts), purchases)

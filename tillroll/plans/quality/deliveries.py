@@ -14,7 +14,8 @@ from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.quantiles import percentile, ranked_groups
 from tillroll.operators.skew import lookup_join
 from tillroll.operators.versions import ARRIVAL_ORDER, arrival
-from tillroll.sources.scratch import materialize, store
+from tillroll.sources.scratch import materialize
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_table, read_tables
 
 
@@ -38,7 +39,7 @@ def revisions(receipts: DataFrame) -> DataFrame:
     """Each delivery after a key's first, with its ``version_no`` and the ``previous_id``."""
     keyed = receipts.select(fiscal_key("access_key").alias("access_key"), *ARRIVAL_ORDER)
     numbered = scan_in_order(
-        store(keyed.where(present("access_key"))),
+        keyed.where(present("access_key")),
         ["access_key"],
         ARRIVAL_ORDER,
         running={"version_no": F.lit(1)},
@@ -113,7 +114,7 @@ def daily_delays(receipts: DataFrame) -> DataFrame:
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts delivered more than once, recognized by content instead of by key."""
-    return duplicates_by_content(read_table(spark, data_dir, "receipts"))
+    return duplicates_by_content(spread(read_table(spark, data_dir, "receipts")))
 
 
 def receipt_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tillroll.functions.text import is_blank, present
 from tillroll.operators.lines import AMOUNT_COLUMNS, SILVER_COLUMNS, flatten_receipts, parse_amounts
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_root
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_table
 
 
@@ -57,14 +58,14 @@ def flatten_keep_empty_receipts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def parse_grouped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's amounts as exact decimals, also where written as ``R$ 1.234,56``."""
-    lines = flatten_receipts(read_table(spark, data_dir, "receipts"))
+    lines = flatten_receipts(spread(read_table(spark, data_dir, "receipts")))
     amounts = (grouped_decimal(name).alias(name) for name in AMOUNT_COLUMNS)
     return lines.select("receipt_id", "line_no", *amounts)
 
 
 def item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass complete lines on to Silver, and list the others with what is wrong with them."""
-    receipts, root = read_table(spark, data_dir, "receipts"), output_root(spark)
+    receipts, root = spread(read_table(spark, data_dir, "receipts")), output_root(spark)
     quarantined = sort_lines(receipts, f"{root}/quarantine/lines", f"{root}/silver/checked_lines")
     return quarantined.select("receipt_id", "line_no", "reasons")
 

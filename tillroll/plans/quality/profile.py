@@ -1,45 +1,24 @@
-"""A profile of every column of a table, from one scan."""
+"""A profile of every column of a table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_finite
 from tillroll.functions.columns import sum_or_zero
-from tillroll.functions.text import present
 from tillroll.sources.tables import read_table
 
-# A cell keeps its own type, in one of these slots, so that no number has to be turned into text.
-_SLOTS = {"string": "text", "double": "number", "timestamp_ntz": "time"}
-
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: its nulls, unusable values, exact distinct count and range.
 
-    Blank text and non-finite doubles are unusable. The range of a text column is that of its
-    lengths. Columns of other types than text, double and time are profiled as text.
+    Blank text and non-finite doubles are unusable, and the range of a text column is that of its
+    lengths. Each column is tallied on its own, which for Parquet adds up to one scan.
     """
-    cells = F.array(*(_cell(name, kind) for name, kind in table.dtypes))
-    # A row of nulls that counts for nothing keeps every column in the profile of an empty table.
-    anchor = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
-    weighted = table.withColumn("_weight", F.lit(1)).unionByName(anchor, allowMissingColumns=True)
-    values = (
-        weighted.select("_weight", F.inline(cells))
-        .groupBy("column_name", *_SLOTS.values())
-        .agg(F.sum("_weight").alias("n"))
-    )
-    has_value = present("text") | present("number") | present("time")
-    unusable = (F.trim("text") == "") | ~is_finite("number")
-    extent = F.coalesce(F.when(is_finite("number"), F.col("number")), F.length("text"))
-    return values.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"),
-        sum_or_zero(F.when(~has_value, F.col("n"))).alias("n_null"),
-        sum_or_zero(F.when(unusable, F.col("n"))).alias("n_unusable"),
-        F.count_if(has_value).alias("n_distinct"),
-        F.min(extent).alias("min_value"),
-        F.max(extent).alias("max_value"),
-    )
+    return reduce(DataFrame.union, (_profile(table, name, kind) for name, kind in table.dtypes))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +26,21 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "purchases"))
 
 
-def _cell(name: str, kind: str) -> Column:
-    own = kind if kind in _SLOTS else "string"
-    slots = (
-        (F.col(name) if slot_kind == own else F.lit(None)).cast(slot_kind).alias(slot)
-        for slot_kind, slot in _SLOTS.items()
+def _profile(table: DataFrame, name: str, kind: str) -> DataFrame:
+    value, n = F.col("value"), F.col("count")
+    if kind == "string":
+        unusable, extent = F.trim(value) == "", F.length(value)
+    elif kind == "double":
+        unusable, extent = ~is_finite(value), F.when(is_finite(value), value)
+    else:
+        unusable, extent = F.lit(False), F.lit(None)
+    tallies = table.groupBy(F.col(name).alias("value")).count()
+    return tallies.agg(
+        F.lit(name.lower()).alias("column_name"),
+        sum_or_zero(n).alias("n_rows"),
+        sum_or_zero(F.when(value.isNull(), n)).alias("n_null"),
+        sum_or_zero(F.when(unusable, n)).alias("n_unusable"),
+        F.count(value).alias("n_distinct"),
+        F.min(extent.cast("double")).alias("min_value"),
+        F.max(extent.cast("double")).alias("max_value"),
     )
-    return F.struct(F.lit(name.lower()).alias("column_name"), *slots)

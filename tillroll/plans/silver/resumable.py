@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.operators.lines import clean_lines
 from tillroll.sources.bronze import read_receipts
@@ -48,7 +47,7 @@ class MonthlyLoad:
         """Replace the batch's Silver rows with the cleaned lines of its files."""
         receipts = read_receipts(self._spark, f"{self._bronze}/{batch}")
         lines = clean_lines(receipts.withColumn("file_id", file_id_of("source_file")), "file_id")
-        lines.hint("rebalance").write.mode("overwrite").parquet(f"{self._silver}/batch={batch}")
+        lines.write.mode("overwrite").parquet(f"{self._silver}/batch={batch}")
 
     def record(self, batch: str) -> None:
         """Enter the batch's files in the ledger, which marks the batch as done."""
@@ -57,12 +56,11 @@ class MonthlyLoad:
 
     def loaded_files(self) -> DataFrame:
         """The ledger: ``(path, batch)`` of every file that is fully loaded."""
-        schema = StructType.fromDDL("path string, batch string")
-        return read_parquet(self._spark, self._ledger, schema)
+        return read_parquet(self._spark, self._ledger, "path string, batch string")
 
     def rows(self) -> DataFrame:
         """The Silver table as written so far."""
-        schema = StructType.fromDDL(f"file_id bigint, {SCHEMAS['purchases']}, batch string")
+        schema = f"file_id bigint, {SCHEMAS['purchases']}, batch string"
         return read_parquet(self._spark, self._silver, schema)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import day_of
 from tillroll.functions.fiscal import fiscal_key
@@ -28,7 +27,7 @@ def merge_deliveries(deliveries: DataFrame, table: str) -> None:
     partitions that the batch touches are rewritten. A version without lines is kept as a row
     numbered 0, so that it still holds off an older version which arrives later.
     """
-    stored = _stored_rows(deliveries.sparkSession, table)
+    stored = read_parquet(deliveries.sparkSession, table, _STORED)
     keyed = deliveries.withColumn("access_key", fiscal_key("access_key"))
     placed = keyed.withColumn("issue_month", _issue_month())
     months = [row.issue_month for row in placed.select("issue_month").distinct().collect()]
@@ -48,7 +47,7 @@ def merge_deliveries(deliveries: DataFrame, table: str) -> None:
 
 def merged_lines(spark: SparkSession, table: str) -> DataFrame:
     """The item lines of a table that ``merge_deliveries`` maintains."""
-    lines = _stored_rows(spark, table).where(F.col("line_no") > 0)
+    lines = read_parquet(spark, table, _STORED).where(F.col("line_no") > 0)
     return lines.drop("landed_at", "issue_month")
 
 
@@ -60,10 +59,6 @@ def silver_upsert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_lines(spark, table)
 
 
-def _stored_rows(spark: SparkSession, table: str) -> DataFrame:
-    return read_parquet(spark, table, StructType.fromDDL(_STORED))
-
-
 def _issue_month() -> Column:
     """One of 1,201 partition values: the ``yyMM`` in digits 3 to 6 of the key, else ``other``.
 

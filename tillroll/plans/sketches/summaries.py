@@ -87,7 +87,8 @@ def heavy_hitters(purchases: DataFrame, min_share: float = 0.0015) -> DataFrame:
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where the merge itself would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_ITEMS)).alias("all"),
         F.sum("n").alias("total_lines"),
     )

@@ -47,18 +47,16 @@ def spend_by_receipt(receipts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each delivery's lines, spend, spend on food, and the type that has most of its lines."""
     lines = parse_amounts(flatten_receipts(receipts, keep_empty=True))
     classified = classify(lines.select("receipt_id", "line_no", "ds_item", "vl_total"), keywords)
-    units = money_units("vl_total")
-    per_type = classified.groupBy("receipt_id", "food_type").agg(
-        F.count_if(F.col("line_no") > 0).alias("n"),
-        F.sum(units).alias("units"),
-        sum_or_zero(F.when(F.col("is_food") == "Yes", units)).alias("food_units"),
-    )
-    ranking = F.when(F.col("n") > 0, F.struct((-F.col("n")).alias("rarity"), "food_type"))
-    return per_type.groupBy("receipt_id").agg(
-        F.sum("n").alias("n_lines"),
-        money(F.sum("units")).alias("spend"),
-        money(F.sum("food_units")).alias("food_spend"),
-        F.min(ranking)["food_type"].alias("main_type"),
+    is_line = F.col("line_no") > 0
+    return (
+        classified.withColumn("units", money_units("vl_total"))
+        .groupBy("receipt_id")
+        .agg(
+            F.count_if(is_line).alias("n_lines"),
+            money(F.sum("units")).alias("spend"),
+            _spend_where(F.col("is_food") == "Yes").alias("food_spend"),
+            F.mode(F.when(is_line, F.col("food_type")), deterministic=True).alias("main_type"),
+        )
     )
 
 

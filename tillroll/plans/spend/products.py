@@ -38,7 +38,7 @@ def abc_classes(purchases: DataFrame, a_percent: int = 80, b_percent: int = 95)
         cents=F.sum("cents"),
     )
     ranked = scan_in_order(
-        products,
+        products.frame,
         keys=[],
         order=["descending", *STORE_PRODUCT],
         running={"place": F.lit(1), "cents_so_far": F.col("cents")},

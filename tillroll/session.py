@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +13,10 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
+        # A run of several jobs compiles far more than the 100 classes that Spark would keep.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Noting the Python line behind every column expression takes longer than small jobs run.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -21,28 +24,27 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with ``defaults`` for the settings that the caller has left alone."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.conf.get("spark.master")
     return master == "local" or master.startswith("local[")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """The number of tasks that can run at the same time."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a ``with`` block and put the caller's back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -38,11 +38,6 @@ class ControlTotalError(RuntimeError):
     """A copy of a table does not add up to what was sent."""
 
 
-def sql_text(text: str) -> str:
-    """The text as an SQL string literal; nothing inside it can end the literal."""
-    return "'" + text.replace("'", "''") + "'"
-
-
 @dataclass(frozen=True)
 class SilverDatabase:
     """A database to load and query, using at most ``connections`` connections at a time."""
@@ -132,6 +127,9 @@ class SilverDatabase:
 
     def _scan(self, source: str, conditions: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        if self._is_derby:
+            # Text is stored as CLOB there, which cannot be compared.
+            options["pushDownPredicate"] = "false"
         return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
 
     def _slices(self, table: str) -> list[str] | None:

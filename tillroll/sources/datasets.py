@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources.folders import exists, output_path
+from tillroll.sources.tables import inline_table
 
 # Standard CSV with doubled quotes. Spark's own defaults trim blanks, treat backslashes as
 # escapes and cut times to milliseconds.
@@ -21,10 +22,11 @@ _CSV_DIALECT = {
 }
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A dataset with exactly the given columns; one that was never written has no rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return inline_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

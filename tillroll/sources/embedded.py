@@ -1,12 +1,44 @@
-"""An embedded stand-in for the Silver database, for work on one machine."""
+"""An embedded stand-in for the Silver database, for work on one machine.
+
+It is a Derby database, which Spark ships. It opens no port, and only the process that created it
+can use it.
+"""
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+from tillroll.sources.folders import scratch_folder
+
+# The data is thrown away with the session, so nothing waits for the disk. Derby's writers slow
+# each other down on one table, so they take turns under a table lock.
+_BOOT_PROPERTIES = {
+    "derby.system.durability": "test",
+    "derby.storage.logSwitchInterval": "100000000",
+    "derby.storage.checkpointInterval": "100000000",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
+_booting = threading.Lock()
+
 
 def create_embedded_database(spark: SparkSession) -> str:
-    """The JDBC URL of a new, empty Derby database inside the application's own process."""
-    return f"jdbc:derby:memory:silver_{uuid.uuid4().hex};create=true"
+    """The JDBC URL of a new, empty database: in scratch space if that is a disk, else in memory."""
+    scheme, _, folder = scratch_folder(spark).partition(":")
+    place = f"{folder}/silver" if scheme == "file" else f"memory:silver_{uuid.uuid4().hex}"
+    java = spark._jvm.java
+    # The properties hold for the whole process, so they are set only while this database boots.
+    with _booting:
+        unset = [key for key in _BOOT_PROPERTIES if java.lang.System.getProperty(key) is None]
+        try:
+            for key in unset:
+                java.lang.System.setProperty(key, _BOOT_PROPERTIES[key])
+            java.sql.DriverManager.getConnection(f"jdbc:derby:{place};create=true").close()
+        finally:
+            for key in unset:
+                java.lang.System.clearProperty(key)
+    return f"jdbc:derby:{place}"

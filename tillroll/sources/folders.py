@@ -32,6 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def ensure_folder(spark: SparkSession, path: str, *, writable: bool = True) -> None:
     """Create the folder if it is missing, and raise ``OSError`` if a job could not use it."""
     file_system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ size, so decisions to broadcast rest on facts instead of estimates.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -31,6 +31,10 @@ class Stored:
         """The same rows under other names or with fewer columns; the size stays an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column) -> Stored:
+        """Some of the rows; their number and size stay upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a scan of the result."""
@@ -39,13 +43,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def store(frame: DataFrame, **metrics: Column) -> Stored:
-    """Materialize the frame and, in the same pass, measure it and take the given aggregates."""
+def store(
+    frame: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
+) -> Stored:
+    """Write the frame and, in the same pass, measure it and take the given aggregates."""
     row_bytes = sum(_field_bytes(field) for field in frame.schema)
     measures = {"n_rows": F.count("*"), "n_bytes": sum_or_zero(row_bytes), **metrics}
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    written = materialize(frame.observe(observation, *named))
+    written = write(frame.observe(observation, *named))
     found = dict(observation.get)
     return Stored(written, found.pop("n_rows"), found.pop("n_bytes"), found)
 

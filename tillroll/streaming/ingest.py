@@ -9,11 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.classify import with_food_type
 from tillroll.operators.lines import clean_lines
 from tillroll.operators.waves import arrival_waves
-from tillroll.sources.bronze import stream_receipts
+from tillroll.sources.bronze import parse_receipts, stream_files
 from tillroll.sources.folders import replay_folder, scratch_folder
-from tillroll.sources.landing import file_id_of, land_files
+from tillroll.sources.landing import file_id_of, land_files, shards_for
+from tillroll.sources.splits import packed
 from tillroll.sources.tables import read_tables
-from tillroll.streaming.runner import REPLAY_WAVES, StreamHome, await_all, write_batch
+from tillroll.streaming.runner import (
+    REPLAY_WAVES,
+    StreamHome,
+    await_all,
+    streaming_session,
+    write_batch,
+)
 
 GOLD_LINES = (
     "file_id bigint, description string, total_price double, store string, "
@@ -27,8 +34,9 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
     A batch's Gold rows are made from its written Silver rows, so the JSON is parsed only once.
     """
 
-    def load(receipts: DataFrame, batch_id: int) -> None:
-        lines = clean_lines(receipts, "file_id").hint("rebalance")
+    def load(files: DataFrame, batch_id: int) -> None:
+        receipts = parse_receipts(packed(files)).withColumn("file_id", file_id_of("source_file"))
+        lines = clean_lines(receipts, "file_id")
         silver = write_batch(lines, home.path("silver"), batch_id).select(
             "file_id",
             F.col("ds_item").alias("description"),
@@ -38,7 +46,7 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
         )
         write_batch(with_food_type(silver, keywords, "description"), home.path("gold"), batch_id)
 
-    arriving = stream_receipts(home.spark, bronze).withColumn("file_id", file_id_of("source_file"))
+    arriving = stream_files(streaming_session(home.spark), bronze)
     return [home.start(arriving.writeStream.foreachBatch(load), "ingest")]
 
 
@@ -46,7 +54,8 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the receipt files in waves, restarting the stream for each, and return all of Gold."""
     files, keywords = read_tables(spark, data_dir, "receipt_files", "food_keywords")
     bronze, home = scratch_folder(spark), StreamHome(spark, replay_folder(spark, "ingest"))
+    n_shards = shards_for(files)
     for wave in arrival_waves(files, REPLAY_WAVES):
-        land_files(wave, bronze)
+        land_files(wave, bronze, n_shards)
         await_all(start_ingest(bronze, keywords, home))
     return home.read("gold", GOLD_LINES)

@@ -13,6 +13,7 @@ from tillroll.operators.versions import ARRIVAL_ORDER
 from tillroll.sources.tables import read_table
 from tillroll.streaming.runner import StreamHome, replay_deliveries, write_batch
 
+BATCHES_PER_SNAPSHOT = 50
 _STORED = (
     "store string, cd_item string, price double, purchased_at timestamp_ntz, receipt_id bigint, "
     "n_observations bigint, batch bigint"
@@ -24,7 +25,8 @@ def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[Streami
 
     The latest price goes by the time of purchase, so a late receipt adds to the count but does not
     displace a newer price. Rows are upserted by writing their new versions under the batch's
-    number, so a batch costs its own size and not the table's; ``latest_prices`` reads the result.
+    number, so a batch costs its own size and not the table's. Now and then a batch writes the
+    whole table, and ``latest_prices`` reads nothing older than that.
     """
     lines = clean_lines(deliveries, *ARRIVAL_ORDER, "line_no")
     observed = filled(*STORE_PRODUCT) & present("purchased_at") & is_positive("vl_unit")
@@ -43,6 +45,9 @@ def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[Streami
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            versions = _versions_up_to(home, batch_id - 1)
+            changed = _newest(versions.union(changed.withColumn("batch", F.lit(batch_id))))
         write_batch(changed, home.path("prices"), batch_id)
 
     return [home.start(current.writeStream.outputMode("update").foreachBatch(upsert), "prices")]
@@ -50,14 +55,22 @@ def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[Streami
 
 def latest_prices(home: StreamHome) -> DataFrame:
     """The price table as it stands: the newest version of each product's row."""
-    versions = home.read("prices", _STORED)
-    values = versions.drop(*STORE_PRODUCT, "batch").columns
-    return versions.groupBy(*STORE_PRODUCT).agg(
-        *(F.max_by(name, "batch").alias(name) for name in values)
-    )
+    return _newest(_versions_up_to(home, home.last_batch("prices")))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the deliveries as a stream, and return the price table it ends with."""
     receipts = read_table(spark, data_dir, "receipts")
     return latest_prices(replay_deliveries(receipts, "latest-prices", start_latest_prices))
+
+
+def _versions_up_to(home: StreamHome, batch_id: int) -> DataFrame:
+    snapshot_id = batch_id - batch_id % BATCHES_PER_SNAPSHOT
+    return home.read("prices", _STORED).where(F.col("batch").between(snapshot_id, batch_id))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    values = versions.drop(*STORE_PRODUCT, "batch").columns
+    return versions.groupBy(*STORE_PRODUCT).agg(
+        *(F.max_by(name, "batch").alias(name) for name in values)
+    )

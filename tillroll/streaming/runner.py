@@ -7,16 +7,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillroll.operators.waves import arrival_waves
-from tillroll.session import temporary_settings
+from tillroll.session import is_local, session_with, task_slots
 from tillroll.sources.datasets import read_parquet, replace_parquet
-from tillroll.sources.folders import replay_folder, scratch_folder
+from tillroll.sources.folders import exists, folder_names, replay_folder, scratch_folder
+from tillroll.sources.splits import useful_partitions
 from tillroll.sources.tables import SCHEMAS
 
 REPLAY_WAVES = 3
 
+# Some jobs keep a row of state for every key they have seen, which on a cluster outgrows the heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A local disk renames atomically and keeps checksums of its own, so the plainest way will do.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamHome:
@@ -37,24 +53,29 @@ class StreamHome:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The output ``name`` as it stands."""
-        return read_parquet(self.spark, self.path(name), StructType.fromDDL(schema))
+        return read_parquet(self.spark, self.path(name), schema)
+
+    def last_batch(self, name: str) -> int:
+        """The last batch that ``write_batch`` has completed for an output; -1 before the first."""
+        path = self.path(name)
+        numbers = (int(folder.removeprefix("batch=")) for folder in folder_names(self.spark, path))
+        for number in sorted(numbers, reverse=True):
+            if exists(self.spark, f"{path}/batch={number}/_SUCCESS"):
+                return number
+        return -1
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that saves its progress under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path(f"progress/{name}"))
-        # Spark would otherwise look up each new file of a batch in a task of its own.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        with temporary_settings(self.spark, listing):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the Parquet dataset ``name``, each row exactly once."""
         return self.start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
     def keep_current(self, totals: DataFrame, name: str) -> StreamingQuery:
-        """Rewrite the table ``name`` after each batch, for totals that only the calendar adds to."""
+        """Rewrite the table ``name`` after each batch, for totals that grow with the calendar."""
         path = self.path(name)
 
         def rewrite(batch: DataFrame, _: int) -> None:
@@ -63,9 +84,25 @@ class StreamHome:
         return self.start(totals.writeStream.outputMode("complete").foreachBatch(rewrite), name)
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session to read streams with. Settings that the caller has made stay."""
+    # Spark would otherwise look up each new file of a batch in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    by_setup = _ONE_MACHINE_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS
+    return session_with(spark, listing | by_setup)
+
+
+def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the nested receipts that land in a folder as Parquet files."""
+    return streaming_session(spark).readStream.schema(SCHEMAS["receipts"]).parquet(inbox)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to a dataset and read them back. A repeated batch replaces its own."""
-    return replace_parquet(rows, f"{path}/batch={batch_id}")
+    folder = f"{path}/batch={batch_id}"
+    marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.mode("overwrite").options(**marking).parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -78,11 +115,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the nested receipts that land in a folder as Parquet files."""
-    return spark.readStream.schema(SCHEMAS["receipts"]).parquet(inbox)
-
-
 def replay_deliveries(
     receipts: DataFrame,
     name: str,
@@ -96,7 +128,10 @@ def replay_deliveries(
     """
     spark = receipts.sparkSession
     inbox, home = scratch_folder(spark), StreamHome(spark, replay_folder(spark, name))
+    deliveries = stream_deliveries(spark, inbox)
+    # Spark cannot merge small partitions of state, and saves every one of them in every batch.
+    deliveries.sparkSession.conf.set("spark.sql.shuffle.partitions", useful_partitions(receipts))
     for wave in arrival_waves(receipts, n_waves):
         wave.write.mode("append").parquet(inbox)
-        await_all(start(stream_deliveries(spark, inbox), home))
+        await_all(start(deliveries, home))
     return home
