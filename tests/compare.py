@@ -9,6 +9,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +26,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, for working out an answer in plain Python."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def tuples(rows: Rows) -> list[tuple]:
     """Rows as hashable tuples in which NaN equals NaN."""
     if isinstance(rows, DataFrame):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import unicodedata
 from functools import reduce
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tillroll.functions.columns import ColumnOrName, as_column
 
 # A pack mark such as "500G" or "1,5 L", standing between spaces or at the edge of the text.
 _PACK_MARK = r"(?<![^ ])([0-9]+(?:[.,][0-9]+)?) ?(KG|G|ML|L)(?![^ ])"
+# The characters that Windows-1252 has where Latin-1 has control codes.
+_WINDOWS_ONLY = bytes(range(0x80, 0xA0)).decode("cp1252", "ignore")
 
 
 def present(*columns: ColumnOrName) -> Column:
@@ -72,6 +75,24 @@ def fold_accents(text: ColumnOrName) -> Column:
     return strip_marks(F.lower(text))
 
 
+def redecoded(text: ColumnOrName) -> Column:
+    """Undo reading UTF-8 as Windows-1252: ``PÃƒO`` becomes ``PÃO``. Other text stays as it is."""
+    as_latin = F.translate(text, _WINDOWS_ONLY, _WINDOWS_ONLY.encode("cp1252").decode("latin-1"))
+    original = F.when(~as_latin.rlike(r"[^\x00-\xff]"), F.encode(as_latin, "ISO-8859-1"))
+    return F.coalesce(F.try_validate_utf8(original.cast("string")), text)
+
+
+def repaired_text(text: ColumnOrName) -> Column:
+    """The text ``redecoded``, with accents composed and single plain spaces between its words."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        composed = [text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+        return pa.array(composed, pa.string())
+
+    return compose(F.trim(F.regexp_replace(redecoded(text), r"[\s\p{Z}]+", " ")))
+
+
 def pack_size(description: ColumnOrName) -> Column:
     """``struct<size, base_unit>`` of the last pack mark, in ``kg`` or ``l``; null without one."""
     marks = F.regexp_extract_all(F.upper(description), F.lit(_PACK_MARK), 0)
@@ -79,5 +100,5 @@ def pack_size(description: ColumnOrName) -> Column:
     number = F.translate(F.regexp_extract(mark, _PACK_MARK, 1), ",", ".").try_cast("double")
     unit = F.regexp_extract(mark, _PACK_MARK, 2)
     size = number / F.when(unit.isin("G", "ML"), 1000).otherwise(1)
-    base_unit = F.when(unit.endswith("G"), "kg").otherwise("l")
+    base_unit = F.when(unit.endswith("G"), "kg").when(unit.endswith("L"), "l")
     return F.when(mark.isNotNull(), F.struct(size.alias("size"), base_unit.alias("base_unit")))

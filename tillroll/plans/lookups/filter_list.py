@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_positive, total_spend
+from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.dates import month_of
 from tillroll.functions.text import filled, present, unit_name
 from tillroll.operators.filters import (
@@ -35,6 +36,22 @@ def lookup_in_folder(spark: SparkSession, folder: str, filters: Filters) -> Data
     return match_filters(lines, patterns)
 
 
+def filter_hits(purchases: DataFrame, filters: Filters) -> DataFrame:
+    """Per filter: the lines it matches, those that no other filter matches, and their stores."""
+    filters = filter_list(purchases.sparkSession, filters)
+    matches = match_filters(purchases.groupBy("ds_item", "store").count(), filters)
+    # Lines are counted first, so this window holds at most one row per filter.
+    is_alone = F.count("*").over(Window.partitionBy("ds_item", "store")) == 1
+    figures = {
+        "n_matched": F.sum("count"),
+        "n_matched_alone": sum_or_zero(F.when(F.col("is_alone"), F.col("count"))),
+        "n_stores": F.count_distinct("store"),
+    }
+    by_filter = matches.withColumn("is_alone", is_alone).groupBy("filter_id")
+    hits = by_filter.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return filters.join(hits, "filter_id", "left").fillna(0, list(figures))
+
+
 def monthly_filter_prices(purchases: DataFrame, filters: Filters) -> DataFrame:
     """The lowest, mean and highest unit price per filter, month and unit."""
     priced = purchases.where(present("purchased_at") & is_positive("vl_unit"))
@@ -81,6 +98,11 @@ def purchases_on_filter_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_matching(*read_tables(spark, data_dir, "purchases", "item_filters"))
 
 
+def filter_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which filters find nothing, and which find nothing that other filters do not."""
+    return filter_hits(*read_tables(spark, data_dir, "purchases", "item_filters"))
+
+
 def filter_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices of the items on the filter list move from month to month."""
     purchases, filters = read_tables(spark, data_dir, "purchases", "item_filters")

@@ -71,5 +71,7 @@ def replace_csv(
     It is meant for results small enough to open in a spreadsheet.
     """
     rows = frame.repartition(1) if single_file else frame
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, header=header).csv(path)
+    # The writer quotes a first field that starts like a comment. Unquoted, a leading U+FEFF would
+    # be taken for a byte order mark and dropped by readers.
+    rows.write.mode("overwrite").options(**_CSV_DIALECT, header=header, comment="\ufeff").csv(path)
     return read_csv(frame.sparkSession, path, frame.schema, header=header)
