@@ -18,6 +18,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.icu.caseMappings.enabled": "true",
     }
     session = local_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")

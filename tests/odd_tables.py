@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillroll.operators.lines import ITEM_COLUMNS
 from tillroll.sources.bronze import HEADER_FIELDS, ITEM_FIELDS
 from tillroll.sources.tables import ITEM_TYPE, SCHEMAS
 
@@ -36,7 +37,8 @@ AMOUNT_TEXTS = [
 ]
 PRICE_TEXTS = ["1", "2,99", "2,99", "3,49", "4,00", "5,00", "12,5"]
 TIMES = [
-    None, datetime(1, 1, 1), datetime(2018, 11, 4, 0, 30), datetime(2023, 12, 31, 23, 59, 59, 999999),
+    None, datetime(1, 1, 1), datetime(2018, 11, 4, 0, 30),
+    datetime(2023, 12, 31, 23, 59, 59, 999999),
     *(datetime(2024, 1, 1, 10) + timedelta(days=n) for n in (0, 1, 29, 30, 31, 60, 95, 180)),
 ]
 DATE_TEXTS = [
@@ -81,7 +83,7 @@ BROKEN_BODIES = [
     '{"Store": "A", "a/b": true, "purchase": [{"Descricao": "LEITE", "Un": false}]}',
 ]
 
-_ITEM = pa.struct([(field.split(":")[0], pa.string()) for field in ITEM_TYPE[7:-1].split(",")])
+_ITEM = pa.struct([(field, pa.string()) for field in ITEM_COLUMNS])
 _TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -165,4 +167,5 @@ def keyword_rows(keywords: Sequence[tuple[str, str]]) -> list[tuple]:
 
 def _numbered(rows: Sequence[tuple], rng: random.Random) -> list[tuple]:
     """The rows under different ids that say nothing about their order."""
-    return [(number, *row) for number, row in zip(rng.sample(range(-(2**40), 2**40), len(rows)), rows)]
+    numbers = rng.sample(range(-(2**40), 2**40), len(rows))
+    return [(number, *row) for number, row in zip(numbers, rows)]

@@ -82,7 +82,8 @@ def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, database, monkeypa
         writes.append(table)
         if len(writes) == 1:
             committed = spark.read.jdbc(url, table)
-            write(inline_table(spark, committed.take(1), committed.schema).write, url, table, "append")
+            repeated = inline_table(spark, committed.take(1), committed.schema)
+            write(repeated.write, url, table, "append")
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
     database.append(inline_table(spark, ROWS, COLUMNS), "purchases")
@@ -135,6 +136,6 @@ def test_promotion_replaces_prod_only_if_the_totals_agree(spark, database, monke
 
 def test_control_totals_notice_a_changed_value(spark):
     changed = [*ROWS[:3], (None, "SOL", 4.01)]
-    totals = [promote.control_totals(inline_table(spark, rows, COLUMNS)) for rows in (ROWS, changed)]
-    assert totals[0] != totals[1]
-    assert totals[0] == promote.control_totals(inline_table(spark, ROWS[::-1], COLUMNS))
+    tables = (inline_table(spark, rows, COLUMNS) for rows in (ROWS, ROWS[::-1], changed))
+    original, reordered, altered = map(promote.control_totals, tables)
+    assert original == reordered != altered

@@ -110,7 +110,8 @@ def test_every_description_gets_a_known_type_whatever_its_case(spark, data_dir):
     assert_same_rows([row[:2] for row in found], counts)
     known = {row["food_type"] for row in records(data_dir, "item_labels")} - {None}
     assert all(row[2] in known and 0 <= row[3] <= 1 for row in found)
-    assert len({(row[0].lower(), row[2]) for row in found}) == len({row[0].lower() for row in found})
+    by_lowered_text = {(row[0].lower(), row[2]) for row in found}
+    assert len(by_lowered_text) == len(dict(by_lowered_text))
 
 
 def test_nothing_is_predicted_without_labels(spark, tmp_path):
@@ -139,9 +140,9 @@ def test_cross_validation_cannot_learn_a_label_from_its_own_fold(spark, odd_dir)
 
 def test_basket_segments(spark, medium_dir):
     baskets = defaultdict(Counter)
-    for store, time, food_type in ask(medium_dir, "SELECT store, purchased_at, food_type FROM lines"):
-        if None not in (store, time):
-            baskets[store, time][food_type] += 1
+    for basket, food_type in ask(medium_dir, "SELECT (store, purchased_at), food_type FROM lines"):
+        if None not in basket:
+            baskets[basket][food_type] += 1
     found = basket_segments(spark, medium_dir).collect()
     assert_same_rows([row[:3] for row in found], [(*key, n.total()) for key, n in baskets.items()])
 
@@ -169,7 +170,8 @@ def test_forecast_beats_the_mean_of_the_weeks_before(spark, large_dir):
     found = category_spend_forecast(spark, large_dir).collect()
     last_day = max(day for _, day in spent if day)
     days = [last_day - timedelta(n) for n in range(56)]
-    expected = [(name, day, spent[name, day]) for name in {key[0] for key in spent} for day in days[:28]]
+    food_types = {name for name, _ in spent}
+    expected = [(name, day, spent[name, day]) for name in food_types for day in days[:28]]
     assert_same_rows([row[:3] for row in found], expected)
     means = [np.mean([spent[row.food_type, day] for day in days[28:]]) for row in found]
     error = sum(abs(row.forecast - row.spend) for row in found)
@@ -191,8 +193,8 @@ def past_and_test_baskets(data_dir: str) -> tuple[Counter, dict[tuple, set[str]]
         if row["ds_item"] and None not in (row["store"], row["purchased_at"]):
             baskets[row["store"], row["purchased_at"]].add(row["ds_item"])
     start = max(time for _, time in baskets).date().replace(day=1)
-    past = Counter(item for key, items in baskets.items() if key[1].date() < start for item in items)
     recent = {key: items for key, items in baskets.items() if key[1].date() >= start}
+    past = Counter(item for key, items in baskets.items() if key not in recent for item in items)
     return past, {key: items for key, items in recent.items() if len(items) > 1}
 
 

@@ -25,7 +25,8 @@ RECEIPT = {"purchase_date": "05/03/2024 10:11:12", "purchase": [ITEM], "store":
 
 def test_a_plain_folder_of_receipts_becomes_clean_lines(spark, tmp_path):
     (tmp_path / "nota ã [1].json").write_text(json.dumps(RECEIPT, indent=2), encoding="utf-8")
-    line = ("001", "TOMATE KG", 0.5, "KG", 7.99, 4.0, "MERCADO SOL", datetime(2024, 3, 5, 10, 11, 12))
+    time = datetime(2024, 3, 5, 10, 11, 12)
+    line = ("001", "TOMATE KG", 0.5, "KG", 7.99, 4.0, "MERCADO SOL", time)
     assert tuples(clean_lines(read_receipts(spark, str(tmp_path)))) == [line]
 
 
@@ -61,7 +62,8 @@ def test_landing_twice_leaves_each_file_once_and_unchanged(spark, odd_dir, tmp_p
 def test_csv_keeps_every_text_even_at_the_start_of_a_file(spark, tmp_path, header):
     texts = [*DESCRIPTIONS, "\0", "\0a", "\n", "\t", '"', ",", "\\N", "text", "\u2028", '\\"']
     rows = [(text, text) for text in texts]
-    frame = inline_table(spark, rows, "text string, again string").repartition(len(rows) * 3, "text")
+    frame = inline_table(spark, rows, "text string, again string")
+    frame = frame.repartitionByRange(len(rows), "text")
     assert_same_rows(replace_csv(frame, str(tmp_path), header=header), rows)
 
 
@@ -88,7 +90,7 @@ def test_scratch_space_is_new_and_in_the_shared_folder(spark):
 def test_only_tables_too_small_to_be_split_are_dealt_out(spark, monkeypatch, small_dir, large_dir):
     assert "Exchange" not in plan_of(splits.spread(read_table(spark, small_dir, "receipts")))
     assert "Exchange" in plan_of(splits.spread(read_table(spark, large_dir, "receipts")))
-    monkeypatch.setattr(splits, "ROW_GROUP_BYTES", 2**20)
+    monkeypatch.setattr(splits, "SMALL_TABLE_BYTES", 2**20)
     assert "Exchange" not in plan_of(splits.spread(read_table(spark, large_dir, "receipts")))
 
 

@@ -104,7 +104,8 @@ def test_key_status(assert_maps):
 def test_pack_size(assert_maps):
     table = {
         "leite 1l": (1.0, "l"), "SUCO 1,5 L UN": (1.5, "l"), "2 KG 500G": (0.5, "kg"),
-        "350ML": (0.35, "l"), **dict.fromkeys(["6X350ML", "1  KG", "1KG.", "5 LATAS", "1L\n", None]),
+        "350ML": (0.35, "l"),
+        **dict.fromkeys(["6X350ML", "1  KG", "1KG.", "5 LATAS", "1L\n", None]),
     }
     assert_maps(text.pack_size, table)
 

@@ -99,10 +99,10 @@ def test_scan_spreads_a_group_of_exact_copies(configure, rows):
 
 def test_quantiles_of_hot_groups_are_exact(rows):
     groups = defaultdict(list)
-    for key, _, value in tuples(rows):
+    for key, _, value in tuples(rows.orderBy("value")):
         groups[key].append(value)
     expected = [
-        (key, float(statistics.median(values)), sorted(values)[math.ceil(len(values) * 95 / 100) - 1])
+        (key, float(statistics.median(values)), values[math.ceil(len(values) * 95 / 100) - 1])
         for key, values in groups.items()
     ]
     ranked = ranked_groups(rows.groupBy("key", "value").count(), ["key"], ["value"], "count")

@@ -30,7 +30,7 @@ def expected(job, data_dir: str):
         (ingest, ingest.stream_bronze_to_gold),
     ],
 )
-def test_a_batch_that_crashes_after_writing_is_not_doubled(spark, monkeypatch, odd_dir, module, job):
+def test_a_crash_after_writing_a_batch_doubles_nothing(spark, monkeypatch, odd_dir, module, job):
     crashes, wait = [], runner.await_all
 
     def write_then_crash_once(rows, path, batch_id):

@@ -78,7 +78,10 @@ def fold_accents(text: ColumnOrName) -> Column:
 def redecoded(text: ColumnOrName) -> Column:
     """Undo reading UTF-8 as Windows-1252: ``PÃƒO`` becomes ``PÃO``. Other text stays as it is."""
     as_latin = F.translate(text, _WINDOWS_ONLY, _WINDOWS_ONLY.encode("cp1252").decode("latin-1"))
-    original = F.when(~as_latin.rlike(r"[^\x00-\xff]"), F.encode(as_latin, "ISO-8859-1"))
+    # Every character of the original left two or more non-ASCII ones, all from that code page.
+    is_suspect = as_column(text).rlike(r"[\xc2-\xf4][^\x00-\x7f]")
+    is_foreign = as_column(text).rlike(rf"[^\x00-\xff{_WINDOWS_ONLY}]")
+    original = F.when(is_suspect & ~is_foreign, F.encode(as_latin, "ISO-8859-1"))
     return F.coalesce(F.try_validate_utf8(original.cast("string")), text)
 
 

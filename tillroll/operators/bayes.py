@@ -1,7 +1,7 @@
 """A naive Bayes classifier for short descriptions, whose model is a table.
 
 Training is an aggregation and prediction is a join, so the vocabulary can grow with the data and
-needs no hashing. Extra key columns train many models in one pass, as cross-validation wants.
+needs no hashing. Extra key columns make many models in one table, as cross-validation wants.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import fold_accents
+from tillroll.functions.columns import sum_or_zero
+from tillroll.functions.text import fold_accents, present
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 
@@ -25,39 +26,49 @@ _PRIOR = ""
 _NEVER = -1e300
 
 
+def count_features(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` per keys, ``feature`` and ``label`` of rows with a ``text`` and a ``label``."""
+    return materialize(_with_features(examples).groupBy(*keys, "feature", "label").count())
+
+
 @dataclass(frozen=True)
 class DescriptionModel:
-    """``weights`` has one row per key and ``feature``, with a log weight for each of ``labels``."""
+    """``weights`` has one row per key and ``feature``, with a log weight for each label."""
 
     labels: Sequence[str]
     weights: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, keys: Sequence[str] = ()) -> DescriptionModel:
-        """Learn from rows with non-null ``text`` and ``label``, one model per value of ``keys``."""
-        found = examples.select("label").distinct().limit(MAX_LABELS + 1).collect()
+    def train(cls, examples: DataFrame) -> DescriptionModel:
+        """Learn from rows with non-null ``text`` and ``label``."""
+        return cls.from_counts(count_features(examples))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> DescriptionModel:
+        """One model for each value of the keys in a result of ``count_features``."""
+        keys = counts.drop("feature", "label", "count").columns
+        found = counts.select("label").distinct().limit(MAX_LABELS + 1).collect()
         if len(found) > MAX_LABELS:
             raise ValueError(f"a model tells at most {MAX_LABELS} labels apart")
         labels = sorted(row.label for row in found)
 
-        per_label = [F.count_if(F.col("label") == label) for label in labels]
-        counts = materialize(
-            _with_features(examples)
-            .groupBy(*keys, "feature")
+        per_label = (sum_or_zero(F.when(F.col("label") == one, F.col("count"))) for one in labels)
+        features = (
+            counts.groupBy(*keys, "feature")
             .agg(F.array(*per_label).cast("array<bigint>").alias("counts"))
-            .withColumn("model", F.to_json(F.struct(F.lit(0), *keys)))
+            .withColumn("model", F.to_json(F.struct(present("feature"), *keys)))
         )
-        smoothed = [F.col("counts")[i] + SMOOTHING for i in range(len(labels))]
-        sums = F.array(*map(F.sum, smoothed)).cast("array<double>").alias("totals")
-        totals = counts.groupBy("model").agg(sums)
+        sums = (F.sum(F.col("counts")[i]) + SMOOTHING * F.count("*") for i in range(len(labels)))
+        totals = features.groupBy("model").agg(F.array(*sums).cast("array<double>").alias("all"))
 
         def weight(count: Column, total: Column) -> Column:
             prior = F.coalesce(F.log(count), F.lit(_NEVER))
             likelihood = F.log((count + SMOOTHING) / total)
             return F.when(F.col("feature") == _PRIOR, prior).otherwise(likelihood)
 
-        weights = F.zip_with("counts", "totals", weight).alias("weights")
-        return cls(labels, lookup_join(counts, totals, ["model"]).select(*keys, "feature", weights))
+        weights = F.zip_with("counts", "all", weight).alias("weights")
+        with_totals = lookup_join(features, totals, ["model"])
+        return cls(labels, with_totals.select(*keys, "feature", weights))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DescriptionModel:
@@ -91,22 +102,18 @@ class DescriptionModel:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """One row per different ``feature`` of ``text``: its words and their stems, without accents.
+    """One row per ``feature`` of ``text``: the prior, its words and their stems, without accents.
 
     The first word usually names the good, so its features count once more under a mark.
     """
-
-    def of_word(word: Column) -> Column:
-        stems = (F.substring(word, 1, length) for length in STEM_LENGTHS)
-        return F.array(F.concat(word, F.lit("$")), *stems)
-
-    def of_words(words: Column) -> Column:
-        return F.flatten(F.transform(words, of_word))
-
-    words = F.col("_words")
-    leading = F.transform(of_words(F.slice(words, 1, 1)), lambda one: F.concat(F.lit("^"), one))
-    features = F.array_distinct(F.concat(F.array(F.lit(_PRIOR)), of_words(words), leading))
-    split = F.regexp_extract_all(fold_accents("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return rows.withColumn("_words", split).select(
-        *rows.columns, F.explode(features).alias("feature")
+    words = F.regexp_extract_all(fold_accents("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    word, is_first = F.col("_word"), F.coalesce("_place", F.lit(0)) == 0
+    stems = (F.when(F.length(word) >= n, F.substring(word, 1, n)) for n in STEM_LENGTHS)
+    plain = [F.concat(word, F.lit("$")), *stems]
+    marked = (F.when(is_first, F.concat(F.lit("^"), one)) for one in plain)
+    features = F.array(F.when(is_first, _PRIOR), *plain, *marked)
+    return (
+        rows.select("*", F.posexplode_outer(words).alias("_place", "_word"))
+        .select(*rows.columns, F.explode(features).alias("feature"))
+        .where(present("feature"))
     )

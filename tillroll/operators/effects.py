@@ -13,8 +13,9 @@ from tillroll.sources.scratch import Stored, materialize, store
 def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Fit ``value = member effect + link effect`` to rows ``(member, link, value)``.
 
-    Each pair of member and link has one row. The result is ``(member, n_links, effect)``. Effects
-    can only be compared among members connected through shared links, and they average zero within
+    Each pair of member and link has one row, so a link has no more rows than there are members,
+    however many purchases it stands for. The result is ``(member, n_links, effect)``. Effects can
+    only be compared among members connected through shared links, and they average zero within
     each such group.
 
     Link effects drop out when every value is taken relative to its link's mean. What remains is a
@@ -23,26 +24,35 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
     vectors are columns of a stored table; only the step sizes leave the cluster.
     """
     observed = materialize(observations)
+    # Cached in this order, the observations are neither shuffled nor sorted again in any step.
+    by_link = observed.repartition("link").sortWithinPartitions("link").persist()
+    try:
+        solved = _solve(by_link.select("member", "link"), _first_state(by_link), tolerance)
+    finally:
+        by_link.unpersist()
+
+    grouped = lookup_join(solved, connected_groups(observed), ["member"])
+    centres = grouped.groupBy("group").agg(F.avg("effect").alias("centre"))
+    effect = (F.col("effect") - F.col("centre")).alias("effect")
+    return lookup_join(grouped, centres, ["group"]).select("member", "n_links", effect)
+
+
+def _first_state(observed: DataFrame) -> Stored:
     link = Window.partitionBy("link")
     deviations = observed.select(
         "member",
         (F.col("value") - F.avg("value").over(link)).alias("deviation"),
         (1 - 1 / F.count("*").over(link)).alias("leverage"),
     )
-    start = deviations.groupBy("member").agg(
-        F.count("*").alias("n_links"),
-        # A member that shares no link has an empty equation; any positive scale will do for it.
-        F.greatest(F.sum("leverage"), F.lit(0.5)).alias("scale"),
-        F.sum("deviation").alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
+    return store(
+        deviations.groupBy("member").agg(
+            F.count("*").alias("n_links"),
+            # A member that shares no link has an empty equation; any positive scale will do.
+            F.greatest(F.sum("leverage"), F.lit(0.5)).alias("scale"),
+            F.sum("deviation").alias("residual"),
+            *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
+        )
     )
-    solved = _solve(observed.select("member", "link"), store(start), tolerance)
-
-    groups = connected_groups(observed.select("member", "link"))
-    grouped = lookup_join(solved, groups, ["member"])
-    centres = grouped.groupBy("group").agg(F.avg("effect").alias("centre"))
-    effect = (F.col("effect") - F.col("centre")).alias("effect")
-    return lookup_join(grouped, centres, ["group"]).select("member", "n_links", effect)
 
 
 def _solve(memberships: DataFrame, state: Stored, tolerance: float) -> DataFrame:
@@ -53,7 +63,7 @@ def _solve(memberships: DataFrame, state: Stored, tolerance: float) -> DataFrame
     for _ in range(2 * state.n_rows + 10):
         images = _apply_system(memberships, state.select("member", correction.alias("value")))
         state = store(
-            state.frame.join(images, "member"),
+            lookup_join(images, state, ["member"]),
             size=F.sum(correction * F.col("residual")),
             curvature=F.sum(correction * F.col("image")),
             largest=F.max(F.abs(correction)),
@@ -80,11 +90,8 @@ def _solve(memberships: DataFrame, state: Stored, tolerance: float) -> DataFrame
 
 
 def _apply_system(memberships: DataFrame, vector: Stored) -> DataFrame:
-    """The system's matrix times a vector: each member's summed lead over its links' means.
-
-    A link has at most one row per member here, however many purchases it stood for.
-    """
-    spread = lookup_join(memberships, vector, ["member"])
+    """The system's matrix times a vector: each member's summed lead over its links' means."""
+    valued = lookup_join(memberships, vector, ["member"])
     lead = F.col("value") - F.avg("value").over(Window.partitionBy("link"))
-    leads = spread.select("member", lead.alias("lead"))
+    leads = valued.select("member", lead.alias("lead"))
     return leads.groupBy("member").agg(F.sum("lead").alias("image"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import comma_decimal
+from tillroll.functions.columns import array_length
 from tillroll.functions.dates import purchase_time
 
 # The Silver column that each item field becomes.
@@ -25,6 +26,8 @@ AMOUNT_COLUMNS = ("qtde", "vl_unit", "vl_total")
 # Silver has no key. These columns name a product within a store, and one visit to a till.
 STORE_PRODUCT = ("store", "cd_item")
 BASKET = ("store", "purchased_at")
+# A product's columns in the order that sorts fastest: codes differ sooner than store names do.
+BY_PRODUCT = ("cd_item", "store")
 
 # The English name that each Silver column has in Gold.
 GOLD_NAMES = {
@@ -39,21 +42,24 @@ GOLD_NAMES = {
 }
 
 
-def flatten_receipts(receipts: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One row per element of ``purchase``, with its ``line_no`` from 1 and its fields as text.
+def flatten_receipts(receipts: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
+    """One row per element of ``purchase``, with its fields as printed.
 
-    Every line carries the receipt's other columns and ``purchased_at``, which is parsed once per
-    receipt. A receipt without lines gives no row, or with ``keep_empty`` one numbered 0.
+    ``columns`` are Silver columns, by default all, other columns of the receipt, or ``line_no``,
+    which counts from 1. Only the item fields named are read from storage. A receipt without lines
+    gives no row, or with ``keep_empty`` one numbered 0.
     """
+    columns = columns or SILVER_COLUMNS
+    fields = {name: field for field, name in ITEM_COLUMNS.items() if name in columns}
+    # Spark reads every field of an exploded array, but only the named ones of a zipped array.
+    zipped = F.arrays_zip(*(F.col("purchase")[field].alias(field) for field in fields.values()))
+    items = zipped if 0 < len(fields) < len(ITEM_COLUMNS) else F.col("purchase")
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    header = [name for name in receipts.columns if name != "purchase"]
     dated = receipts.withColumn("purchased_at", purchase_time("purchase_date"))
-    return dated.select("*", explode("purchase").alias("_position", "_item")).select(
-        *header,
-        "purchased_at",
-        F.coalesce(F.col("_position") + 1, F.lit(0)).alias("line_no"),
-        *(F.col("_item")[field].alias(name) for field, name in ITEM_COLUMNS.items()),
-    )
+    lines = dated.select("*", explode(items).alias("_place", "_item"))
+    line_no = F.coalesce(F.col("_place") + 1, F.lit(0))
+    values = {name: F.col("_item")[field] for name, field in fields.items()}
+    return lines.withColumns({"line_no": line_no, **values}).select(*columns)
 
 
 def parse_amounts(lines: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
@@ -61,9 +67,15 @@ def parse_amounts(lines: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) ->
     return lines.withColumns({name: comma_decimal(name) for name in columns})
 
 
-def clean_lines(receipts: DataFrame, *keep: str) -> DataFrame:
-    """The receipts' lines as Silver holds them, after the columns named in ``keep``."""
-    return parse_amounts(flatten_receipts(receipts)).select(*keep, *SILVER_COLUMNS)
+def clean_lines(receipts: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
+    """Like ``flatten_receipts``, with the amounts as doubles, as Silver holds them."""
+    lines = flatten_receipts(receipts, *columns, keep_empty=keep_empty)
+    return parse_amounts(lines, [name for name in lines.columns if name in AMOUNT_COLUMNS])
+
+
+def line_count() -> Column:
+    """A receipt's number of lines, for which only its shortest item field is read."""
+    return array_length("purchase.un")
 
 
 def line_content(item: Column) -> Column:

@@ -30,14 +30,15 @@ def tiled_pairs(members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)).alias("partner"),
     )
     tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
-    tiles = blocks.select("group", tile.alias("tile"), "member", "block", "partner")
+    side = F.signum(F.col("block") - F.col("partner")).cast("int")
+    tiles = blocks.select("group", tile.alias("tile"), "member", side)
     # Few bytes go in and many rows come out, so the tasks must not be merged by input size.
     tiles = tiles.repartition(shuffle_partitions(members.sparkSession), "group", "tile")
-    left = tiles.toDF("group", "tile", "a", "block_a", "partner_a")
-    right = tiles.toDF("group", "tile", "b", "block_b", "partner_b")
+    left, right = (tiles.toDF("group", "tile", name, f"side_{name}") for name in "ab")
     joined = left.join(right.hint("merge"), ["group", "tile"])
-    once = (F.col("a.id") < F.col("b.id")) & (F.col("partner_a") == F.col("block_b"))
-    return joined.where(once & (F.col("partner_b") == F.col("block_a"))).select("a", "b")
+    # The two blocks of a tile are its sides -1 and 1. A block that meets itself is side 0.
+    opposite = F.col("side_a") + F.col("side_b") == 0
+    return joined.where(opposite & (F.col("a.id") < F.col("b.id"))).select("a", "b")
 
 
 def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:

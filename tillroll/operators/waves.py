@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def arrival_waves(deliveries: DataFrame, n_waves: int) -> list[DataFrame]:
-    """Frames of about equal size that hold every row once, in order of ``landed_at``.
+def wave_number(deliveries: DataFrame, n_waves: int) -> Column:
+    """A row's wave, from 0. Waves are of about equal size and follow ``landed_at``.
 
     Rows that landed at the same instant stay together, so some waves may be empty.
     """
-    if n_waves == 1:
-        return [deliveries]
     landed = F.col("landed_at")
-    shares = [wave / n_waves for wave in range(1, n_waves)]
+    shares = [wave / n_waves for wave in range(1, n_waves + 1)]
     quantiles = F.percentile_approx(landed, shares, 100).cast("array<string>")
-    found = deliveries.agg(quantiles).first()[0] or [None] * len(shares)
-    cuts = [F.lit(cut).cast("timestamp_ntz") for cut in found]
-    middle = [(landed > low) & (landed <= high) for low, high in pairwise(cuts)]
-    return [deliveries.where(span) for span in (landed <= cuts[0], *middle, landed > cuts[-1])]
+    cuts = (deliveries.agg(quantiles).first()[0] or [])[:-1]
+    return sum(((landed > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
+
+
+def arrival_waves(deliveries: DataFrame, n_waves: int) -> list[DataFrame]:
+    """One frame per wave; between them they hold every row once."""
+    number = wave_number(deliveries, n_waves)
+    return [deliveries.where(number == wave) for wave in range(n_waves)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import array_length, sum_or_zero
+from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.dates import month_label, purchase_time
+from tillroll.operators.lines import line_count
 from tillroll.sources.bronze import HEADER_FIELDS, read_receipts
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
@@ -59,6 +60,6 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = compact_folder(spark, folder, output_path(spark, "bronze/archive"))
     return archive.groupBy("purchase_month").agg(
         F.count("*").alias("n_receipts"),
-        F.sum(array_length("purchase")).alias("n_items"),
+        F.sum(line_count()).alias("n_items"),
         F.count_distinct("source_file").alias("n_source_files"),
     )

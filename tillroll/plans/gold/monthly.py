@@ -45,7 +45,7 @@ def gold_late_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, receipts = read_tables(spark, data_dir, "purchases", "receipts")
     path = output_path(spark, "gold/monthly_store_totals")
     build_monthly_totals(purchases, path)
-    add_to_monthly_totals(clean_lines(receipts), path)
+    add_to_monthly_totals(clean_lines(receipts, "store", "purchased_at", "vl_total"), path)
     return read_monthly_totals(spark, path)
 
 

@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_tables
 
 
 def confusion_table(labels: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Labelled type against the rule's type. Where they agree the shares are recall and precision."""
+    """Labels against the rule's types. Where they agree, the shares are recall and precision."""
     labelled = labels.where(present("food_type")).withColumnRenamed("food_type", "label_type")
     cells = (
         with_food_type(labelled, keywords, "description", "rule_type")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import present
-from tillroll.operators.bayes import DescriptionModel
+from tillroll.operators.bayes import DescriptionModel, count_features
 from tillroll.operators.classify import with_food_type
 from tillroll.operators.lines import description_counts
 from tillroll.sources.folders import output_path
@@ -32,13 +32,13 @@ def cross_validate(labels: DataFrame, keywords: DataFrame, n_folds: int = 5) ->
     """Each label beside the keyword rule's type and that of a model which has not seen its text.
 
     Spellings that differ only in case or padding share a fold, so no copy of a tested description
-    is learned from. The models of all folds are trained together in one pass.
+    is learned from. Each fold is counted once, and its counts go into the models of the others.
     """
     fold = F.pmod(F.xxhash64(F.lower(F.trim("text"))), F.lit(n_folds)).cast("int")
     examples = usable_labels(labels).withColumn("fold", fold)
     other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
-    training = examples.withColumn("fold", F.explode(other_folds))
-    predicted = DescriptionModel.train(training, keys=["fold"]).predict(examples)
+    counts = count_features(examples, ["fold"]).withColumn("fold", F.explode(other_folds))
+    predicted = DescriptionModel.from_counts(counts).predict(examples)
     return with_food_type(predicted, keywords, "text", "rule_type").select(
         "label_id",
         F.col("label").alias("label_type"),

@@ -16,11 +16,10 @@ from tillroll.operators.filters import (
     match_filters,
     register_lookup_views,
 )
-from tillroll.operators.lines import SILVER_COLUMNS, flatten_receipts
+from tillroll.operators.lines import flatten_receipts
 from tillroll.operators.ordered import top_per_group
 from tillroll.sources.bronze import read_receipts
 from tillroll.sources.landing import unpack
-from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_tables
 
 
@@ -30,7 +29,7 @@ def lookup_in_folder(spark: SparkSession, folder: str, filters: Filters) -> Data
     Lines and filters also stay in the session as the views ``PURCHASES`` and ``FILTERS``, for
     follow-up questions in SQL.
     """
-    lines = flatten_receipts(read_receipts(spark, folder)).select(*SILVER_COLUMNS)
+    lines = flatten_receipts(read_receipts(spark, folder))
     patterns = filter_list(spark, filters).select("item", "loja")
     register_lookup_views(lines, patterns)
     return match_filters(lines, patterns)
@@ -105,11 +104,9 @@ def filter_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices of the items on the filter list move from month to month."""
-    purchases, filters = read_tables(spark, data_dir, "purchases", "item_filters")
-    return monthly_filter_prices(spread(purchases), filters)
+    return monthly_filter_prices(*read_tables(spark, data_dir, "purchases", "item_filters"))
 
 
 def shopping_list_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best stores of each month for buying the items on the filter list."""
-    purchases, filters = read_tables(spark, data_dir, "purchases", "item_filters")
-    return best_stores_for_list(spread(purchases), filters)
+    return best_stores_for_list(*read_tables(spark, data_dir, "purchases", "item_filters"))

@@ -16,9 +16,9 @@ from tillroll.sources.tables import read_tables
 def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
     """Figures on the purchases that each ``(search_id, item, loja)`` finds as plain text.
 
-    Both tables grow, so no search is ever compared with a purchase. Lines are summed per item text
-    that they contain and store; those sums go to the store texts that the store's name contains;
-    and each different search picks up its own.
+    Both tables grow, so no search is ever compared with a purchase. Lines are summed per
+    description and store. Those sums go to the item texts that the description contains, and on to
+    the store texts that the store's name contains, where each different search picks up its own.
     """
     texts = ["item", "loja"]
     lowered = searches.withColumns({name: F.lower(name) for name in texts})
@@ -31,7 +31,8 @@ def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(is_positive("vl_unit"), F.col("vl_unit")).alias("min_price"),
         F.col("purchased_at").alias("last_purchased_at"),
     )
-    with_items = find_needles(lines, F.lower("ds_item"), asked.frame.select("item"))
+    offers = lines.groupBy("ds_item", "store").agg(*_figures())
+    with_items = find_needles(offers, F.lower("ds_item"), asked.frame.select("item"))
     per_store = with_items.groupBy("item", "store").agg(*_figures())
     with_stores = find_needles(per_store, F.lower("store"), asked.frame.select("loja"))
     answers = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_positive
 from tillroll.functions.text import filled, present
-from tillroll.operators.lines import STORE_PRODUCT, clean_lines
+from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT, clean_lines
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.quantiles import median, ranked_groups
 from tillroll.operators.skew import can_broadcast, lookup_join
@@ -47,9 +47,8 @@ def with_previous_price(receipts: DataFrame, purchases: DataFrame) -> DataFrame:
     small delivery, only the history of its own products is shuffled.
     """
     usable = present("purchased_at") & is_positive("vl_unit")
-    lines = clean_lines(receipts, "receipt_id", "line_no").where(usable)
     priced = [*STORE_PRODUCT, "purchased_at", "vl_unit"]
-    asking = store(lines.select(*priced, "receipt_id", "line_no"))
+    asking = store(clean_lines(receipts, *priced, "receipt_id", "line_no").where(usable))
     known = purchases.where(usable & filled(*STORE_PRODUCT)).select(*priced)
     if can_broadcast(asking):
         known = lookup_join(known, asking.select(*STORE_PRODUCT), STORE_PRODUCT, "left_semi")
@@ -60,7 +59,7 @@ def with_previous_price(receipts: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     scanned = scan_in_order(
         timeline,
-        STORE_PRODUCT,
+        BY_PRODUCT,
         ["purchased_at", "is_known", "cheapness"],
         previous={"last": F.when(F.col("is_known"), F.struct("purchased_at", "vl_unit"))},
     )
@@ -83,4 +82,4 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def incoming_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each newly delivered price compares with the last one known before the purchase."""
     receipts, purchases = read_tables(spark, data_dir, "receipts", "purchases")
-    return with_previous_price(spread(receipts), purchases)
+    return with_previous_price(spread(receipts, "receipt_id"), purchases)

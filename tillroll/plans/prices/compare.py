@@ -13,7 +13,7 @@ from tillroll.sources.tables import read_table
 
 
 def cheapest_offers(purchases: DataFrame) -> DataFrame:
-    """For each barcode sold in two or more stores: the range of their latest prices, and the best."""
+    """For each barcode sold in several stores: the range of their latest prices, and the best."""
     newest_then_lowest = F.struct("purchased_at", (-F.col("vl_unit")).alias("negated"))
     current = (
         _barcode_prices(purchases)

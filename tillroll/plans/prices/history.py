@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import is_positive
 from tillroll.functions.dates import day_of
 from tillroll.functions.text import filled, present
-from tillroll.operators.lines import STORE_PRODUCT
+from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def daily_prices(purchases: DataFrame) -> DataFrame:
 
 def unchanged_price_periods(purchases: DataFrame) -> DataFrame:
     """One row per run of observed days with the same price; it is valid until the next starts."""
-    product = Window.partitionBy(*STORE_PRODUCT)
+    product = Window.partitionBy(*BY_PRODUCT)
     by_day = product.orderBy("day")
     days = daily_prices(purchases).select(
         "*",

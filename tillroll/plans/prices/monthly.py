@@ -9,7 +9,7 @@ from tillroll.functions.amounts import is_positive
 from tillroll.functions.dates import month_of
 from tillroll.functions.text import present, unit_name
 from tillroll.operators.classify import with_food_type
-from tillroll.operators.lines import STORE_PRODUCT
+from tillroll.operators.lines import BY_PRODUCT
 from tillroll.operators.quantiles import median, ranked_groups
 from tillroll.sources.datasets import publish
 from tillroll.sources.tables import read_table, read_tables
@@ -41,7 +41,7 @@ def chained_index(purchases: DataFrame, keywords: DataFrame) -> DataFrame:
     A month's link is the geometric mean of the price ratios of the products that were also sold
     in the month before, so a change in what is bought does not look like a change in prices.
     """
-    product = [*STORE_PRODUCT, "ds_item"]
+    product = [*BY_PRODUCT, "ds_item"]
     monthly = (
         purchases.where(present(*product, "purchased_at") & is_positive("vl_unit"))
         .groupBy(*product, month_of("purchased_at").alias("purchase_month"))

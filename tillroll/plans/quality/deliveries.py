@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import array_length, sum_or_zero
+from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.dates import day_of, month_of, purchase_time, seconds_between
 from tillroll.functions.fiscal import fiscal_key
 from tillroll.functions.text import present
-from tillroll.operators.lines import BASKET, line_content
+from tillroll.operators.lines import BASKET, line_content, line_count
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.quantiles import percentile, ranked_groups
 from tillroll.operators.skew import lookup_join
@@ -74,7 +74,7 @@ def revision_changes(receipts: DataFrame) -> DataFrame:
 def reconcile(receipts: DataFrame, purchases: DataFrame) -> DataFrame:
     """For each delivered basket, the lines of its last delivery against those Silver has."""
     dated = receipts.withColumn("purchased_at", purchase_time("purchase_date"))
-    delivery = F.struct(*ARRIVAL_ORDER, array_length("purchase").alias("bronze_lines"))
+    delivery = F.struct(*ARRIVAL_ORDER, line_count().alias("bronze_lines"))
     delivered = dated.where(present(*BASKET)).groupBy(*BASKET).agg(F.max(delivery).alias("last"))
     loaded = purchases.groupBy(*BASKET).agg(F.count("*").alias("silver_lines"))
     both = delivered.join(loaded, list(BASKET), "left").fillna({"silver_lines": 0})
@@ -114,7 +114,7 @@ def daily_delays(receipts: DataFrame) -> DataFrame:
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts delivered more than once, recognized by content instead of by key."""
-    return duplicates_by_content(spread(read_table(spark, data_dir, "receipts")))
+    return duplicates_by_content(spread(read_table(spark, data_dir, "receipts"), "receipt_id"))
 
 
 def receipt_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

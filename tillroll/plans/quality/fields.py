@@ -33,9 +33,8 @@ def sort_lines(receipts: DataFrame, quarantine: str, silver: str) -> DataFrame:
 
     Both datasets are replaced, and the quarantine is returned.
     """
-    lines = flatten_receipts(receipts).select(
-        "receipt_id", "line_no", *SILVER_COLUMNS, "purchase_date", failed_checks().alias("reasons")
-    )
+    printed = flatten_receipts(receipts, "receipt_id", "line_no", *SILVER_COLUMNS, "purchase_date")
+    lines = printed.withColumn("reasons", failed_checks())
     failed = F.size("reasons") > 0
     replace_parquet(parse_amounts(lines.where(~failed)).drop("purchase_date", "reasons"), silver)
     return replace_parquet(lines.where(failed).drop("purchased_at"), quarantine)
@@ -52,20 +51,21 @@ def wrong_totals(purchases: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def flatten_keep_empty_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered item lines as printed, with a line 0 for each receipt that has none."""
-    lines = flatten_receipts(read_table(spark, data_dir, "receipts"), keep_empty=True)
-    return lines.select("receipt_id", "line_no", *SILVER_COLUMNS)
+    receipts = read_table(spark, data_dir, "receipts")
+    return flatten_receipts(receipts, "receipt_id", "line_no", *SILVER_COLUMNS, keep_empty=True)
 
 
 def parse_grouped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's amounts as exact decimals, also where written as ``R$ 1.234,56``."""
-    lines = flatten_receipts(spread(read_table(spark, data_dir, "receipts")))
-    amounts = (grouped_decimal(name).alias(name) for name in AMOUNT_COLUMNS)
-    return lines.select("receipt_id", "line_no", *amounts)
+    receipts = spread(read_table(spark, data_dir, "receipts"), "receipt_id")
+    lines = flatten_receipts(receipts, "receipt_id", "line_no", *AMOUNT_COLUMNS)
+    return lines.withColumns({name: grouped_decimal(name) for name in AMOUNT_COLUMNS})
 
 
 def item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass complete lines on to Silver, and list the others with what is wrong with them."""
-    receipts, root = spread(read_table(spark, data_dir, "receipts")), output_root(spark)
+    receipts = spread(read_table(spark, data_dir, "receipts"), "receipt_id")
+    root = output_root(spark)
     quarantined = sort_lines(receipts, f"{root}/quarantine/lines", f"{root}/silver/checked_lines")
     return quarantined.select("receipt_id", "line_no", "reasons")
 

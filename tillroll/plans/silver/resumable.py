@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.lines import clean_lines
+from tillroll.operators.lines import SILVER_COLUMNS, clean_lines
 from tillroll.sources.bronze import read_receipts
 from tillroll.sources.datasets import read_parquet
 from tillroll.sources.folders import replay_folder
@@ -46,7 +46,8 @@ class MonthlyLoad:
     def write_rows(self, batch: str) -> None:
         """Replace the batch's Silver rows with the cleaned lines of its files."""
         receipts = read_receipts(self._spark, f"{self._bronze}/{batch}")
-        lines = clean_lines(receipts.withColumn("file_id", file_id_of("source_file")), "file_id")
+        numbered = receipts.withColumn("file_id", file_id_of("source_file"))
+        lines = clean_lines(numbered, "file_id", *SILVER_COLUMNS)
         lines.write.mode("overwrite").parquet(f"{self._silver}/batch={batch}")
 
     def record(self, batch: str) -> None:

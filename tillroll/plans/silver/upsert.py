@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
 from tillroll.functions.fiscal import fiscal_key
-from tillroll.operators.lines import flatten_receipts, parse_amounts
-from tillroll.operators.versions import ARRIVAL_ORDER, receipt_identity
+from tillroll.operators.lines import clean_lines
+from tillroll.operators.skew import lookup_join
+from tillroll.operators.versions import arrival, receipt_identity
 from tillroll.operators.waves import arrival_waves
 from tillroll.sources.datasets import read_parquet, replace_partitions
 from tillroll.sources.folders import replay_folder
+from tillroll.sources.scratch import Stored, store
 from tillroll.sources.tables import SCHEMAS, read_table
 
 _STORED = (
@@ -24,25 +26,23 @@ def merge_deliveries(deliveries: DataFrame, table: str) -> None:
     """Merge a batch of deliveries into the table; batches may come in any order, and twice.
 
     The table is partitioned by a value that all versions of a receipt share, and only the
-    partitions that the batch touches are rewritten. A version without lines is kept as a row
-    numbered 0, so that it still holds off an older version which arrives later.
+    partitions that change are rewritten. A version without lines is kept as a row numbered 0, so
+    that it still holds off an older version which arrives later.
     """
     stored = read_parquet(deliveries.sparkSession, table, _STORED)
     keyed = deliveries.withColumn("access_key", fiscal_key("access_key"))
     placed = keyed.withColumn("issue_month", _issue_month())
-    months = [row.issue_month for row in placed.select("issue_month").distinct().collect()]
-
-    incoming = parse_amounts(flatten_receipts(placed, keep_empty=True)).select(*stored.columns)
-    touched = stored.where(F.col("issue_month").isin(months)).withColumn("is_new", F.lit(False))
-    rivals = touched.union(incoming.withColumn("is_new", F.lit(True)))
-    winners = (
-        rivals.where(F.col("line_no") <= 1)
-        .groupBy(receipt_identity().alias("identity"))
-        .agg(F.max(F.struct(*ARRIVAL_ORDER, "is_new")).alias("last"))
-        .select("last.receipt_id", "last.is_new")
-    )
-    kept = rivals.join(winners, ["receipt_id", "is_new"], "left_semi").select(*stored.columns)
-    replace_partitions(kept.hint("rebalance", "issue_month"), table, ["issue_month"])
+    changes = _changes(stored, placed)
+    if changes.n_rows == 0:
+        return
+
+    winners = changes.select(F.col("winner").alias("receipt_id"))
+    losers = changes.select(F.col("loser").alias("receipt_id"))
+    touched = stored.where(F.col("issue_month").isin(changes.metrics["months"]))
+    kept = lookup_join(touched, losers, ["receipt_id"], "left_anti")
+    added = lookup_join(placed, winners, ["receipt_id"], "left_semi")
+    lines = clean_lines(added.hint("rebalance", "issue_month"), *stored.columns, keep_empty=True)
+    replace_partitions(kept.unionByName(lines), table, ["issue_month"])
 
 
 def merged_lines(spark: SparkSession, table: str) -> DataFrame:
@@ -59,6 +59,29 @@ def silver_upsert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_lines(spark, table)
 
 
+def _changes(stored: DataFrame, batch: DataFrame) -> Stored:
+    """From headers alone: each delivery that is newer than the table's, and the one it replaces."""
+    months = [row.issue_month for row in batch.select("issue_month").distinct().collect()]
+    held = stored.where(F.col("issue_month").isin(months) & (F.col("line_no") <= 1))
+
+    def versions(frame: DataFrame, name: str) -> DataFrame:
+        identity = receipt_identity().alias("identity")
+        return frame.select(identity, "issue_month", arrival().alias(name))
+
+    rivals = (
+        versions(held, "held")
+        .unionByName(versions(batch, "offered"), allowMissingColumns=True)
+        .groupBy("identity", "issue_month")
+        .agg(F.max("held").alias("held"), F.max("offered").alias("offered"))
+    )
+    newer = rivals.where(F.isnull("held") | (F.col("offered") > F.col("held"))).select(
+        "issue_month",
+        F.col("offered.receipt_id").alias("winner"),
+        F.col("held.receipt_id").alias("loser"),
+    )
+    return store(newer, months=F.collect_set("issue_month"))
+
+
 def _issue_month() -> Column:
     """One of 1,201 partition values: the ``yyMM`` in digits 3 to 6 of the key, else ``other``.
 

@@ -11,8 +11,9 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.text import present
 from tillroll.functions.vocabulary import FOOD_TYPES
 from tillroll.operators.classify import classify, with_food_type
-from tillroll.operators.lines import flatten_receipts, parse_amounts
+from tillroll.operators.lines import clean_lines
 from tillroll.sources.datasets import publish
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_tables
 
 
@@ -45,11 +46,11 @@ def spend_by_store(purchases: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def spend_by_receipt(receipts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each delivery's lines, spend, spend on food, and the type that has most of its lines."""
-    lines = parse_amounts(flatten_receipts(receipts, keep_empty=True))
-    classified = classify(lines.select("receipt_id", "line_no", "ds_item", "vl_total"), keywords)
+    lines = clean_lines(receipts, "receipt_id", "line_no", "ds_item", "vl_total", keep_empty=True)
     is_line = F.col("line_no") > 0
     return (
-        classified.withColumn("units", money_units("vl_total"))
+        classify(lines, keywords)
+        .withColumn("units", money_units("vl_total"))
         .groupBy("receipt_id")
         .agg(
             F.count_if(is_line).alias("n_lines"),
@@ -74,7 +75,8 @@ def store_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each receipt came to, how much of it was food, and its main food type."""
-    return spend_by_receipt(*read_tables(spark, data_dir, "receipts", "food_keywords"))
+    receipts, keywords = read_tables(spark, data_dir, "receipts", "food_keywords")
+    return spend_by_receipt(spread(receipts, "receipt_id"), keywords)
 
 
 def _spend_where(condition: Column) -> Column:

@@ -11,10 +11,14 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """A session sized for one machine. Jobs run on any session; this one is a convenience."""
     defaults = {
         "spark.driver.memory": "8g",
+        # JDBC passes times through the JVM's own zone, which must have no daylight-saving gaps.
+        "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         # A run of several jobs compiles far more than the 100 classes that Spark would keep.
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # The JVM's own case mappings serve as well, and ICU's take seconds to load.
+        "spark.sql.icu.caseMappings.enabled": "false",
         # Noting the Python line behind every column expression takes longer than small jobs run.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -7,7 +7,9 @@ WITH split AS (
     SELECT file_id, place,
         sum((token IN ('[', '{'))::INT - (token IN (']', '}'))::INT)
             OVER (PARTITION BY file_id ORDER BY place) AS depth
-    FROM (SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM split)
+    FROM (
+        SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM split
+    )
 ), heads AS (
     SELECT file_id, file_name, landed_at, text, array_to_string(tokens[:last], '') AS head
     FROM split

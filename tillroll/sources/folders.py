@@ -53,6 +53,13 @@ def ensure_folder(spark: SparkSession, path: str, *, writable: bool = True) -> N
         raise PermissionError(f"cannot use {path}: {error.java_exception}") from error
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place on the same file system where nothing is yet."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -8,20 +8,20 @@ from tillroll.functions.columns import ColumnOrName
 from tillroll.session import shuffle_partitions, task_slots
 
 _KIB, _MIB = 2**10, 2**20
-MIN_BYTES_PER_TASK = 256 * _KIB
-ROW_GROUP_BYTES = 128 * _MIB
+MIN_BYTES_PER_TASK = 512 * _KIB
+SMALL_TABLE_BYTES = 32 * _MIB
 SMALL_FILE_BYTES_PER_TASK = 16 * _MIB
 
 
 def spread(scan: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Deal a small table out to idle cores, before work that costs far more than reading it.
 
-    A table that fits in one Parquet row group may be read by a single task. A larger table is
-    read in parallel anyway, and is returned as it is, without a shuffle.
+    Spark reads a table of a few megabytes with one or two tasks. A larger table is read in
+    parallel anyway, and is returned as it is, without a shuffle.
     """
     size = _scan_bytes(scan)
     n_tasks = min(task_slots(scan.sparkSession), size // MIN_BYTES_PER_TASK)
-    return scan.repartition(n_tasks, *by) if n_tasks > 1 and size < ROW_GROUP_BYTES else scan
+    return scan.repartition(n_tasks, *by) if n_tasks > 1 and size < SMALL_TABLE_BYTES else scan
 
 
 def packed(scan: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.amounts import is_positive
 from tillroll.functions.text import filled
 from tillroll.operators.filters import Filters, match_filters
-from tillroll.operators.lines import STORE_PRODUCT, clean_lines, flatten_receipts
+from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT, clean_lines, flatten_receipts
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.versions import ARRIVAL_ORDER
 from tillroll.sources.datasets import read_parquet, replace_parquet
@@ -32,10 +32,8 @@ def start_filter_alerts(
     deliveries: DataFrame, home: StreamHome, filters: Filters
 ) -> list[StreamingQuery]:
     """Append to ``filter_alerts`` a row for every arriving line and filter that matches it."""
-    alerts = match_filters(flatten_receipts(deliveries), filters).select(
-        "receipt_id", "line_no", "filter_id", "ds_item", "store", "vl_unit", "landed_at"
-    )
-    return [home.append(alerts, "filter_alerts")]
+    lines = flatten_receipts(deliveries, *ARRIVAL_ORDER, "line_no", "ds_item", "store", "vl_unit")
+    return [home.append(match_filters(lines, filters).drop("item", "loja"), "filter_alerts")]
 
 
 def start_price_jump_alerts(
@@ -49,17 +47,14 @@ def start_price_jump_alerts(
     that runs again still finds its predecessor's intact.
     """
 
-    def compare(receipts: DataFrame, batch_id: int) -> None:
-        lines = clean_lines(receipts, *ARRIVAL_ORDER)
-        arrived = (
-            lines.where(filled(*STORE_PRODUCT) & is_positive("vl_unit"))
-            .groupBy(*STORE_PRODUCT, *ARRIVAL_ORDER)
-            .agg(F.min("vl_unit").alias("price"), F.lit(True).alias("is_new"))
+    def compare(lines: DataFrame, batch_id: int) -> None:
+        arrived = lines.groupBy(*STORE_PRODUCT, *ARRIVAL_ORDER).agg(
+            F.min("vl_unit").alias("price"), F.lit(True).alias("is_new")
         )
         order = ["is_new", *ARRIVAL_ORDER]
         before, now = (home.path(f"timeline/{turn % 2}") for turn in (batch_id - 1, batch_id))
         last_known = (
-            read_parquet(receipts.sparkSession, before, arrived.schema)
+            read_parquet(lines.sparkSession, before, arrived.schema)
             .groupBy(*STORE_PRODUCT)
             .agg(F.max(F.struct(*order, "price")).alias("last"))
             .select(*STORE_PRODUCT, "last.*")
@@ -67,7 +62,7 @@ def start_price_jump_alerts(
         )
         timeline = replace_parquet(arrived.unionByName(last_known), now)
         earlier = {"earlier": F.struct("receipt_id", "price")}
-        scanned = scan_in_order(timeline, STORE_PRODUCT, order, previous=earlier)
+        scanned = scan_in_order(timeline, BY_PRODUCT, order, previous=earlier)
         jumps = scanned.where(F.col("price") > factor * F.col("earlier.price")).select(
             "receipt_id",
             *STORE_PRODUCT,
@@ -77,7 +72,9 @@ def start_price_jump_alerts(
         )
         write_batch(jumps, home.path("price_jumps"), batch_id)
 
-    return [home.start(deliveries.writeStream.foreachBatch(compare), "price_jumps")]
+    every_line = clean_lines(deliveries, *ARRIVAL_ORDER, *STORE_PRODUCT, "vl_unit")
+    priced = every_line.where(filled(*STORE_PRODUCT) & is_positive("vl_unit"))
+    return [home.start(priced.writeStream.foreachBatch(compare), "price_jumps")]
 
 
 def stream_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

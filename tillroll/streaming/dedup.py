@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import array_length
 from tillroll.functions.fiscal import fiscal_key
 from tillroll.functions.text import present
+from tillroll.operators.lines import line_count
 from tillroll.operators.versions import arrival
 from tillroll.sources.tables import read_table
 from tillroll.streaming.runner import StreamHome, replay_deliveries, write_batch
@@ -31,7 +31,7 @@ def start_dedup(deliveries: DataFrame, home: StreamHome) -> list[StreamingQuery]
         fiscal_key("access_key").alias("access_key"),
         "landed_at",
         "store",
-        array_length("purchase").alias("n_lines"),
+        line_count().alias("n_lines"),
     )
     firsts = (
         headers.where(present("access_key"))

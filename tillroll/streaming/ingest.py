@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.classify import with_food_type
-from tillroll.operators.lines import clean_lines
+from tillroll.operators.lines import SILVER_COLUMNS, clean_lines
 from tillroll.operators.waves import arrival_waves
 from tillroll.sources.bronze import parse_receipts, stream_files
 from tillroll.sources.folders import replay_folder, scratch_folder
@@ -36,7 +36,7 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
 
     def load(files: DataFrame, batch_id: int) -> None:
         receipts = parse_receipts(packed(files)).withColumn("file_id", file_id_of("source_file"))
-        lines = clean_lines(receipts, "file_id")
+        lines = clean_lines(receipts, "file_id", *SILVER_COLUMNS)
         silver = write_batch(lines, home.path("silver"), batch_id).select(
             "file_id",
             F.col("ds_item").alias("description"),

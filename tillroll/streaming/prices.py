@@ -28,13 +28,13 @@ def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[Streami
     number, so a batch costs its own size and not the table's. Now and then a batch writes the
     whole table, and ``latest_prices`` reads nothing older than that.
     """
-    lines = clean_lines(deliveries, *ARRIVAL_ORDER, "line_no")
+    observation = ["purchased_at", *ARRIVAL_ORDER, "line_no", "vl_unit"]
+    lines = clean_lines(deliveries, *STORE_PRODUCT, *observation)
     observed = filled(*STORE_PRODUCT) & present("purchased_at") & is_positive("vl_unit")
-    observation = F.struct("purchased_at", *ARRIVAL_ORDER, "line_no", "vl_unit")
     current = (
         lines.where(observed)
         .groupBy(*STORE_PRODUCT)
-        .agg(F.max(observation).alias("last"), F.count("*").alias("n_observations"))
+        .agg(F.max(F.struct(*observation)).alias("last"), F.count("*").alias("n_observations"))
         .select(
             *STORE_PRODUCT,
             F.col("last.vl_unit").alias("price"),

@@ -8,11 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.operators.waves import arrival_waves
+from tillroll.operators.waves import wave_number
 from tillroll.session import is_local, session_with, task_slots
 from tillroll.sources.datasets import read_parquet, replace_parquet
-from tillroll.sources.folders import exists, folder_names, replay_folder, scratch_folder
-from tillroll.sources.splits import useful_partitions
+from tillroll.sources.folders import (
+    exists,
+    folder_names,
+    move_folder,
+    replay_folder,
+    scratch_folder,
+)
+from tillroll.sources.splits import spread, useful_partitions
 from tillroll.sources.tables import SCHEMAS
 
 REPLAY_WAVES = 3
@@ -93,8 +99,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the nested receipts that land in a folder as Parquet files."""
-    return streaming_session(spark).readStream.schema(SCHEMAS["receipts"]).parquet(inbox)
+    """A stream of the nested receipts that land below a folder as Parquet files."""
+    reader = streaming_session(spark).readStream.schema(SCHEMAS["receipts"])
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -127,11 +134,16 @@ def replay_deliveries(
     takes it in as one batch and stops, so every later wave resumes from saved progress.
     """
     spark = receipts.sparkSession
-    inbox, home = scratch_folder(spark), StreamHome(spark, replay_folder(spark, name))
+    waiting, inbox = scratch_folder(spark), scratch_folder(spark)
+    waves = spread(receipts, "receipt_id").withColumn("wave", wave_number(receipts, n_waves))
+    waves.write.mode("append").partitionBy("wave").parquet(waiting)
+
+    home = StreamHome(spark, replay_folder(spark, name))
     deliveries = stream_deliveries(spark, inbox)
     # Spark cannot merge small partitions of state, and saves every one of them in every batch.
     deliveries.sparkSession.conf.set("spark.sql.shuffle.partitions", useful_partitions(receipts))
-    for wave in arrival_waves(receipts, n_waves):
-        wave.write.mode("append").parquet(inbox)
-        await_all(start(deliveries, home))
+    for wave in range(n_waves):
+        if exists(spark, f"{waiting}/wave={wave}"):
+            move_folder(spark, f"{waiting}/wave={wave}", f"{inbox}/{wave}")
+            await_all(start(deliveries, home))
     return home

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.amounts import total_spend
-from tillroll.functions.columns import array_length
 from tillroll.functions.dates import day_of, purchase_time, seconds_between
 from tillroll.functions.text import is_blank
 from tillroll.operators.classify import with_food_type
-from tillroll.operators.lines import clean_lines
+from tillroll.operators.lines import clean_lines, line_count
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.runner import StreamHome, replay_deliveries
 
@@ -37,11 +36,10 @@ def start_daily_spend(
     """
     delay = seconds_between(purchase_time("purchase_date"), "landed_at")
     on_time = F.coalesce(delay.between(0, max_delay_hours * 3600), F.lit(False))
-    day = day_of("purchased_at").alias("purchase_day")
-    lines = clean_lines(deliveries.where(on_time)).select(day, "ds_item", "vl_total")
+    lines = clean_lines(deliveries.where(on_time), "purchased_at", "ds_item", "vl_total")
     totals = (
         with_food_type(lines, keywords)
-        .groupBy("purchase_day", "food_type")
+        .groupBy(day_of("purchased_at").alias("purchase_day"), "food_type")
         .agg(F.count("*").alias("n_lines"), total_spend("vl_total").alias("spend"))
     )
     return [
@@ -54,7 +52,7 @@ def start_landing_health(deliveries: DataFrame, home: StreamHome) -> list[Stream
     """Keep ``health`` current: arrivals and their faults in 24-hour windows, one every 6 hours."""
     counts = deliveries.groupBy(F.window("landed_at", "24 hours", "6 hours")).agg(
         F.count("*").alias("n_receipts"),
-        F.count_if(array_length("purchase") == 0).alias("n_without_items"),
+        F.count_if(line_count() == 0).alias("n_without_items"),
         F.count_if(is_blank("access_key")).alias("n_without_key"),
         F.count_if(purchase_time("purchase_date").isNull()).alias("n_bad_date"),
     )
