@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, records, tuples
-from tillroll.operators import graph
+from tillroll.operators import graph, skew
 from tillroll.operators.effects import member_effects
 from tillroll.plans.prices.compare import store_price_levels
 from tillroll.sources.tables import inline_table
@@ -79,9 +79,11 @@ def exact_effects(observations: list[tuple[str, str, float]]) -> dict[str, float
     return dict(zip(members, np.linalg.pinv(matrix, rcond=1e-10) @ target))
 
 
-def test_effects_along_a_chain_and_in_separate_groups(spark):
+@pytest.mark.parametrize("min_hot_rows", [1000, 0])
+def test_effects_along_a_chain_and_in_separate_groups(spark, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
     chain = [(f"m{n + side}", f"l{n}", 0.3 * side + n) for n in range(7) for side in (0, 1)]
-    observations = [*chain, ("x", "shared", 1.0), ("y", "shared", 2.0), ("alone", "own", 9.0)]
+    observations = [*chain, *((f"x{n}", "hub", n / 4) for n in range(8)), ("alone", "own", 9.0)]
     frame = inline_table(spark, observations, "member string, link string, value double")
     found = dict(tuples(member_effects(frame).select("member", "effect")))
     assert found == pytest.approx(exact_effects(observations), abs=1e-6)

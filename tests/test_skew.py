@@ -72,6 +72,12 @@ def test_broadcast_depends_on_the_measured_size(spark, configure, rows):
         assert ("Broadcast" in plan_of(skew.lookup_join(rows, lookup, ["key"]))) == is_broadcast
 
 
+def test_a_session_without_broadcast_joins_gets_none(spark, configure, rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookup = inline_table(spark, [(0,)], "key int")
+    assert "Broadcast" not in plan_of(skew.lookup_join(rows, lookup, ["key"]))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_pieces_equals_a_plain_window(rows, keys):
     value, rare = F.col("value"), F.when(F.col("value") == 7, F.col("place"))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_groups
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import find_hot_keys, lookup_join
 from tillroll.sources.scratch import Stored, materialize, store
 
+# Adds the ``link_mean`` of ``value`` and the ``link_size`` to every row.
+LinkSummary = Callable[[DataFrame], DataFrame]
+
 
 def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Fit ``value = member effect + link effect`` to rows ``(member, link, value)``.
 
-    Each pair of member and link has one row, so a link has no more rows than there are members,
-    however many purchases it stands for. The result is ``(member, n_links, effect)``. Effects can
-    only be compared among members connected through shared links, and they average zero within
+    Each pair of member and link has one row. The result is ``(member, n_links, effect)``. Effects
+    can only be compared among members connected through shared links, and they average zero within
     each such group.
 
     Link effects drop out when every value is taken relative to its link's mean. What remains is a
@@ -24,12 +29,14 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
     vectors are columns of a stored table; only the step sizes leave the cluster.
     """
     observed = materialize(observations)
-    # Cached in this order, the observations are neither shuffled nor sorted again in any step.
-    by_link = observed.repartition("link").sortWithinPartitions("link").persist()
-    try:
-        solved = _solve(by_link.select("member", "link"), _first_state(by_link), tolerance)
-    finally:
-        by_link.unpersist()
+    with ExitStack() as cleanup:
+        if find_hot_keys(observed, ["link"]).pieces:
+            solved = _solve(observed, _summarize_by_join, tolerance)
+        else:
+            # Cached in this order, the rows are neither shuffled nor sorted again in any step.
+            by_link = observed.repartition("link").sortWithinPartitions("link").persist()
+            cleanup.callback(by_link.unpersist)
+            solved = _solve(by_link, _summarize_by_window, tolerance)
 
     grouped = lookup_join(solved, connected_groups(observed), ["member"])
     centres = grouped.groupBy("group").agg(F.avg("effect").alias("centre"))
@@ -37,33 +44,42 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
     return lookup_join(grouped, centres, ["group"]).select("member", "n_links", effect)
 
 
-def _first_state(observed: DataFrame) -> Stored:
+def _summarize_by_window(rows: DataFrame) -> DataFrame:
     link = Window.partitionBy("link")
-    deviations = observed.select(
-        "member",
-        (F.col("value") - F.avg("value").over(link)).alias("deviation"),
-        (1 - 1 / F.count("*").over(link)).alias("leverage"),
-    )
+    summary = {"link_mean": F.avg("value").over(link), "link_size": F.count("*").over(link)}
+    return rows.withColumns(summary)
+
+
+def _summarize_by_join(rows: DataFrame) -> DataFrame:
+    summary = F.avg("value").alias("link_mean"), F.count("*").alias("link_size")
+    return lookup_join(rows, rows.groupBy("link").agg(*summary), ["link"])
+
+
+def _first_state(summarized: DataFrame) -> Stored:
     return store(
-        deviations.groupBy("member").agg(
+        summarized.groupBy("member").agg(
             F.count("*").alias("n_links"),
             # A member that shares no link has an empty equation; any positive scale will do.
-            F.greatest(F.sum("leverage"), F.lit(0.5)).alias("scale"),
-            F.sum("deviation").alias("residual"),
+            F.greatest(F.sum(1 - 1 / F.col("link_size")), F.lit(0.5)).alias("scale"),
+            F.sum(F.col("value") - F.col("link_mean")).alias("residual"),
             *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
         )
     )
 
 
-def _solve(memberships: DataFrame, state: Stored, tolerance: float) -> DataFrame:
+def _solve(observed: DataFrame, summarize: LinkSummary, tolerance: float) -> DataFrame:
     """Step until no member's own equation asks for a correction above ``tolerance``."""
+    state = _first_state(summarize(observed))
     correction = F.col("residual") / F.col("scale")
     last_size = last_step = None
     # In exact arithmetic one step per member suffices; the rest is room for rounding.
     for _ in range(2 * state.n_rows + 10):
-        images = _apply_system(memberships, state.select("member", correction.alias("value")))
+        # The system's matrix times the corrections: each member's summed lead over its links.
+        vector = state.select("member", correction.alias("value"))
+        valued = summarize(lookup_join(observed.drop("value"), vector, ["member"]))
+        image = F.sum(F.col("value") - F.col("link_mean")).alias("image")
         state = store(
-            lookup_join(images, state, ["member"]),
+            lookup_join(valued.groupBy("member").agg(image), state, ["member"]),
             size=F.sum(correction * F.col("residual")),
             curvature=F.sum(correction * F.col("image")),
             largest=F.max(F.abs(correction)),
@@ -87,11 +103,3 @@ def _solve(memberships: DataFrame, state: Stored, tolerance: float) -> DataFrame
         )
         last_size, last_step = size, step
     raise ArithmeticError("the member effects did not converge")
-
-
-def _apply_system(memberships: DataFrame, vector: Stored) -> DataFrame:
-    """The system's matrix times a vector: each member's summed lead over its links' means."""
-    valued = lookup_join(memberships, vector, ["member"])
-    lead = F.col("value") - F.avg("value").over(Window.partitionBy("link"))
-    leads = valued.select("member", lead.alias("lead"))
-    return leads.groupBy("member").agg(F.sum("lead").alias("image"))

@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shuffle_partitions
+from tillroll.session import broadcast_threshold, shuffle_partitions
 from tillroll.sources.scratch import Stored, store
 
 BROADCAST_SETTING = "spark.tillroll.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MAX_SHIPPED_ROWS = 100_000
+# Tables are measured uncompressed, and Parquet files are at least this many times smaller.
+COMPRESSION = 4
 
 # A key is hot if it has more rows than one task's fair share, and more than any task minds.
 MIN_HOT_ROWS = 10_000
@@ -64,8 +66,9 @@ def broadcast_limit(frame: DataFrame) -> int:
 
 
 def can_broadcast(table: Stored) -> bool:
-    """Whether a measured table is small enough to send to every executor."""
-    return table.n_bytes <= broadcast_limit(table.frame)
+    """Whether a measured table is within both the library's and Spark's limit for broadcasts."""
+    spark_limit = COMPRESSION * broadcast_threshold(table.frame.sparkSession)
+    return table.n_bytes <= min(broadcast_limit(table.frame), spark_limit)
 
 
 def shippable(frame: DataFrame, max_rows: int = MAX_SHIPPED_ROWS) -> pa.Table | None:

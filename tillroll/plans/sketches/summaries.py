@@ -1,6 +1,7 @@
 """Distinct counts, quantiles and frequent items from mergeable sketches.
 
-Each task reduces its rows to summaries of fixed size, and only those are shuffled.
+Each task reduces its rows to summaries of fixed size, and only those are shuffled. The number of
+tasks is tied to the cluster and not to the data, so merging them stays a small job.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.dates import month_label, month_of
 from tillroll.functions.text import present
 from tillroll.operators.classify import with_food_type
-from tillroll.session import shuffle_partitions
 from tillroll.sources.datasets import publish
+from tillroll.sources.splits import few_splits
 from tillroll.sources.tables import read_table, read_tables
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -35,7 +36,7 @@ def monthly_sketches(purchases: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(present(*columns), F.xxhash64(*columns)), HLL_PRECISION)
 
     return (
-        purchases.where(present("purchased_at"))
+        few_splits(purchases.where(present("purchased_at")))
         .groupBy(month_of("purchased_at").alias("month"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -62,7 +63,7 @@ def price_spread(
     purchases: DataFrame, keywords: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Approximate percentiles of the unit prices of each food type; each is a price that occurs."""
-    priced = purchases.where(is_positive("vl_unit")).select("ds_item", "vl_unit")
+    priced = few_splits(purchases.where(is_positive("vl_unit")).select("ds_item", "vl_unit"))
     prices = F.percentile_approx("vl_unit", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     summaries = (
         with_food_type(priced, keywords)
@@ -75,27 +76,14 @@ def price_spread(
 
 
 def heavy_hitters(purchases: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The descriptions estimated to be in ``min_share`` of the lines that have one.
-
-    Sketches are merged in two steps, so that no task receives one from every input split.
-    """
-    n_groups = int(shuffle_partitions(purchases.sparkSession) ** 0.5)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("ds_item"), F.lit(TRACKED_ITEMS))
-    partial = (
-        purchases.where(present("ds_item"))
-        .select("ds_item", F.pmod(F.spark_partition_id(), F.lit(n_groups)).alias("group"))
-        .groupBy("group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
-    )
-    # Grouping by a constant gives no row for no input, where the merge itself would fail.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_ITEMS)).alias("all"),
-        F.sum("n").alias("total_lines"),
-    )
+    """The descriptions estimated to be in ``min_share`` of the lines that have one."""
     # Fewer than this many items can reach the share, even if every estimate is too high.
-    n_leaders = min(TRACKED_ITEMS, int(2 / min_share))
-    leaders = F.call_function("approx_top_k_estimate", F.col("all"), F.lit(n_leaders))
-    found = merged.select(F.inline(leaders).alias("ds_item", "estimated_lines"), "total_lines")
+    n_leaders = F.lit(min(TRACKED_ITEMS, int(2 / min_share)))
+    leaders = F.call_function("approx_top_k", F.col("ds_item"), n_leaders, F.lit(TRACKED_ITEMS))
+    summary = few_splits(purchases.where(present("ds_item"))).agg(
+        leaders.alias("leaders"), F.count("*").alias("total_lines")
+    )
+    found = summary.select(F.inline("leaders").alias("ds_item", "estimated_lines"), "total_lines")
     return found.where(F.col("estimated_lines") >= F.col("total_lines") * min_share)
 
 

@@ -30,6 +30,12 @@ def packed(scan: DataFrame) -> DataFrame:
     return scan.coalesce(min(max(task_slots(scan.sparkSession), by_size), 2**31 - 1))
 
 
+def few_splits(scan: DataFrame) -> DataFrame:
+    """At most a few tasks per core, for work whose every task leaves a summary to be merged."""
+    spark = scan.sparkSession
+    return scan.coalesce(max(4 * task_slots(spark), shuffle_partitions(spark)))
+
+
 def useful_partitions(scan: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the table could not fill them."""
     return min(shuffle_partitions(scan.sparkSession), _scan_bytes(scan) // _MIB + 2)
