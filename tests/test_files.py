@@ -30,6 +30,13 @@ def test_a_plain_folder_of_receipts_becomes_clean_lines(spark, tmp_path):
     assert tuples(clean_lines(read_receipts(spark, str(tmp_path)))) == [line]
 
 
+def test_a_file_with_one_receipt_per_line_needs_its_own_mode(spark, tmp_path):
+    (tmp_path / "1.json").write_text(f"{json.dumps(RECEIPT)}\n\n" * 3)
+    whole = tuples(read_receipts(spark, str(tmp_path)).drop("source_file"))
+    by_line = read_receipts(spark, str(tmp_path), multi_line=False).drop("source_file")
+    assert len(whole) == 1 and tuples(by_line) == whole * 3
+
+
 @pytest.mark.parametrize("in_array", [False, True])
 def test_a_file_cut_off_anywhere_gives_one_row_of_nulls(spark, tmp_path, in_array):
     receipt = {**RECEIPT, "cnpj": {"number": 1}}

@@ -72,6 +72,7 @@ def test_a_full_run_writes_one_csv_with_header_and_the_log(spark, published, tmp
     assert header == "DESCRIPTION,IS_FOOD,FOOD_TYPE"
     assert sorted(rows) == ['"TOMATE, KG",Yes,Vegetable', "VELA,No,Non-food", "VELA,No,Non-food"]
     assert tuples(published("gold/non_food_descriptions")) == [("VELA",)] * 2
+    assert published("gold/filter_matches").first().DS_ITEM == "TOMATE, KG"
 
 
 def test_a_full_run_stops_before_any_work_if_gold_is_unusable(spark, tmp_path):

@@ -14,7 +14,7 @@ from tillroll.operators.waves import arrival_waves
 from tillroll.session import session_with
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.sql_forms import sql_form
-from tillroll.streaming import alerts, dedup, ingest, prices, runner, totals
+from tillroll.streaming import alerts, dedup, ingest, prices, runner, sinks, totals
 
 
 def expected(job, data_dir: str):
@@ -25,16 +25,17 @@ def expected(job, data_dir: str):
     "module, job",
     [
         (dedup, dedup.stream_receipt_dedup),
-        (prices, prices.stream_latest_prices),
+        (sinks, prices.stream_latest_prices),
         (alerts, alerts.stream_price_jump_alerts),
+        (sinks, alerts.stream_price_jump_alerts),
         (ingest, ingest.stream_bronze_to_gold),
     ],
 )
 def test_a_crash_after_writing_a_batch_doubles_nothing(spark, monkeypatch, odd_dir, module, job):
-    crashes, wait = [], runner.await_all
+    crashes, wait, write = [], runner.await_all, sinks.write_batch
 
     def write_then_crash_once(rows, path, batch_id):
-        written = runner.write_batch(rows, path, batch_id)
+        written = write(rows, path, batch_id)
         if batch_id == 1 and not crashes:
             raise ConnectionError("lost after the write")
         return written
@@ -58,12 +59,13 @@ def test_waves_hold_every_delivery_once_and_in_order(spark, small_dir):
 
 
 def test_the_price_table_is_read_from_its_last_snapshot(spark, monkeypatch, small_dir):
-    monkeypatch.setattr(prices, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     receipts = read_table(spark, small_dir, "receipts")
     home = runner.replay_deliveries(receipts, "prices", prices.start_latest_prices, n_waves=6)
     for older in Path(home.path("prices").removeprefix("file:")).glob("batch=[0-3]/part-*"):
         older.write_text("made unreadable for the test")
-    assert_same_rows(prices.latest_prices(home), expected(prices.stream_latest_prices, small_dir))
+    table = prices.price_table(home).read(spark)
+    assert_same_rows(table, expected(prices.stream_latest_prices, small_dir))
 
 
 def test_price_jumps_of_hot_products(spark, monkeypatch, odd_dir):

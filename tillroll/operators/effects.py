@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_groups
 from tillroll.operators.skew import find_hot_keys, lookup_join
-from tillroll.sources.scratch import Stored, materialize, store
+from tillroll.sources.scratch import Stored, cached, materialize, store
 
 # Adds the ``link_mean`` of ``value`` and the ``link_size`` to every row.
 LinkSummary = Callable[[DataFrame], DataFrame]
@@ -29,13 +28,11 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
     vectors are columns of a stored table; only the step sizes leave the cluster.
     """
     observed = materialize(observations)
-    with ExitStack() as cleanup:
-        if find_hot_keys(observed, ["link"]).pieces:
-            solved = _solve(observed, _summarize_by_join, tolerance)
-        else:
-            # Cached in this order, the rows are neither shuffled nor sorted again in any step.
-            by_link = observed.repartition("link").sortWithinPartitions("link").persist()
-            cleanup.callback(by_link.unpersist)
+    if find_hot_keys(observed, ["link"]).pieces:
+        solved = _solve(observed, _summarize_by_join, tolerance)
+    else:
+        # Cached in this order, the rows are neither shuffled nor sorted again in any step.
+        with cached(observed.repartition("link").sortWithinPartitions("link")) as by_link:
             solved = _solve(by_link, _summarize_by_window, tolerance)
 
     grouped = lookup_join(solved, connected_groups(observed), ["member"])

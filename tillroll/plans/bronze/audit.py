@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_audit import field_census, file_verdict
-from tillroll.sources.bronze import ITEM_FIELDS, RECEIPT_SCHEMA
+from tillroll.operators.lines import SILVER_COLUMNS, clean_lines
+from tillroll.sources.bronze import (
+    ITEM_FIELDS,
+    RECEIPT_SCHEMA,
+    parse_receipts,
+    starts_with_receipts,
+)
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
 from tillroll.sources.scratch import materialize
@@ -44,6 +50,16 @@ def field_usage(files: DataFrame) -> DataFrame:
     return usage.withColumn("in_schema", in_schema)
 
 
+def items_after_first_line(files: DataFrame) -> DataFrame:
+    """The cleaned items that follow the first receipt in files with one receipt per line."""
+    text = F.btrim("body", F.lit(" \t\r\n"))
+    first_line, rest = F.substring_index(text, "\n", 1), F.get(F.split(text, "\n", 2), 1)
+    one_per_line = files.where(rest.isNotNull() & starts_with_receipts(first_line))
+    later = one_per_line.select("file_id", F.explode(F.split(rest, "\n"))).toDF("path", "content")
+    receipts = parse_receipts(later).withColumnRenamed("source_file", "file_id")
+    return clean_lines(receipts, "file_id", *SILVER_COLUMNS)
+
+
 def bronze_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status, receipts and items; faulty files also go to a quarantine."""
     files = read_table(spark, data_dir, "receipt_files")
@@ -53,3 +69,8 @@ def bronze_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that files really have, marked by whether the schema knows them."""
     return field_usage(read_table(spark, data_dir, "receipt_files"))
+
+
+def bronze_trailing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the items that a load loses from files with one receipt per line."""
+    return items_after_first_line(read_table(spark, data_dir, "receipt_files"))

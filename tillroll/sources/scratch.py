@@ -6,7 +6,8 @@ size, so decisions to broadcast rest on facts instead of estimates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -56,6 +57,15 @@ def store(
     return Stored(written, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors during a ``with`` block. What one loses is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _field_bytes(field: StructField) -> Column:
     """About how much memory a value takes, uncompressed."""
     value = F.col(field.name)

@@ -14,9 +14,10 @@ from tillroll.operators.filters import Filters, match_filters
 from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT, clean_lines, flatten_receipts
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.versions import ARRIVAL_ORDER
-from tillroll.sources.datasets import read_parquet, replace_parquet
+from tillroll.sources.scratch import cached
 from tillroll.sources.tables import read_table, read_tables
-from tillroll.streaming.runner import StreamHome, replay_deliveries, write_batch
+from tillroll.streaming.runner import StreamHome, replay_deliveries
+from tillroll.streaming.sinks import UpsertTable, write_batch
 
 FILTER_ALERTS = (
     "receipt_id bigint, line_no int, filter_id bigint, ds_item string, store string, "
@@ -26,6 +27,7 @@ PRICE_JUMPS = (
     "receipt_id bigint, cd_item string, store string, price double, previous_id bigint, "
     "previous_price double"
 )
+_LAST_PRICES = "store string, cd_item string, receipt_id bigint, price double"
 
 
 def start_filter_alerts(
@@ -42,35 +44,20 @@ def start_price_jump_alerts(
     """Append to ``price_jumps`` each price above ``factor`` times the one that arrived before it.
 
     Prices must be compared in order within a batch too, which a function with state per key would
-    do for a hot product in a single task. Instead each batch writes a timeline of its own prices
-    behind every product's last known one, and scans that. Two timelines take turns, so a batch
-    that runs again still finds its predecessor's intact.
+    do for a hot product in a single task. Instead each batch puts its prices on a timeline behind
+    the last known ones of the same products, and scans that.
     """
+    last_prices = UpsertTable(home.path("last_prices"), _LAST_PRICES, STORE_PRODUCT)
 
     def compare(lines: DataFrame, batch_id: int) -> None:
-        arrived = lines.groupBy(*STORE_PRODUCT, *ARRIVAL_ORDER).agg(
-            F.min("vl_unit").alias("price"), F.lit(True).alias("is_new")
-        )
-        order = ["is_new", *ARRIVAL_ORDER]
-        before, now = (home.path(f"timeline/{turn % 2}") for turn in (batch_id - 1, batch_id))
-        last_known = (
-            read_parquet(lines.sparkSession, before, arrived.schema)
-            .groupBy(*STORE_PRODUCT)
-            .agg(F.max(F.struct(*order, "price")).alias("last"))
-            .select(*STORE_PRODUCT, "last.*")
-            .withColumn("is_new", F.lit(False))
-        )
-        timeline = replace_parquet(arrived.unionByName(last_known), now)
-        earlier = {"earlier": F.struct("receipt_id", "price")}
-        scanned = scan_in_order(timeline, BY_PRODUCT, order, previous=earlier)
-        jumps = scanned.where(F.col("price") > factor * F.col("earlier.price")).select(
-            "receipt_id",
-            *STORE_PRODUCT,
-            "price",
-            F.col("earlier.receipt_id").alias("previous_id"),
-            F.col("earlier.price").alias("previous_price"),
-        )
-        write_batch(jumps, home.path("price_jumps"), batch_id)
+        arrived = lines.groupBy(*STORE_PRODUCT, *ARRIVAL_ORDER).agg(F.min("vl_unit").alias("price"))
+        # A known price has no landing time, so it sorts before those of the batch.
+        known = last_prices.before(batch_id, arrived)
+        with cached(arrived.unionByName(known, allowMissingColumns=True)) as timeline:
+            write_batch(_jumps(timeline, factor), home.path("price_jumps"), batch_id)
+            last = F.max(F.struct(*ARRIVAL_ORDER, "price")).alias("last")
+            newest = timeline.groupBy(*BY_PRODUCT).agg(last).select(*STORE_PRODUCT, "last.*")
+            last_prices.upsert(newest.drop("landed_at"), batch_id)
 
     every_line = clean_lines(deliveries, *ARRIVAL_ORDER, *STORE_PRODUCT, "vl_unit")
     priced = every_line.where(filled(*STORE_PRODUCT) & is_positive("vl_unit"))
@@ -89,3 +76,15 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = read_table(spark, data_dir, "receipts")
     home = replay_deliveries(receipts, "price-jumps", start_price_jump_alerts)
     return home.read("price_jumps", PRICE_JUMPS)
+
+
+def _jumps(timeline: DataFrame, factor: float) -> DataFrame:
+    earlier = {"earlier": F.struct("receipt_id", "price")}
+    scanned = scan_in_order(timeline, BY_PRODUCT, ARRIVAL_ORDER, previous=earlier)
+    return scanned.where(F.col("price") > factor * F.col("earlier.price")).select(
+        "receipt_id",
+        *STORE_PRODUCT,
+        "price",
+        F.col("earlier.receipt_id").alias("previous_id"),
+        F.col("earlier.price").alias("previous_price"),
+    )

@@ -11,7 +11,8 @@ from tillroll.functions.text import present
 from tillroll.operators.lines import line_count
 from tillroll.operators.versions import arrival
 from tillroll.sources.tables import read_table
-from tillroll.streaming.runner import StreamHome, replay_deliveries, write_batch
+from tillroll.streaming.runner import StreamHome, replay_deliveries
+from tillroll.streaming.sinks import write_batch
 
 PASSED = (
     "receipt_id bigint, access_key string, landed_at timestamp_ntz, store string, n_lines bigint"

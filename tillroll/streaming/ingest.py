@@ -14,13 +14,8 @@ from tillroll.sources.folders import replay_folder, scratch_folder
 from tillroll.sources.landing import file_id_of, land_files, shards_for
 from tillroll.sources.splits import packed
 from tillroll.sources.tables import read_tables
-from tillroll.streaming.runner import (
-    REPLAY_WAVES,
-    StreamHome,
-    await_all,
-    streaming_session,
-    write_batch,
-)
+from tillroll.streaming.runner import REPLAY_WAVES, StreamHome, await_all, streaming_session
+from tillroll.streaming.sinks import write_batch
 
 GOLD_LINES = (
     "file_id bigint, description string, total_price double, store string, "

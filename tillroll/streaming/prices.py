@@ -8,32 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.amounts import is_positive
 from tillroll.functions.text import filled, present
-from tillroll.operators.lines import STORE_PRODUCT, clean_lines
+from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT, clean_lines
 from tillroll.operators.versions import ARRIVAL_ORDER
 from tillroll.sources.tables import read_table
-from tillroll.streaming.runner import StreamHome, replay_deliveries, write_batch
+from tillroll.streaming.runner import StreamHome, replay_deliveries
+from tillroll.streaming.sinks import UpsertTable
 
-BATCHES_PER_SNAPSHOT = 50
-_STORED = (
+LATEST_PRICES = (
     "store string, cd_item string, price double, purchased_at timestamp_ntz, receipt_id bigint, "
-    "n_observations bigint, batch bigint"
+    "n_observations bigint"
 )
 
 
+def price_table(home: StreamHome) -> UpsertTable:
+    """The table that ``start_latest_prices`` keeps in its home."""
+    return UpsertTable(home.path("prices"), LATEST_PRICES, STORE_PRODUCT)
+
+
 def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[StreamingQuery]:
-    """After each batch, upsert into ``prices`` the row of every product that the batch priced.
+    """After each batch, upsert the row of every product that the batch priced.
 
     The latest price goes by the time of purchase, so a late receipt adds to the count but does not
-    displace a newer price. Rows are upserted by writing their new versions under the batch's
-    number, so a batch costs its own size and not the table's. Now and then a batch writes the
-    whole table, and ``latest_prices`` reads nothing older than that.
+    displace a newer price.
     """
     observation = ["purchased_at", *ARRIVAL_ORDER, "line_no", "vl_unit"]
     lines = clean_lines(deliveries, *STORE_PRODUCT, *observation)
     observed = filled(*STORE_PRODUCT) & present("purchased_at") & is_positive("vl_unit")
     current = (
         lines.where(observed)
-        .groupBy(*STORE_PRODUCT)
+        .groupBy(*BY_PRODUCT)
         .agg(F.max(F.struct(*observation)).alias("last"), F.count("*").alias("n_observations"))
         .select(
             *STORE_PRODUCT,
@@ -43,34 +46,12 @@ def start_latest_prices(deliveries: DataFrame, home: StreamHome) -> list[Streami
             "n_observations",
         )
     )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            versions = _versions_up_to(home, batch_id - 1)
-            changed = _newest(versions.union(changed.withColumn("batch", F.lit(batch_id))))
-        write_batch(changed, home.path("prices"), batch_id)
-
-    return [home.start(current.writeStream.outputMode("update").foreachBatch(upsert), "prices")]
-
-
-def latest_prices(home: StreamHome) -> DataFrame:
-    """The price table as it stands: the newest version of each product's row."""
-    return _newest(_versions_up_to(home, home.last_batch("prices")))
+    writer = current.writeStream.outputMode("update").foreachBatch(price_table(home).upsert)
+    return [home.start(writer, "prices")]
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the deliveries as a stream, and return the price table it ends with."""
     receipts = read_table(spark, data_dir, "receipts")
-    return latest_prices(replay_deliveries(receipts, "latest-prices", start_latest_prices))
-
-
-def _versions_up_to(home: StreamHome, batch_id: int) -> DataFrame:
-    snapshot_id = batch_id - batch_id % BATCHES_PER_SNAPSHOT
-    return home.read("prices", _STORED).where(F.col("batch").between(snapshot_id, batch_id))
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    values = versions.drop(*STORE_PRODUCT, "batch").columns
-    return versions.groupBy(*STORE_PRODUCT).agg(
-        *(F.max_by(name, "batch").alias(name) for name in values)
-    )
+    home = replay_deliveries(receipts, "latest-prices", start_latest_prices)
+    return price_table(home).read(spark)

@@ -11,13 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.operators.waves import wave_number
 from tillroll.session import is_local, session_with, task_slots
 from tillroll.sources.datasets import read_parquet, replace_parquet
-from tillroll.sources.folders import (
-    exists,
-    folder_names,
-    move_folder,
-    replay_folder,
-    scratch_folder,
-)
+from tillroll.sources.folders import exists, move_folder, replay_folder, scratch_folder
 from tillroll.sources.splits import spread, useful_partitions
 from tillroll.sources.tables import SCHEMAS
 
@@ -61,15 +55,6 @@ class StreamHome:
         """The output ``name`` as it stands."""
         return read_parquet(self.spark, self.path(name), schema)
 
-    def last_batch(self, name: str) -> int:
-        """The last batch that ``write_batch`` has completed for an output; -1 before the first."""
-        path = self.path(name)
-        numbers = (int(folder.removeprefix("batch=")) for folder in folder_names(self.spark, path))
-        for number in sorted(numbers, reverse=True):
-            if exists(self.spark, f"{path}/batch={number}/_SUCCESS"):
-                return number
-        return -1
-
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that saves its progress under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -104,14 +89,6 @@ def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Add a batch's rows to a dataset and read them back. A repeated batch replaces its own."""
-    folder = f"{path}/batch={batch_id}"
-    marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.mode("overwrite").options(**marking).parquet(folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, none is left running."""
     try:
