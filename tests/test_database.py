@@ -38,6 +38,7 @@ def database(spark):
 def test_the_session_names_the_database(spark, configure, database):
     configure(f"{SETTING_PREFIX}url", database.url)
     configure(f"{SETTING_PREFIX}connections", 3)
+    configure(f"{SETTING_PREFIX}driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     table = SilverDatabase.for_session(spark).read("purchases")
     assert table.rdd.getNumPartitions() == 3
     assert_same_rows(table.where(F.col("store") == "SOL"), ROWS[1:])

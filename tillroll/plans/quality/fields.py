@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +19,14 @@ from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_table
 
 
-def failed_checks() -> Column:
-    """The names of the fields, in alphabetical order, that leave a flattened line incomplete."""
-    passes = {
+def line_checks() -> dict[str, Column]:
+    """What a flattened line needs in order to be complete, by the name of the field."""
+    return {
         "descricao": ~is_blank("ds_item"),
         "store": ~is_blank("store"),
         "purchase_date": present("purchased_at"),
-        **{name: is_finite(comma_decimal(name)) for name in AMOUNT_COLUMNS},
+        **{name: is_finite(comma_decimal(name)).eqNullSafe(True) for name in AMOUNT_COLUMNS},
     }
-    names = (F.when(passes[name], "").otherwise(name) for name in sorted(passes))
-    return F.array_remove(F.array(*names), "")
 
 
 def sort_lines(receipts: DataFrame, quarantine: str, silver: str) -> DataFrame:
@@ -33,11 +34,13 @@ def sort_lines(receipts: DataFrame, quarantine: str, silver: str) -> DataFrame:
 
     Both datasets are replaced, and the quarantine is returned.
     """
-    printed = flatten_receipts(receipts, "receipt_id", "line_no", *SILVER_COLUMNS, "purchase_date")
-    lines = printed.withColumn("reasons", failed_checks())
-    failed = F.size("reasons") > 0
-    replace_parquet(parse_amounts(lines.where(~failed)).drop("purchase_date", "reasons"), silver)
-    return replace_parquet(lines.where(failed).drop("purchased_at"), quarantine)
+    lines = flatten_receipts(receipts, "receipt_id", "line_no", *SILVER_COLUMNS, "purchase_date")
+    checks = line_checks()
+    is_complete = reduce(operator.and_, checks.values())
+    replace_parquet(parse_amounts(lines.where(is_complete)).drop("purchase_date"), silver)
+    failures = F.array_compact(F.array(*(F.when(~checks[name], name) for name in sorted(checks))))
+    incomplete = lines.where(~is_complete).withColumn("reasons", failures)
+    return replace_parquet(incomplete.drop("purchased_at"), quarantine)
 
 
 def wrong_totals(purchases: DataFrame, tolerance: float = 0.01) -> DataFrame:

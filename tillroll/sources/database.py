@@ -213,6 +213,10 @@ class SilverDatabase:
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            # A class that came with ``--jars`` is unknown to JDBC until Spark registers it.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.properties["driver"])
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
