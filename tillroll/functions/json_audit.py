@@ -30,13 +30,13 @@ def file_verdict(body: ColumnOrName) -> Column:
     """``struct<status, n_receipts, n_items>``; the status is ``ok`` or the file's first fault."""
     shape = pa.struct({"status": pa.string(), "n_receipts": pa.int64(), "n_items": pa.int64()})
 
-    def judge(text: str) -> tuple[str, int, int]:
+    def verdict(text: str) -> tuple[str, int, int]:
         status, receipts = _decode(text)
         return status, len(receipts), sum(len(_items(receipt)) for receipt in receipts)
 
     @F.arrow_udf("struct<status:string,n_receipts:bigint,n_items:bigint>")
     def verdicts(bodies: pa.Array) -> pa.Array:
-        return pa.array([judge(body.as_py()) for body in bodies], shape)
+        return pa.array([verdict(body.as_py()) for body in bodies], shape)
 
     return verdicts(body)
 

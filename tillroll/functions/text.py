@@ -93,7 +93,9 @@ def repaired_text(text: ColumnOrName) -> Column:
         composed = [text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
         return pa.array(composed, pa.string())
 
-    return compose(F.trim(F.regexp_replace(redecoded(text), r"[\s\p{Z}]+", " ")))
+    spaced = F.trim(F.regexp_replace(redecoded(text), r"[\s\p{Z}]+", " "))
+    # The marker only keeps the optimizer from repeating all this for a filter on the result.
+    return compose.asNondeterministic()(spaced)
 
 
 def pack_size(description: ColumnOrName) -> Column:

@@ -20,16 +20,16 @@ MISS_RATE = 0.003
 
 
 def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
-    """``(name_a, name_b, similarity)`` for different values of the column ``name``.
+    """``(name_a, name_b, similarity)`` for different values of a ``name`` without nulls.
 
     Similarity is the Jaccard index of the trigram sets, and is exact. Candidates are the names that
     agree on a whole band of MinHash values (Broder, 1997). Names shorter than a trigram have none.
     """
     tasks = shuffle_partitions(names.sparkSession)
-    distinct = names.where(F.length("name") >= 3).distinct().repartition(tasks, "name")
+    distinct = names.distinct().repartition(tasks, "name")
     known = store(
         distinct.select("name", F.monotonically_increasing_id().alias("id"), _trigrams("name"))
-    )
+    ).where(F.size("grams") > 0)
     size = F.size("grams").alias("size")
     buckets = known.frame.select("id", size, F.explode(_bands("grams", threshold)).alias("group"))
     pairs = tiled_pairs(_candidate_groups(materialize(buckets), known, threshold))

@@ -20,19 +20,19 @@ from tillroll.sources.tables import read_table
 
 
 def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
-    """Judge every file, and replace ``quarantine`` with those that are not ``ok``.
+    """Check every file, and replace ``quarantine`` with those that are not ``ok``.
 
     Bodies are decoded once; only those of faulty files are carried past that point.
     """
     faulty = F.col("status") != "ok"
     verdicts = files.withColumn("verdict", file_verdict("body"))
-    judged = materialize(
+    checked = materialize(
         verdicts.select("file_id", "file_name", "verdict.*", "body").withColumn(
             "body", F.when(faulty, F.col("body"))
         )
     )
-    replace_parquet(judged.where(faulty), quarantine)
-    return judged.drop("body")
+    replace_parquet(checked.where(faulty), quarantine)
+    return checked.drop("body")
 
 
 def field_usage(files: DataFrame) -> DataFrame:

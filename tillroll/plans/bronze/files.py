@@ -12,24 +12,25 @@ from tillroll.sources.bronze import HEADER_FIELDS, read_receipts
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
 from tillroll.sources.landing import file_id_of, landing_month_of, list_files, unpack
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import inline_table, read_table
 
 
 def measure_folder(spark: SparkSession, folder: str) -> DataFrame:
     """File counts and sizes for each landing month and for ``all``, from the listing alone."""
-    monthly = (
-        list_files(spark, folder)
-        .groupBy(landing_month_of("path").alias("period"))
+    periods = F.explode(F.array(landing_month_of("path"), F.lit("all"))).alias("period")
+    sizes = list_files(spark, folder).select(periods, "size")
+    # A row without a size keeps the total in the report of an empty folder.
+    no_file = inline_table(spark, [("all", None)], "period string, size bigint")
+    return (
+        sizes.union(no_file)
+        .groupBy("period")
         .agg(
-            F.count("*").alias("n_files"),
+            F.count("size").alias("n_files"),
             F.count_if(F.col("size") == 0).alias("n_empty"),
-            F.sum("size").alias("total_bytes"),
-            F.max("size").alias("max_bytes"),
+            sum_or_zero("size").alias("total_bytes"),
+            F.coalesce(F.max("size"), F.lit(0)).alias("max_bytes"),
         )
     )
-    sums = map(sum_or_zero, ("n_files", "n_empty", "total_bytes"))
-    overall = monthly.agg(F.lit("all"), *sums, F.coalesce(F.max("max_bytes"), F.lit(0)))
-    return monthly.union(overall)
 
 
 def compact_folder(spark: SparkSession, folder: str, archive: str) -> DataFrame:

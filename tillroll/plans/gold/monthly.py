@@ -26,7 +26,7 @@ def build_monthly_totals(lines: DataFrame, path: str) -> None:
 
 
 def add_to_monthly_totals(lines: DataFrame, path: str) -> None:
-    """Add lines to the dataset. Months that receive none are neither read nor written."""
+    """Add lines that it has not yet counted. Months that receive none are not read or written."""
     added = store(_totals(_contributions(lines), refreshed=True), months=F.collect_set("month"))
     stored = read_parquet(lines.sparkSession, path, _SCHEMA)
     touched = stored.where(F.col("month").isin(added.metrics["months"]))

@@ -15,22 +15,28 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, read_tables
 
 
-def shared_codes(purchases: DataFrame) -> DataFrame:
+def code_uses(purchases: DataFrame) -> DataFrame:
+    """The ``count`` of lines per description, store and code: the one pass over the purchases."""
+    described = purchases.where(filled("ds_item"))
+    return materialize(described.groupBy("ds_item", *STORE_PRODUCT).count())
+
+
+def shared_codes(uses: DataFrame) -> DataFrame:
     """Descriptions (``member``) and the store codes (``link``) that they share with others.
 
     Most codes have a single description and link nothing, so they are left out of the graph.
     """
-    usable = purchases.where(filled("ds_item", *STORE_PRODUCT))
-    uses = materialize(usable.select("ds_item", *STORE_PRODUCT).distinct())
-    shared = uses.groupBy(*STORE_PRODUCT).count().where(F.col("count") > 1).drop("count")
+    coded = uses.where(filled(*STORE_PRODUCT))
+    shared = coded.groupBy(*STORE_PRODUCT).count().where(F.col("count") > 1).drop("count")
     link = F.to_json(F.array(*STORE_PRODUCT)).alias("link")
-    return lookup_join(uses, shared, STORE_PRODUCT).select(F.col("ds_item").alias("member"), link)
+    return lookup_join(coded, shared, STORE_PRODUCT).select(F.col("ds_item").alias("member"), link)
 
 
 def description_groups(purchases: DataFrame) -> DataFrame:
     """Each description with the name, size and lines of the group that codes connect it to."""
-    descriptions = description_counts(purchases.where(filled("ds_item")))
-    linked = connected_groups(shared_codes(purchases)).frame.withColumnRenamed("member", "ds_item")
+    uses = code_uses(purchases)
+    descriptions = uses.groupBy("ds_item").agg(F.sum("count").alias("n_lines"))
+    linked = connected_groups(shared_codes(uses)).frame.withColumnRenamed("member", "ds_item")
     grouped = materialize(descriptions.join(linked, "ds_item", "left"))
     groups = (
         grouped.where(present("group"))
@@ -51,12 +57,11 @@ def description_groups(purchases: DataFrame) -> DataFrame:
 
 def inherited_classes(purchases: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each description with the class of the nearest one, by shared codes, that has a keyword."""
-    descriptions = purchases.where(filled("ds_item")).select(F.col("ds_item").alias("member"))
-    decided = materialize(
-        deciding_keyword(descriptions.distinct(), keywords, ["priority"], "member")
-    )
+    uses = code_uses(purchases)
+    descriptions = uses.select(F.col("ds_item").alias("member")).distinct()
+    decided = materialize(deciding_keyword(descriptions, keywords, ["priority"], "member"))
     sources = decided.where(present("priority")).withColumnRenamed("priority", "rank")
-    nearest = nearest_sources(shared_codes(purchases), sources)
+    nearest = nearest_sources(shared_codes(uses), sources)
     types = keywords.select(F.col("priority").alias("rank"), "food_type")
     reached = decided.select("member").join(lookup_join(nearest, types, ["rank"]), "member", "left")
     return reached.select(
@@ -76,5 +81,5 @@ def category_spread_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of descriptions that share at least four fifths of their character trigrams."""
-    descriptions = read_table(spark, data_dir, "purchases").select("ds_item").distinct()
+    descriptions = description_counts(read_table(spark, data_dir, "purchases"))
     return similar_pairs(descriptions.select(plain_name("ds_item").alias("name")), threshold=0.8)

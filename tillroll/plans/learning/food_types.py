@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_tables
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """``(label_id, text, label)`` for the judgements that have both a description and a type."""
+    """``(label_id, text, label)`` for the hand labels that have both a description and a type."""
     usable = labels.where(present("description", "food_type"))
     return usable.select(
         "label_id", F.col("description").alias("text"), F.col("food_type").alias("label")

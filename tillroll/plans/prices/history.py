@@ -14,6 +14,7 @@ from tillroll.functions.dates import day_of
 from tillroll.functions.text import filled, present
 from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT
 from tillroll.operators.skew import lookup_join
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -81,21 +82,25 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
     dated = purchases.where(filled(*STORE_PRODUCT) & present("purchased_at")).select(
         *STORE_PRODUCT, F.unix_date(day_of("purchased_at")).alias("day")
     )
-    calendars = dated.groupBy(*STORE_PRODUCT).agg(F.sort_array(F.collect_set("day")).alias("days"))
+    calendars = dated.groupBy(*BY_PRODUCT).agg(F.sort_array(F.collect_set("day")).alias("days"))
     n_gaps = F.size("days") - 1
     gaps = F.zip_with(
         F.slice("days", 1, n_gaps), F.slice("days", 2, n_gaps), lambda start, end: end - start
     )
-    repeated = calendars.where(n_gaps > 0).withColumn("gaps", F.sort_array(gaps))
     middle = (F.get("gaps", F.shiftright(place, 1)) for place in (n_gaps - 1, n_gaps))
-    last_days = dated.groupBy("store").agg(F.max("day").alias("store_last_day"))
-    return lookup_join(repeated, last_days, ["store"]).select(
-        *STORE_PRODUCT,
-        F.size("days").cast("bigint").alias("n_days"),
-        (sum(middle) / 2).alias("median_gap"),
-        F.array_max("gaps").alias("max_gap"),
-        (F.col("store_last_day") - F.array_max("days")).alias("days_since_last"),
+    products = materialize(
+        calendars.withColumn("gaps", F.sort_array(gaps)).select(
+            *STORE_PRODUCT,
+            F.size("days").cast("bigint").alias("n_days"),
+            (sum(middle) / 2).alias("median_gap"),
+            F.array_max("gaps").alias("max_gap"),
+            F.array_max("days").alias("last_day"),
+        )
     )
+    stores = products.groupBy("store").agg(F.max("last_day").alias("store_last_day"))
+    repeated = lookup_join(products.where(F.col("n_days") > 1), stores, ["store"])
+    idle = F.col("store_last_day") - F.col("last_day")
+    return repeated.withColumn("days_since_last", idle).drop("last_day", "store_last_day")
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tillroll.functions.fiscal import digits_of
 from tillroll.functions.text import filled, present
 from tillroll.operators.versions import ARRIVAL_ORDER, latest_versions
 from tillroll.sources.datasets import publish
+from tillroll.sources.splits import spread
 from tillroll.sources.tables import read_table
 
 _LEVELS = ("store_state_code", "store", "cnpj")
@@ -27,14 +28,15 @@ def roll_up(receipts: DataFrame) -> DataFrame:
         return F.when(filled(text), text).otherwise("unknown")
 
     def add_line(units: Column, total: Column) -> Column:
-        return units + money_units(comma_decimal(total))
+        return units + money_units(total)
 
+    line_totals = F.transform("purchase.vl_total", comma_decimal)
     deliveries = receipts.withColumn("cnpj", digits_of("cnpj")).select(
         "access_key",
         *ARRIVAL_ORDER,
         *(or_unknown(F.col(level)).alias(level) for level in _LEVELS),
         array_length("purchase.vl_total").alias("n_lines"),
-        F.aggregate("purchase.vl_total", F.lit(0.0), add_line).alias("units"),
+        F.aggregate(line_totals, F.lit(0.0), add_line).alias("units"),
     )
     # A rollup of no rows has no grand total, so a row that counts for nothing is added.
     nothing = receipts.sparkSession.range(1, numPartitions=1).select()
@@ -77,7 +79,8 @@ def rolling_spend(purchases: DataFrame) -> DataFrame:
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish spend by state, store and branch, with subtotals and a grand total."""
-    return publish(roll_up(read_table(spark, data_dir, "receipts")), "gold/spend_rollup")
+    receipts = spread(read_table(spark, data_dir, "receipts"), "receipt_id")
+    return publish(roll_up(receipts), "gold/spend_rollup")
 
 
 def rolling_store_spend(spark: SparkSession, data_dir: str) -> DataFrame:
