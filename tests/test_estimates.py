@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.odd_tables import odd_tables, write_tables
+from tillroll.operators.bayes import DescriptionModel
 from tillroll.plans.baskets.completion import basket_completion
 from tillroll.plans.baskets.trips import basket_segments, segment_baskets
 from tillroll.plans.keywords.accuracy import category_review_sample, sample_per_type
@@ -114,6 +115,14 @@ def test_every_description_gets_a_known_type_whatever_its_case(spark, data_dir):
     assert len(by_lowered_text) == len(dict(by_lowered_text))
 
 
+def test_the_last_word_of_a_very_long_text_counts(spark):
+    examples = [("LEITE", "Dairy"), ("ARROZ", "Grain"), ("ARROZ", "Grain")]
+    model = DescriptionModel.train(inline_table(spark, examples, "text string, label string"))
+    filler = "unknown " * 100_000
+    texts = inline_table(spark, [(0, filler), (1, f"{filler}leite")], "id int, text string")
+    assert_same_rows(model.predict(texts).select("id", "prediction"), [(0, "Grain"), (1, "Dairy")])
+
+
 def test_nothing_is_predicted_without_labels(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchases=odd_tables()["purchases"])
     assert {row[2:] for row in tuples(learned_food_type(spark, data_dir))} == {(None, None)}

@@ -17,7 +17,7 @@ from tillroll.functions.text import fold_accents, present
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 
-MAX_LABELS = 64
+MAX_LABELS = 256
 SMOOTHING = 0.1
 # Tills shorten words, so a word is also known by its first letters.
 STEM_LENGTHS = (3, 4, 6)
@@ -82,27 +82,29 @@ class DescriptionModel:
         described.write.mode("overwrite").parquet(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and its probability, ``confidence``, to rows that are all different.
+        """Add ``prediction`` and its probability, ``confidence``.
 
         The rows need a non-null ``text`` and the model's keys. Unknown words are passed over. Both
         new columns are null if the model had nothing to learn from.
         """
         on = [name for name in self.weights.columns if name != "weights"]
-        weighted = lookup_join(_with_features(rows), self.weights, on, "left")
+        # Features carry their row's number, so a long text is not copied for each of its words.
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        weighted = lookup_join(_with_features(numbered), self.weights, on)
         sums = [F.sum(F.col("weights")[i]) for i in range(len(self.labels))]
         scores = F.array(*sums).cast("array<double>").alias("_scores")
-        scored = weighted.groupBy(*rows.columns).agg(scores)
+        scored = numbered.join(weighted.groupBy("_row").agg(scores), "_row", "left")
 
         best = F.array_max("_scores")
         labels = F.lit(list(self.labels)).cast("array<string>")
         place = F.array_position("_scores", best).cast("int") - 1
         odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         predicted = {"prediction": F.get(labels, place), "confidence": F.try_divide(F.lit(1), odds)}
-        return scored.withColumns(predicted).drop("_scores")
+        return scored.withColumns(predicted).drop("_row", "_scores")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """One row per ``feature`` of ``text``: the prior, its words and their stems, without accents.
+    """``text`` replaced by a row per ``feature``: the prior, words and stems, without accents.
 
     The first word usually names the good, so its features count once more under a mark.
     """
@@ -114,6 +116,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
     features = F.array(F.when(is_first, _PRIOR), *plain, *marked)
     return (
         rows.select("*", F.posexplode_outer(words).alias("_place", "_word"))
-        .select(*rows.columns, F.explode(features).alias("feature"))
+        .select(*rows.drop("text").columns, F.explode(features).alias("feature"))
         .where(present("feature"))
     )
