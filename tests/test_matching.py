@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, assert_same_table, plan_of, records, run_sql, tuples
-from tillroll.functions.vocabulary import VOCABULARY, food_class
+from tillroll.functions.vocabulary import VOCABULARY
 from tillroll.jobs import all_jobs
 from tillroll.operators import filters
-from tillroll.operators.classify import classify, keyword_table
+from tillroll.operators.classify import classify, classify_natively, keyword_table
 from tillroll.operators.skew import BROADCAST_SETTING
 from tillroll.plans.keywords.variants import categorize_builtin_vocabulary
 from tillroll.sources.tables import inline_table, read_tables
@@ -46,8 +45,7 @@ def test_built_in_vocabulary_as_expression_and_as_table(spark):
         for description in descriptions
     ]
     lines = inline_table(spark, [row[:1] for row in expected], "ds_item string")
-    native = lines.withColumn("class", food_class(F.lower("ds_item"))).select("ds_item", "class.*")
-    assert_same_rows(native, expected)
+    assert_same_rows(classify_natively(lines), expected)
     assert_same_rows(classify(lines), expected)
 
 

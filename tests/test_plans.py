@@ -43,6 +43,14 @@ def test_scans_read_only_the_fields_that_are_used(plan, name, columns):
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+@pytest.mark.parametrize("name", ["categorize_builtin_vocabulary", "filter_price_trend"])
+def test_generated_methods_are_small_enough_to_compile(spark, configure, small_dir, capsys, name):
+    configure("spark.sql.adaptive.enabled", False)
+    all_jobs()[name](spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_conditions_on_prices_reach_the_scan(plan):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(vl_unit,0\.0\)", plan("price_periods"))
 

@@ -67,11 +67,7 @@ def food_flag(food_type: str) -> str:
 def food_class(
     lowered: ColumnOrName, vocabulary: Mapping[str, Sequence[str]] = VOCABULARY
 ) -> Column:
-    """``struct<is_food, food_type>`` for a lower-cased description, from built-in functions alone.
-
-    The expression fits anywhere a column does and needs no Python on the executors, but it scans
-    the text once per keyword. For many rows or long lists use ``operators.classify.classify``.
-    """
+    """``struct<is_food, food_type>`` for a lower-cased description, from built-in functions."""
 
     def labelled(food_type: str) -> Column:
         is_food = F.lit(food_flag(food_type)).alias("is_food")

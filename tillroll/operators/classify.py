@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.functions.vocabulary import NON_FOOD, VOCABULARY, food_flag
+from tillroll.functions.vocabulary import NON_FOOD, VOCABULARY, food_class, food_flag
 from tillroll.operators.skew import lookup_join, shippable
 from tillroll.operators.substrings import containing_pairs, find_needles, needle_finder
 from tillroll.sources.tables import SCHEMAS, inline_table
@@ -44,6 +44,21 @@ def classify(
     return decided.fillna({"is_food": food_flag(NON_FOOD), "food_type": NON_FOOD})
 
 
+def classify_natively(
+    frame: DataFrame,
+    vocabulary: Mapping[str, Sequence[str]] = VOCABULARY,
+    text: ColumnOrName = "ds_item",
+) -> DataFrame:
+    """Like ``classify`` for lists of non-empty, lower-case keywords, with no Python in the tasks.
+
+    The text is scanned once per keyword, so on many rows ``classify`` is several times faster.
+    """
+    # Without null checks the generated code is small enough for the JVM to compile.
+    lowered = frame.withColumn("_lowered", F.coalesce(F.lower(text), F.lit("")))
+    classified = lowered.withColumn("_class", food_class("_lowered", vocabulary))
+    return classified.select(*frame.columns, "_class.*")
+
+
 def with_food_type(
     frame: DataFrame, keywords: DataFrame, text: ColumnOrName = "ds_item", name: str = "food_type"
 ) -> DataFrame:
