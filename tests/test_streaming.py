@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql, tuples
-from tillroll.operators import skew
+from tillroll.operators import filters, skew
 from tillroll.operators.waves import arrival_waves
 from tillroll.session import session_with
 from tillroll.sources.tables import read_table, read_tables
@@ -75,6 +75,13 @@ def test_price_jumps_of_hot_products(spark, monkeypatch, odd_dir):
     assert_same_rows(job(spark, odd_dir), expected(job, odd_dir))
 
 
+def test_alerts_for_a_long_filter_list_without_broadcasts(spark, monkeypatch, configure, odd_dir):
+    monkeypatch.setattr(filters, "MAX_INLINE_FILTERS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = alerts.stream_filter_alerts
+    assert_same_rows(job(spark, odd_dir), expected(job, odd_dir))
+
+
 def test_state_kept_as_on_a_cluster(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(runner, "is_local", lambda _: False)
     job = dedup.stream_receipt_dedup

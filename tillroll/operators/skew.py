@@ -92,8 +92,9 @@ def lookup_join(
     if can_broadcast(stored):
         return rows.join(F.broadcast(stored.frame), keys, how)
 
-    hot = find_hot_keys(rows, keys)
-    if not hot.pieces:
+    # A stream cannot be counted beforehand.
+    hot = None if rows.isStreaming else find_hot_keys(rows, keys)
+    if hot is None or not hot.pieces:
         return rows.join(stored.frame.hint("merge"), keys, how)
 
     # The partition number parts even exact copies, and is the same when a task runs again.
