@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.graph import connected_groups
 from tillroll.operators.skew import find_hot_keys, lookup_join
 from tillroll.sources.scratch import Stored, cached, materialize, store
+from tillroll.sources.splits import useful_partitions
 
 # Adds the ``link_mean`` of ``value`` and the ``link_size`` to every row.
 LinkSummary = Callable[[DataFrame], DataFrame]
@@ -32,7 +33,8 @@ def member_effects(observations: DataFrame, tolerance: float = 1e-8) -> DataFram
         solved = _solve(observed, _summarize_by_join, tolerance)
     else:
         # Cached in this order, the rows are neither shuffled nor sorted again in any step.
-        with cached(observed.repartition("link").sortWithinPartitions("link")) as by_link:
+        dealt = observed.repartition(useful_partitions(observed), "link")
+        with cached(dealt.sortWithinPartitions("link")) as by_link:
             solved = _solve(by_link, _summarize_by_window, tolerance)
 
     grouped = lookup_join(solved, connected_groups(observed), ["member"])
