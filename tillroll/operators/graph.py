@@ -7,6 +7,7 @@ million edges and not their square.
 Each pass deals the edges out in blocks of bounded size, solves the problem within every block, and
 merges the answers with an aggregation. Edges need not be grouped by node, so a hot node overloads
 nothing. The graph shrinks from pass to pass, and what finally fits in one block is solved at once.
+A pass's tables are freed as soon as those of the next are written.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ def connected_groups(memberships: DataFrame) -> Stored:
     for seed in count():
         drawn = _dealt(edges).select("a", "b", _draw("a", seed), _draw("b", seed))
         groups = store(drawn.mapInArrow(_local_groups, "node string, group string"))
+        edges.discard()
         if edges.n_rows <= EDGES_PER_BLOCK:
             break
         first = F.min(F.struct(_draw("group", seed), "group"))["group"].alias("group")
@@ -48,9 +50,12 @@ def connected_groups(memberships: DataFrame) -> Stored:
         moved = _moved(_moved(groups.frame, moves[-1], "node"), moves[-1], "group")
         ends = F.least("node", "group").alias("a"), F.greatest("node", "group").alias("b")
         edges = store(moved.where(F.col("node") != F.col("group")).select(*ends).distinct())
+        groups.discard()
 
     for move in reversed(moves):
-        groups = store(_moved(move.frame, groups, "group"))
+        later, groups = groups, store(_moved(move.frame, groups, "group"))
+        later.discard()
+        move.discard()
     return groups.where(_is_member()).select(_member(), "group")
 
 
@@ -66,8 +71,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     edges, settled_steps = _edges(memberships), 0
     start = F.struct(F.lit(0), "rank").cast("struct<steps:bigint,rank:bigint>")
     known = store(sources.select(_node(_MEMBER, "member").alias("node"), start.alias("best")))
+    replaced: list[Stored] = []
     while True:
         labelled = store(_open_edges(edges, known, settled_steps))
+        for table in replaced:
+            table.discard()
+        replaced = [known, labelled]
         found = _dealt(labelled).mapInArrow(
             _local_improvements, "node string, steps bigint, rank bigint"
         )
@@ -81,8 +90,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         )
         edges, settled_steps = labelled.frame.select("a", "b"), known.metrics["nearest_change"]
         if settled_steps is None or labelled.n_rows <= EDGES_PER_BLOCK:
-            hops = (F.col("best.steps") / 2).cast("int").alias("hops")
-            return known.frame.where(_is_member()).select(_member(), hops, "best.rank")
+            break
+
+    for table in replaced:
+        table.discard()
+    hops = (F.col("best.steps") / 2).cast("int").alias("hops")
+    return known.frame.where(_is_member()).select(_member(), hops, "best.rank")
+
+
+def smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the smallest that the edges connect each to."""
+    leader = np.arange(n_nodes)
+    while (leader[a] != leader[b]).any():
+        low, high = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
+        np.minimum.at(leader, high, low)
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
 
 
 def _node(kind: str, name: str) -> Column:
@@ -144,14 +168,7 @@ def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         draws = np.empty(len(ends.dictionary), np.int64)
         draws[codes] = _both_ends(block, "draw_").to_numpy()
         by_draw = np.argsort(draws)
-        a, b = np.split(np.argsort(by_draw)[codes], 2)
-
-        leader = np.arange(len(draws))
-        while (leader[a] != leader[b]).any():
-            low, high = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
-            np.minimum.at(leader, high, low)
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
+        leader = smallest_connected(len(draws), *np.split(np.argsort(by_draw)[codes], 2))
         nodes = ends.dictionary.take(by_draw)
         yield pa.record_batch({"node": nodes, "group": nodes.take(leader)})
 

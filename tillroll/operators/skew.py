@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillroll.session import broadcast_threshold, shuffle_partitions
 from tillroll.sources.scratch import Stored, store
@@ -98,7 +99,8 @@ def lookup_join(
         return rows.join(stored.frame.hint("merge"), keys, how)
 
     # The partition number parts even exact copies, and is the same when a task runs again.
-    draw = F.when(hot.is_hot, F.hash(*rows.columns, F.spark_partition_id())).otherwise(0)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    draw = F.when(hot.is_hot, F.hash(*plain, F.spark_partition_id())).otherwise(0)
     salted = rows.withColumn("_salt", F.pmod(draw, hot.n_pieces))
     copied = stored.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -13,6 +13,8 @@ from tillroll.session import is_local
 
 OUTPUT_SETTING = "spark.tillroll.output.dir"
 
+_made_here: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in its fully qualified form."""
@@ -78,13 +80,30 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder for intermediate data, removed when the application ends."""
-    name = f"tillroll-scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, f"{shared_root(spark)}/{name}")
-    file_system.mkdirs(location)
+    path = make_folder(spark, f"{shared_root(spark)}/tillroll-scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    return path
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists. Only one that is created here can be removed again."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        _made_here.add(location.toString())
     return location.toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``make_folder`` created in this run. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if location.toString() in _made_here:
+        _made_here.discard(location.toString())
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where a job publishes: ``spark.tillroll.output.dir``, or else a new shared folder."""
     named = spark.conf.get(OUTPUT_SETTING, None)

@@ -9,14 +9,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
-from tillroll.functions.columns import ColumnOrName, sum_or_zero
-from tillroll.sources.folders import scratch_folder
+from tillroll.functions.columns import ColumnOrName, array_length, sum_or_zero
+from tillroll.sources.folders import remove_own_folder, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,6 +36,7 @@ class Stored:
     n_rows: int
     n_bytes: int
     metrics: Mapping[str, Any]
+    scratch: str | None = None
 
     def select(self, *columns: ColumnOrName) -> Stored:
         """The same rows under other names or with fewer columns; the size stays an upper bound."""
@@ -36,25 +46,32 @@ class Stored:
         """Some of the rows; their number and size stay upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def discard(self) -> None:
+        """Free the scratch space now. Nothing may read the table afterwards."""
+        if self.scratch is not None:
+            remove_own_folder(self.frame.sparkSession, self.scratch)
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a scan of the result."""
-    path = scratch_folder(frame.sparkSession)
-    frame.write.mode("append").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(scratch_folder(frame.sparkSession), frame)
 
 
 def store(
-    frame: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
+    frame: DataFrame, write: Callable[[DataFrame], DataFrame] | None = None, **metrics: Column
 ) -> Stored:
-    """Write the frame and, in the same pass, measure it and take the given aggregates."""
-    row_bytes = sum(_field_bytes(field) for field in frame.schema)
-    measures = {"n_rows": F.count("*"), "n_bytes": sum_or_zero(row_bytes), **metrics}
+    """Write the frame and, in the same pass, measure it and take the given aggregates.
+
+    It goes to scratch space, unless ``write`` puts it elsewhere and returns what was written.
+    """
+    scratch = None if write else scratch_folder(frame.sparkSession)
+    write = write or partial(_written, scratch)
+    measures = {"n_rows": F.count("*"), "n_bytes": sum_or_zero(row_bytes(frame)), **metrics}
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     written = write(frame.observe(observation, *named))
     found = dict(observation.get)
-    return Stored(written, found.pop("n_rows"), found.pop("n_bytes"), found)
+    return Stored(written, found.pop("n_rows"), found.pop("n_bytes"), found, scratch)
 
 
 @contextmanager
@@ -66,11 +83,24 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _field_bytes(field: StructField) -> Column:
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much memory a row of the frame takes."""
+    return sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+
+
+def _written(folder: str, frame: DataFrame) -> DataFrame:
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes, uncompressed."""
-    value = F.col(field.name)
-    if not isinstance(field.dataType, AtomicType):
+    if isinstance(kind, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 8 * array_length(value) + 8
+    if not isinstance(kind, AtomicType):
         value = F.to_json(value)
-    elif not isinstance(field.dataType, StringType | BinaryType):
+    elif not isinstance(kind, StringType | BinaryType):
         return F.lit(8)
     return F.coalesce(F.octet_length(value), F.lit(0)) + 8
