@@ -25,9 +25,9 @@ class SparseRows(NamedTuple):
         return cls(offsets, cells.astype(np.int32), counts.astype(np.float32))
 
     @classmethod
-    def from_arrow(cls, features: pa.ChunkedArray) -> SparseRows:
-        """The rows of a column of ``FEATURES_TYPE``."""
-        columns, values = features.combine_chunks().flatten()
+    def from_arrow(cls, table: pa.Table) -> SparseRows:
+        """The rows of a table that has the fields of ``FEATURES_TYPE`` as columns."""
+        columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
         offsets = np.concatenate([[0], np.cumsum(columns.value_lengths().to_numpy())])
         return cls(offsets, columns.flatten().to_numpy(), values.flatten().to_numpy())
 

@@ -52,7 +52,7 @@ class WordHasher:
     size, so a long text costs memory only for its words; a word that fills the window is cut there.
     """
 
-    def __init__(self, stem_chars: int = 5) -> None:
+    def __init__(self, stem_chars: int = 4) -> None:
         self._stem_chars = stem_chars
         self._in_word = np.strings.isalnum(all_characters())
         self._powers = np.cumprod(np.full(_WINDOW_CHARS, _BASE, np.uint64))
