@@ -1,4 +1,4 @@
-"""The quality and toxicity classifiers: their mathematics, and their accuracy on held-out labels."""
+"""The quality and toxicity classifiers: their mathematics, and accuracy on held-out labels."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records
-from tests.llm.corpus import SCHEMAS, frame, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import frame, prose, with_clashing_columns, write_corpus
 from tillroll.llm.jobs import quality_scores, toxicity_scores
 from tillroll.llm.quality import FactorisationMachine, fit_machine, score_quality, train_quality
 from tillroll.llm.sparse import FEATURES_TYPE, SparseRows
@@ -47,13 +47,14 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     expected = []
     for start, end in zip(rows.offsets, rows.offsets[1:]):
         entries = list(zip(rows.columns[start:end], rows.values[start:end]))
-        pairs = (machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        vectors = [machine.factors[i] * x for i, x in entries]
+        pairs = (a @ b for a, b in combinations(vectors, 2))
         expected.append(1 + sum(machine.weights[i] * x for i, x in entries) + sum(pairs))
     assert machine.evaluate(rows)[0] == pytest.approx(expected)
 
 
 def test_the_machine_learns_what_no_linear_model_can():
-    rows = SparseRows(np.arange(0, 9, 2), np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8, np.float32))
+    rows = SparseRows.counting(np.arange(8) // 2, np.array([0, 2, 0, 3, 1, 2, 1, 3]), 4)
     exclusive_or = np.array([0, 1, 1, 0])
     logits = fit_machine(rows, exclusive_or, n_features=4, rank=4, seed=0).evaluate(rows)[0]
     assert (logits * (2 * exclusive_or - 1) > 1).all()
@@ -64,13 +65,16 @@ def test_both_classes_are_recognised_among_held_out_documents(spark, large_dir,
     predicted = dict(JOBS[label][0](spark, large_dir).select("doc_id", "predicted").collect())
     held_out = [row for row in records(large_dir, "labels") if is_held_out(row["doc_id"], label)]
     for value in (0, 1):
-        assert np.mean([predicted[r["doc_id"]] == value for r in held_out if r[label] == value]) > least
+        recognised = [predicted[row["doc_id"]] == value for row in held_out if row[label] == value]
+        assert np.mean(recognised) > least
 
 
 @pytest.mark.parametrize("label", JOBS)
-def test_held_out_labels_language_source_and_row_order_change_no_score(spark, medium_dir, tmp_path, label):
+def test_held_out_labels_language_source_and_row_order_change_no_score(
+    spark, medium_dir, tmp_path, label
+):
     labels = [
-        tuple(1 - row[n] if n == label and is_held_out(row["doc_id"], n) else row[n] for n in SCHEMAS["labels"])
+        tuple({**row, label: row[label] ^ is_held_out(row["doc_id"], label)}.values())
         for row in records(medium_dir, "labels")
     ]
     docs = [(doc["doc_id"], doc["text"], "other", "xx") for doc in records(medium_dir, "documents")]
@@ -99,7 +103,8 @@ def test_toxic_documents_that_nobody_confirmed_are_dropped(spark):
 
 
 def test_quality_can_depend_on_how_metadata_and_text_go_together(spark):
-    rows = [(n, prose(n, 40).upper() if n % 2 else prose(n, 40), "ab"[n // 2 % 2]) for n in range(800)]
+    cases = (str.lower, str.upper)
+    rows = [(n, cases[n % 2](prose(n, 40)), "ab"[n // 2 % 2]) for n in range(800)]
     docs = with_clashing_columns(frame(spark, rows))
     labels = docs.select("doc_id", F.expr("int(doc_id % 4 IN (1, 2))").alias("label"))
     model = train_quality(docs, labels.where("doc_id < 700"), metadata={"site": "source"})

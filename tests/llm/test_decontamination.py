@@ -37,7 +37,8 @@ def test_damaged_items_are_found_exactly_down_to_the_threshold(spark, configure,
         for _ in range(draw.randint(0, len(words) // 16 + 1)):
             words[draw.randrange(len(words))] = "other"
         passage = draw.choice([" ", ",\n", " — "]).join(words).upper()
-        docs.append((n, f"{prose(n, 20_000 if n % 97 == 0 else n % 40)} “{passage}” {prose(-n, n % 7)}"))
+        before = prose(n, 20_000 if n % 97 == 0 else n % 40)
+        docs.append((n, f"{before} “{passage}” {prose(-n, n % 7)}"))
 
     wanted = [(item_id, shingles(text)) for item_id, text in items]
     expected = [(doc_id, contained(text, wanted)) for doc_id, text in docs]
@@ -60,7 +61,8 @@ def test_the_job_equals_brute_force(spark, any_corpus):
 def test_dropping_finds_an_item_in_two_distant_halves_and_shuffles_nothing(spark):
     words = prose(1, 60).split()
     halves = " ".join(words[:30]), " ".join(words[30:])
-    rows = [(1, f"{halves[1]} {prose(2, 5000)} {halves[0]}"), (2, halves[0]), (2, halves[0]), (3, None)]
+    apart = f"{halves[1]} {prose(2, 5000)} {halves[0]}"
+    rows = [(1, apart), (2, halves[0]), (2, halves[0]), (3, None)]
     docs = with_clashing_columns(frame(spark, rows))
     kept = drop_contaminated(docs, frame(spark, [(1, prose(1, 60)), (2, "the")], "benchmark"))
     assert "Exchange" not in plan_of(kept)

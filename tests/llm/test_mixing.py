@@ -81,8 +81,10 @@ def test_a_hot_group_of_identical_rows_is_parted(spark, configure, monkeypatch,
     configure(skew.BROADCAST_SETTING, broadcast_bytes)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     rows = [(1, "a b", "same")] * 100 + [(n, "a b", None) for n in range(2, 102)]
-    docs = with_clashing_columns(frame(spark, [*rows, (200, "a", "tiny"), (201, "a", "unweighted")]))
-    weights = inline_table(spark, [("same", 3.0), (None, 1.0), ("tiny", 9.0), ("absent", 9.0)], WEIGHTS)
+    rows += [(200, "a", "tiny"), (201, "a", "unweighted")]
+    docs = with_clashing_columns(frame(spark, rows))
+    by_source = {"same": 3.0, None: 1.0, "tiny": 9.0, "absent": 9.0}
+    weights = inline_table(spark, by_source.items(), WEIGHTS)
     mix = plan_mix(docs, weights, budget=363)
     mixed = mix.documents()
     assert mixed.dtypes == docs.dtypes

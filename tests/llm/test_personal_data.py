@@ -30,10 +30,11 @@ def passes_luhn(value: str) -> bool:
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= n_digits(value) <= 19 and passes_luhn(value)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda card: 13 <= n_digits(card) <= 19 and passes_luhn(card)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= n_digits(value) <= 15),
 }
-PIECES = [*"@.-+ ()aZ_019é🛒İ٣\n:", "a@b.c", "255.", "256", "1.2.3", "4111 1111 ", "1111-1111", "+1 5"]
+PIECES = [*"@.-+ ()aZ_019é🛒İ٣\n:", "a@b.c", "255.", "256", "1.2.3", "+1 5"]
+PIECES += ["4111 1111 ", "1111-1111"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -77,7 +78,9 @@ def test_boundaries_and_validation(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1 ", ":", "a:", "://", "a[at]", "tel "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "+1 ", ":", "a:", "://", "a[at]", "tel "]
+)
 def test_no_text_takes_quadratic_time(unit):
     start = time.process_time()
     find(unit * 100_000 + "@")
@@ -99,4 +102,5 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     docs = with_clashing_columns(frame(spark, [(1, "é a@1.2.3.4, 5.6.7.8!"), (2, None), (3, "")]))
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns
-    assert_same_rows(redacted.select("doc_id", "text"), [(1, "é [EMAIL], [IP]!"), (2, None), (3, "")])
+    expected = [(1, "é [EMAIL], [IP]!"), (2, None), (3, "")]
+    assert_same_rows(redacted.select("doc_id", "text"), expected)

@@ -39,7 +39,8 @@ def plain_groups(prints: list[int], radius: int) -> list[set[int]]:
 def test_the_job_equals_brute_force(spark, any_corpus):
     docs = records(any_corpus, "documents")
     ids, prints = [doc["doc_id"] for doc in docs], [plain_fingerprint(doc["text"]) for doc in docs]
-    firsts = [min({ids[n] for n in group} - {None}, default=None) for group in plain_groups(prints, 3)]
+    reached = ({ids[n] for n in group} - {None} for group in plain_groups(prints, 3))
+    firsts = [min(group, default=None) for group in reached]
     expected = zip(ids, (f"{fingerprint:016x}" for fingerprint in prints), firsts)
     assert_same_rows(simhash_groups(spark, any_corpus), expected)
 
@@ -61,7 +62,8 @@ def test_chains_and_crowds_are_whole_across_many_tiles_and_shards(spark, monkeyp
     rows = [((n, 0), int(np.uint64(value).view(np.int64))) for n, value in enumerate(prints)]
     given = inline_table(spark, rows, "identity struct<doc_id:long,digest:long>, fingerprint long")
     found = given.join(simhash.group_fingerprints(given, radius).frame, "fingerprint")
-    expected = [(n, min(group)) for n, group in enumerate(plain_groups(prints, radius)) if group != {n}]
+    groups = plain_groups(prints, radius)
+    expected = [(n, min(group)) for n, group in enumerate(groups) if len(group) > 1]
     assert_same_rows(found.select("identity.doc_id", "first.doc_id"), expected)
 
 

@@ -34,18 +34,22 @@ def jaccard(a: frozenset, b: frozenset) -> float:
 @pytest.mark.parametrize(("length", "distance"), [(3, 1), (2, 2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distance):
     texts = [text for _, text, _ in ODD_DOCUMENTS] + ["the of", "of the", "?!"]
-    pairs = [*zip(texts, texts[1:]), *((prose(1, 200), prose(1, n).upper()) for n in range(5, 260, 15))]
+    pairs = list(zip(texts, texts[1:]))
+    pairs += [(prose(1, 200), prose(1, n).upper()) for n in range(5, 260, 15)]
     sides = [spot_signatures(side, chain_length=length, distance=distance) for side in "ab"]
-    signed = inline_table(spark, pairs, "a string, b string").repartition(2).select(sides).toDF(*"ab")
+    given = inline_table(spark, pairs, "a string, b string").repartition(2)
+    signed = given.select(sides).toDF("a", "b")
     found = signed.select(F.size("a"), F.size("b"), likeness("a", "b", 0.3))
     sets = [[chains(text, length, distance) for text in pair] for pair in pairs]
-    assert_same_rows(found, [(len(a), len(b), jaccard(a, b) * (jaccard(a, b) >= 0.3)) for a, b in sets])
+    expected = [(len(a), len(b), jaccard(a, b) * (jaccard(a, b) >= 0.3)) for a, b in sets]
+    assert_same_rows(found, expected)
     assert not re.search("Python|Arrow|Pandas", plan_of(found))
 
 
 def test_a_menu_around_the_prose_hardly_changes_the_fingerprint(spark):
     menu = " | ".join(f"Link{n}" for n in range(300))
-    plain, framed = (spot_signatures(F.lit(t)) for t in (prose(1, 300), f"{menu} {prose(1, 300)} {menu}"))
+    texts = prose(1, 300), f"{menu} {prose(1, 300)} {menu}"
+    plain, framed = (spot_signatures(F.lit(text)) for text in texts)
     assert spark.range(1).select(likeness(plain, framed, 0.8)).first()[0] > 0.9
 
 
@@ -55,7 +59,8 @@ def test_the_matcher_loses_no_link(spark, configure, monkeypatch, threshold, bro
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     draw = random.Random(0)
     rows = [(n, f"{prose(99, 12)} {prose(n % 8, draw.randint(5, 300))}") for n in range(200)]
-    rows += [*((n, rows[0][1]) for n in range(200, 300)), (300, None), (301, ""), (301, ""), (None, "x")]
+    rows += [(n, rows[0][1]) for n in range(200, 300)]
+    rows += [(300, None), (301, ""), (301, ""), (None, "x")]
     docs = with_clashing_columns(frame(spark, rows))
     found = match_fingerprints(docs.withColumn("signatures", spot_signatures("text")), threshold)
 

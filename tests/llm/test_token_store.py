@@ -42,7 +42,8 @@ def ids_of(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
 def written(spark, tmp_path) -> TokenStore:
     docs = with_clashing_columns(frame(spark, DOCUMENTS))
     path = str(tmp_path / "a store")
-    return write_token_store(docs, path, tokenizer_file(), 2, dictionary_bytes=4096, shard_bytes=9000)
+    sizes = {"dictionary_bytes": 4096, "shard_bytes": 9000}
+    return write_token_store(docs, path, tokenizer_file(), 2, **sizes)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -62,7 +63,8 @@ def test_every_document_reads_back_in_order_of_id(spark, any_corpus):
     )
     order = [(row.doc_id is None, row.doc_id or 0) for row in found]
     assert order == sorted(order)
-    assert [row.start for row in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    ends = np.cumsum([row.n_tokens for row in found]).tolist()
+    assert [row.start + row.n_tokens for row in found] == ends
 
 
 def test_the_shards_are_plain_zstandard_streams(written, tmp_path):

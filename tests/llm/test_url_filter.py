@@ -34,7 +34,7 @@ def test_the_job_matches_its_sql_without_a_shuffle(spark, any_corpus):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 400])
-def test_precedence_is_the_same_in_one_block_of_rules_and_in_many(spark, configure, broadcast_bytes):
+def test_precedence_is_the_same_in_one_block_and_in_many(spark, configure, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
     rules = [
         ("block", "Example.org", None),

@@ -40,7 +40,10 @@ def test_every_payload_comes_back_and_revisits_lead_to_theirs(spark, archive):
     revisits = {n for n in range(57) if n % 3 == 0}
     assert_same_rows(
         found.select("page_id", "url", "payload", "refers_to"),
-        [(n, url, *((None, 57) if n in revisits else (html.encode(), None))) for n, url, html in PAGES],
+        [
+            (n, url, None, 57) if n in revisits else (n, url, html.encode(), None)
+            for n, url, html in PAGES
+        ],
     )
     fetched = fetch_records(found.selectExpr("refers_to_record AS record_id"), archive)
     assert_same_rows(fetched.select("page_id", "payload"), [(57, PAGES[0][2].encode())])
@@ -52,12 +55,13 @@ def test_a_bundle_is_plain_warc_and_the_index_points_into_its_frames(spark, arch
     for path in (tmp_path / "archive" / "bundles").iterdir():
         entries = [entry for entry in index if entry.bundle == path.name]
         stream = io.BytesIO(path.read_bytes())
-        whole = zstandard.ZstdDecompressor().stream_reader(stream, read_across_frames=True).readall()
+        whole = zstandard.ZstdDecompressor().stream_reader(stream, read_across_frames=True).read()
         assert whole.count(b"WARC-Date: 2025-01-02T03:04:05Z\r\n") == len(entries) > 0
         reader = SeekableReader(pa.BufferReader(path.read_bytes()))
         for entry in entries:
             version, _, identifier, *_ = reader.frame(entry.frame)[entry.offset :].split(b"\r\n")
-            assert (version, identifier.decode()) == (b"WARC/1.1", f"WARC-Record-ID: {entry.record_id}")
+            assert version == b"WARC/1.1"
+            assert identifier.decode() == f"WARC-Record-ID: {entry.record_id}"
 
 
 def test_the_seek_table_has_the_standard_layout_and_exposes_damage():
