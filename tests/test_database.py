@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of, tuples
+from tests.compare import assert_same_rows, plan_of, run_sql, tuples
+from tillroll.jobs import all_jobs
+from tillroll.plans.gold.from_database import publish_from_silver
+from tillroll.plans.gold.full_run import run_medallion
+from tillroll.plans.lookups import in_database
 from tillroll.plans.lookups.in_database import lookup_any, lookup_each, lookup_first
 from tillroll.plans.silver import promote
 from tillroll.plans.silver.load import load_folder
 from tillroll.sources import conditions
 from tillroll.sources.database import SETTING_PREFIX, ControlTotalError, SilverDatabase
-from tillroll.sources.tables import inline_table, read_table
+from tillroll.sources.tables import SCHEMAS, SOURCE_SETTING, inline_table, read_table
+from tillroll.sql_forms import sql_form
 
 COLUMNS = "ds_item string, store string, qtde double"
 ROWS = [
@@ -39,10 +45,24 @@ def test_the_session_names_the_database(spark, configure, database):
     configure(f"{SETTING_PREFIX}url", database.url)
     configure(f"{SETTING_PREFIX}connections", 3)
     configure(f"{SETTING_PREFIX}driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    table = SilverDatabase.for_session(spark).read("purchases")
-    assert table.rdd.getNumPartitions() == 3
-    assert_same_rows(table.where(F.col("store") == "SOL"), ROWS[1:])
-    assert spark.read.jdbc(database.url, "purchases").columns[:3] == ["DS_ITEM", "STORE", "QTDE"]
+    named = SilverDatabase.for_session(spark)
+    assert named.connections == 3
+    assert_same_rows(named.read("purchases").where(F.col("store") == "SOL"), ROWS[1:])
+    assert spark.read.jdbc(database.url, "purchases").columns == ["DS_ITEM", "STORE", "QTDE"]
+
+
+def test_a_table_is_read_in_even_ranges_of_time_and_one_for_nulls(spark, database, small_dir):
+    rows = read_table(spark, small_dir, "purchases")
+    database.replace(rows, "purchases")
+    slices = database.read("purchases").groupBy(F.spark_partition_id().alias("number"))
+    *ranges, undated = (row["count"] for row in sorted(slices.count().collect()))
+    assert undated == rows.where("purchased_at IS NULL").count()
+    assert len(ranges) == 7 and max(ranges) < 1.2 * rows.count() / 7
+
+
+def test_a_number_that_stands_in_for_infinity_is_refused(spark, database):
+    with pytest.raises(PySparkException, match="reserved"):
+        database.replace(inline_table(spark, [(1.791234e308,)], "qtde double"), "purchases")
 
 
 def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
@@ -111,8 +131,106 @@ def test_the_three_lookups_run_in_the_database(database):
         assert lookup(database, []).isEmpty()
 
 
+def test_only_matching_rows_leave_the_database_for_500_filters(database, monkeypatch):
+    idle = [{"item": f"d'item {number}", "loja": ""} for number in range(497)]
+    filters = [*idle, {"item": None, "loja": ""}, *WANTED]
+    expected = {
+        lookup_each: [ROWS[0], ROWS[1], ROWS[1]],
+        lookup_any: ROWS[:2],
+        lookup_first: [(*ROWS[0], 500), (*ROWS[1], 499)],
+    }
+    received, convert = [], SilverDatabase._from_stored
+
+    def count_and_convert(self, rows):
+        received.append(rows.coalesce(4).count())
+        return convert(self, rows)
+
+    monkeypatch.setattr(SilverDatabase, "_from_stored", count_and_convert)
+    for lookup, rows in expected.items():
+        assert_same_rows(lookup(database, filters), rows)
+    assert received == [3, 2, 2]
+    assert database._value("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == "1"
+
+
+@pytest.mark.parametrize("name", ["silver_lookup_any_filter", "silver_lookup_first_filter"])
+def test_odd_filters_mean_the_same_in_a_side_table(spark, monkeypatch, odd_dir, name):
+    monkeypatch.setattr(in_database, "FILTERS_PER_STATEMENT", 0)
+    assert_same_rows(all_jobs()[name](spark, odd_dir), run_sql(sql_form(name), odd_dir))
+
+
+def test_jobs_can_work_on_a_live_table_without_replacing_it(spark, configure, database, small_dir):
+    live = [("1", "TOMATE", 1.0, "KG", 2.0, 9.0, "SOL", datetime(2024, 1, 1))] * 2
+    database.replace(inline_table(spark, live, SCHEMAS["purchases"]), "purchases")
+    configure(f"{SETTING_PREFIX}url", database.url)
+    configure(SOURCE_SETTING, "database")
+
+    def run(name: str) -> list[tuple]:
+        return tuples(all_jobs()[name](spark, small_dir))
+
+    assert run("silver_table_export") == live
+    assert set(run("silver_lookup_any_filter")) <= set(live)
+    assert len(run("line_total_mismatches")) == 2
+    report = [(date(2024, 1, 1), "SOL", "Yes", "Vegetable", 2, 18.0)]
+    assert run("silver_database_to_gold") == report
+    assert tuples(database.read("purchases")) == live
+    assert run("silver_append_load").count(live[0]) == 2
+    with pytest.raises(LookupError):
+        run("silver_promote_to_prod")
+
+
+def test_gold_stays_if_silver_is_missing_or_changes_meanwhile(database, monkeypatch, tmp_path):
+    with pytest.raises(LookupError):
+        publish_from_silver(database, None, str(tmp_path), "absent")
+    monkeypatch.setattr(SilverDatabase, "count", lambda *_: len(ROWS) + 1)
+    with pytest.raises(ControlTotalError):
+        publish_from_silver(database, None, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_mistyped_bronze_folder_changes_neither_silver_nor_gold(database, tmp_path):
+    published = tmp_path / "categories" / "part-0.csv"
+    published.parent.mkdir()
+    published.write_text("kept")
+    with pytest.raises(FileNotFoundError):
+        run_medallion(str(tmp_path / "typo"), database, str(tmp_path), WANTED)
+    with pytest.raises(FileNotFoundError):
+        load_folder(str(tmp_path / "typo"), database)
+    assert_same_rows(database.read("purchases"), ROWS)
+    assert published.read_text() == "kept" and not (tmp_path / "typo").exists()
+
+
+def test_the_statements_sent_to_postgresql(spark, monkeypatch):
+    sent, answers = [], iter(["90", "2024-01-01 10:00:00", "2024-02-01 00:00:00"])
+    monkeypatch.setattr(SilverDatabase, "_execute", lambda _, *statements: sent.append(statements))
+    monkeypatch.setattr(SilverDatabase, "_value", lambda _, sql: sent.append(sql) or next(answers))
+    monkeypatch.setattr(SilverDatabase, "_columns", lambda *_: ["PURCHASED_AT"])
+    monkeypatch.setattr(SilverDatabase, "has_table", lambda *_: True)
+    postgres = SilverDatabase(spark, "jdbc:postgresql://db.example.org/silver", connections=4)
+
+    postgres._swap_in("prod.new", "prod.purchases")
+    time = '"PURCHASED_AT"'
+    low, high = (f"CAST('2024-{at}:00:00' AS TIMESTAMP)" for at in ("01-01 10", "02-01 00"))
+    assert postgres._slices("t") == [
+        f"{time} < {low}",
+        f"{time} >= {low} AND {time} < {high}",
+        f"{time} >= {high}",
+        f"{time} IS NULL",
+    ]
+    step = f"ORDER BY {time} OFFSET 30 ROWS FETCH FIRST 1 ROW ONLY"
+    assert sent == [
+        (f"CREATE INDEX new_by_time ON prod.new ({time})",),
+        ("DROP TABLE prod.purchases", "ALTER TABLE prod.new RENAME TO purchases"),
+        "SELECT COUNT(*) FROM t",
+        f"SELECT {time} FROM t WHERE {time} IS NOT NULL {step}",
+        f"SELECT {time} FROM t WHERE {time} > {low} {step}",
+    ]
+    assert_same_rows(postgres._to_stored(inline_table(spark, ROWS, COLUMNS)), ROWS)
+
+
+@pytest.mark.parametrize("per_statement", [50, 0])
 @pytest.mark.parametrize("lookup", [lookup_each, lookup_any, lookup_first])
-def test_filter_text_cannot_alter_a_request(database, lookup):
+def test_filter_text_cannot_alter_a_request(database, monkeypatch, lookup, per_statement):
+    monkeypatch.setattr(in_database, "FILTERS_PER_STATEMENT", per_statement)
     # Made-up attempts at SQL injection.
     attempts = ["' OR '1'='1", "x%' OR 1=1 --", "\\' OR 1=1 --", "'); DROP TABLE purchases; --"]
     assert lookup(database, [{"item": text, "loja": ""} for text in attempts]).isEmpty()
@@ -121,7 +239,8 @@ def test_filter_text_cannot_alter_a_request(database, lookup):
 def test_disjoint_conditions_keep_rows_for_which_an_earlier_one_is_unknown(database):
     overlapping = [conditions.contains_like("DS_ITEM", "%tomate%"), '"QTDE" > 1']
     answers = database.read_each("purchases", conditions.disjoint(overlapping))
-    assert_same_rows(answers, [(*ROWS[0], 0), (*ROWS[1], 0), (*ROWS[3], 1)])
+    # NaN is above every number, as in Spark and PostgreSQL.
+    assert_same_rows(answers, [(*ROWS[0], 0), (*ROWS[1], 0), (*ROWS[2], 1), (*ROWS[3], 1)])
 
 
 def test_promotion_replaces_prod_only_if_the_totals_agree(spark, database, monkeypatch):

@@ -12,7 +12,12 @@ def sql_text(text: str) -> str:
 
 def contains_like(column: str, pattern: str) -> str:
     """The lower-cased column fits a pattern from ``functions.patterns.like_pattern``."""
-    return f"LOWER(\"{column}\") LIKE {sql_text(pattern)} ESCAPE '\\'"
+    return fits_expression(column, sql_text(pattern))
+
+
+def fits_expression(column: str, expression: str) -> str:
+    """Like ``contains_like``, for a pattern that an SQL expression gives."""
+    return f"LOWER(\"{column}\") LIKE {expression} ESCAPE '\\'"
 
 
 def any_of(conditions: Sequence[str]) -> str:

@@ -1,11 +1,8 @@
 """The Silver database, reached over JDBC.
 
-Tables have upper-case column names in the database and lower-case ones in Spark. Tables created
-here carry up to two technical columns, which reads take off again:
-
-* ``READ_SLICE`` deals the rows evenly into slices, so that a table without a key can be read over
-  many connections however skewed its values are;
-* ``NON_FINITE`` keeps NaN and infinite amounts in databases whose doubles cannot hold them.
+Tables have exactly the columns of the frames that they were made from, with upper-case names in the
+database and lower-case ones in Spark. They are indexed on the time of purchase and read in ranges
+of it, so that many connections together pass over a table once.
 
 SQL sent to the database is standard SQL with standard string literals, as PostgreSQL and Derby
 read it, and relies on their transactional DDL.
@@ -13,6 +10,7 @@ read it, and relies on their transactional DDL.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -21,16 +19,19 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import is_finite
 from tillroll.session import is_local
+from tillroll.sources.conditions import sql_text
 from tillroll.sources.embedded import create_embedded_database
+from tillroll.sources.folders import scratch_scope
+from tillroll.sources.scratch import materialize
 
 SETTING_PREFIX = "spark.tillroll.silver."
-_SLICE, _SLICES = "READ_SLICE", 1024
-_NON_FINITE = "NON_FINITE"
+_TIME = "PURCHASED_AT"
+# Derby's doubles are all finite, so these three numbers stand in for the others there.
+_STAND_INS = ((math.nan, 1.701234e308), (math.inf, 1.791234e308), (-math.inf, -1.791234e308))
 _LOAD_ATTEMPTS = 3
 
 
@@ -71,19 +72,19 @@ class SilverDatabase:
         source = _checked(table)
         if where is not None:
             source = f"(SELECT * FROM {table} WHERE {where}) AS matching"
-        return _from_stored(self._scan(source, self._slices(table)))
+        return self._from_stored(self._scan(source, self._slices(table)))
 
     def read_each(self, table: str, conditions: Sequence[str]) -> DataFrame:
         """The answers to one request per SQL condition, with its position as ``request_no``.
 
         A row that meets several conditions is in several answers.
         """
-        answers = _from_stored(self._scan(_checked(table), list(conditions) or ["1 = 0"]))
+        answers = self._from_stored(self._scan(_checked(table), list(conditions) or ["1 = 0"]))
         return answers.withColumn("request_no", F.spark_partition_id()).coalesce(self.connections)
 
     def count(self, table: str) -> int:
         """The number of rows, counted by the database."""
-        return self._scan(f"(SELECT COUNT(*) AS n FROM {_checked(table)}) AS counted").first()[0]
+        return int(self._value(f"SELECT COUNT(*) FROM {_checked(table)}"))
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
@@ -95,10 +96,12 @@ class SilverDatabase:
             found = catalog.getTables(None, schema, spell(name), None)
             return (schema, spell(name)) in _rows(found, "TABLE_SCHEM", "TABLE_NAME")
 
-    def replace(self, frame: DataFrame, table: str) -> None:
-        """Make the table hold exactly the frame's rows. A failed load leaves it as it was."""
-        with self._staging(table) as staging:
-            self._load(self._to_stored(frame), staging)
+    def replace(self, frame: DataFrame, table: str, *, is_written: bool = False) -> None:
+        """Make the table hold exactly the frame's rows. A failed load leaves it as it was.
+
+        The frame is first computed by the whole cluster, unless it ``is_written`` already.
+        """
+        with self.side_table(frame, table, is_written=is_written) as staging:
             self._swap_in(staging, table)
 
     def append(self, frame: DataFrame, table: str) -> None:
@@ -106,13 +109,20 @@ class SilverDatabase:
         if not self.has_table(table):
             self.replace(frame, table)
             return
-        existing = self._scan(table).columns
-        rows = self._to_stored(frame, [name for name in (_SLICE, _NON_FINITE) if name in existing])
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
-        with self._staging(table) as staging:
-            self._load(rows, staging)
+        columns = ", ".join(f'"{name.upper()}"' for name in frame.columns)
+        with self.side_table(frame, table) as staging:
             self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
 
+    @contextmanager
+    def side_table(
+        self, frame: DataFrame, beside: str, *, is_written: bool = False
+    ) -> Iterator[str]:
+        """The name of a new table that holds the frame's rows until the ``with`` block ends."""
+        with self._staging(beside) as staging:
+            with scratch_scope(self.spark):
+                self._load(frame if is_written else materialize(frame), staging)
+            yield staging
+
     def copy(self, source: str, target: str, check: Callable[[DataFrame], None]) -> None:
         """Replace ``target`` with a copy of ``source``, unless ``check`` raises on seeing the copy.
 
@@ -133,40 +143,43 @@ class SilverDatabase:
         return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
 
     def _slices(self, table: str) -> list[str] | None:
-        """Conditions that between them select every row once, one for each connection.
+        """Conditions that between them select every row once, at most one for each connection.
 
-        A table made by other software has no slice column and is split by the second within the
-        hour of purchase, which is spread evenly whatever period the table covers.
+        One is for the rows without a time. The others are ranges of about as many rows each, found
+        in a single walk along the index, whatever period the table covers.
         """
-        columns = self._scan(table).columns
-        if _SLICE in columns:
-            position, size = f'"{_SLICE}"', _SLICES
-        elif "PURCHASED_AT" in columns:
-            part = '{}("PURCHASED_AT")' if self._is_derby else 'EXTRACT({} FROM "PURCHASED_AT")'
-            position, size = f"({part.format('MINUTE')} * 60 + {part.format('SECOND')})", 3600
-        else:
+        if self.connections == 1 or _TIME not in self._columns(table):
             return None
-        cuts = [size * i // self.connections for i in range(1, self.connections)]
+        time, cuts = f'"{_TIME}"', []
+        step = self.count(table) // (self.connections - 1)
+        while len(cuts) < self.connections - 2:
+            later = f"{time} > {cuts[-1]}" if cuts else f"{time} IS NOT NULL"
+            walk = f"SELECT {time} FROM {table} WHERE {later} ORDER BY {time}"
+            cut = self._value(f"{walk} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY")
+            if cut is None:
+                break
+            cuts.append(f"CAST({sql_text(cut)} AS TIMESTAMP)")
         if not cuts:
             return None
-        inner = [f"{position} >= {low} AND {position} < {high}" for low, high in pairwise(cuts)]
-        first = f"({position} < {cuts[0]} OR {position} IS NULL)"
-        return [first, *inner, f"{position} >= {cuts[-1]}"]
+        inner = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        return [f"{time} < {cuts[0]}", *inner, f"{time} >= {cuts[-1]}", f"{time} IS NULL"]
+
+    def _columns(self, table: str) -> list[str]:
+        return self._scan(table).columns
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _to_stored(
-        self, frame: DataFrame, technical: Sequence[str] = (_SLICE, _NON_FINITE)
-    ) -> DataFrame:
-        rows = frame.toDF(*(name.upper() for name in frame.columns))
-        if _NON_FINITE in technical and self._is_derby:
-            rows = _set_aside_non_finite(rows)
-        if _SLICE in technical:
-            position = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SLICES))
-            rows = rows.withColumn(_SLICE, position)
-        return rows
+    def _to_stored(self, frame: DataFrame) -> DataFrame:
+        if self._is_derby:
+            frame = frame.withColumns({name: _stand_in(name) for name in _doubles(frame)})
+        return frame.toDF(*map(str.upper, frame.columns))
+
+    def _from_stored(self, rows: DataFrame) -> DataFrame:
+        if self._is_derby:
+            rows = rows.withColumns({name: _true_value(name) for name in _doubles(rows)})
+        return rows.toDF(*map(str.lower, rows.columns))
 
     def _load(self, rows: DataFrame, staging: str) -> None:
         """Fill a staging table with each row exactly once.
@@ -175,13 +188,10 @@ class SilverDatabase:
         count shows that, and the load starts afresh.
         """
         options = {"batchsize": "10000", **self.properties}
+        n_rows, sent = rows.count(), self._to_stored(rows).coalesce(self.connections)
         for _ in range(_LOAD_ATTEMPTS):
-            sent = Observation()
-            content = [name for name in rows.columns if name != _SLICE]
-            dealt = rows.repartition(self.connections, *content, F.spark_partition_id())
-            counted = dealt.observe(sent, F.count("*").alias("n"))
-            counted.write.jdbc(self.url, staging, "overwrite", options)
-            if self.count(staging) == sent.get["n"]:
+            sent.write.jdbc(self.url, staging, "overwrite", options)
+            if self.count(staging) == n_rows:
                 return
         raise ControlTotalError(f"{staging} does not hold the rows that were sent to it")
 
@@ -201,6 +211,9 @@ class SilverDatabase:
                 self._execute(f"DROP TABLE {staging}")
 
     def _swap_in(self, staging: str, table: str) -> None:
+        if _TIME in self._columns(staging):
+            name = f"{staging.rpartition('.')[2]}_by_time"
+            self._execute(f'CREATE INDEX {name} ON {staging} ("{_TIME}")')
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         drop = [f"DROP TABLE {table}"] if self.has_table(table) else []
         self._execute(*drop, rename.format(staging, table.rpartition(".")[2]))
@@ -210,6 +223,12 @@ class SilverDatabase:
             for statement in statements:
                 connection.createStatement().execute(statement)
 
+    def _value(self, query: str) -> str | None:
+        """The first value of a query's answer, as text; None if it has no rows."""
+        with self._transaction() as connection:
+            answer = connection.createStatement().executeQuery(query)
+            return answer.getString(1) if answer.next() else None
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
@@ -250,23 +269,14 @@ def _doubles(frame: DataFrame) -> list[str]:
     return [name for name, kind in frame.dtypes if kind == "double"]
 
 
-def _set_aside_non_finite(rows: DataFrame) -> DataFrame:
-    """Null the non-finite doubles, and keep such a row's true amounts as JSON in one column."""
-    amounts = _doubles(rows)
-    if not amounts:
-        return rows
-    largest = F.array_max(F.array(*map(F.abs, amounts)))
-    true_amounts = F.when(~is_finite(largest), F.to_json(F.struct(*amounts)))
-    finite = {name: F.when(is_finite(name), F.col(name)) for name in amounts}
-    return rows.withColumns({_NON_FINITE: true_amounts, **finite})
+def _stand_in(name: str) -> Column:
+    is_reserved = F.col(name).isin([stand_in for _, stand_in in _STAND_INS])
+    stored = F.when(is_reserved, F.raise_error(f"{name} holds a number reserved as a stand-in"))
+    for value, stand_in in _STAND_INS:
+        stored = stored.when(F.col(name) == value, stand_in)
+    return stored.otherwise(F.col(name))
 
 
-def _from_stored(rows: DataFrame) -> DataFrame:
-    if _NON_FINITE in rows.columns:
-        set_aside = {
-            name: F.coalesce(name, F.get_json_object(_NON_FINITE, f"$.{name}").cast("double"))
-            for name in _doubles(rows)
-        }
-        rows = rows.withColumns(set_aside)
-    rows = rows.drop(_SLICE, _NON_FINITE)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+def _true_value(name: str) -> Column:
+    values = (F.when(F.col(name) == stand_in, value) for value, stand_in in _STAND_INS)
+    return F.coalesce(*values, name)

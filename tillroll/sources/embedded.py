@@ -19,6 +19,9 @@ _BOOT_PROPERTIES = {
     "derby.system.durability": "test",
     "derby.storage.logSwitchInterval": "100000000",
     "derby.storage.checkpointInterval": "100000000",
+    "derby.storage.pageCacheSize": "16000",
+    "derby.storage.sortBufferMax": "1000000",
+    "derby.storage.indexStats.auto": "false",
     "derby.storage.rowLocking": "false",
     "derby.locks.waitTimeout": "3600",
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",

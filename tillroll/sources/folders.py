@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,6 +17,7 @@ from tillroll.session import is_local
 OUTPUT_SETTING = "spark.tillroll.output.dir"
 
 _made_here: set[str] = set()
+_scope: ContextVar[list[str]] = ContextVar("scratch folders of the current scope")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -41,6 +45,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``OSError`` unless there is a folder to read: a mistyped input is not an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no folder {path}")
+    ensure_folder(spark, path, writable=False)
+
+
 def ensure_folder(spark: SparkSession, path: str, *, writable: bool = True) -> None:
     """Create the folder if it is missing, and raise ``OSError`` if a job could not use it."""
     file_system, location = _locate(spark, path)
@@ -83,9 +94,23 @@ def scratch_folder(spark: SparkSession) -> str:
     path = make_folder(spark, f"{shared_root(spark)}/tillroll-scratch-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    _scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a ``with`` block takes as soon as it ends."""
+    taken: list[str] = []
+    outer = _scope.set(taken)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for path in taken:
+            remove_own_folder(spark, path)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists. Only one that is created here can be removed again."""
     file_system, location = _locate(spark, path)

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.sources.database import SilverDatabase
+from tillroll.sources.scratch import materialize
+
+PURCHASES = "purchases"
+SOURCE_SETTING = "spark.tillroll.purchases.source"
+
 ITEM_TYPE = (
     "struct<codigo:string,descricao:string,qtde:string,un:string,vl_unit:string,vl_total:string>"
 )
@@ -34,8 +40,22 @@ SCHEMAS = {
 }
 
 
+def uses_live_silver(spark: SparkSession) -> bool:
+    """Whether jobs take ``purchases`` from the Silver database instead of the data folder."""
+    source = spark.conf.get(SOURCE_SETTING, "folder")
+    if source not in ("folder", "database"):
+        raise ValueError(f"{SOURCE_SETTING} is folder or database, not {source!r}")
+    return source == "database"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Its schema is known, so no job is spent on inferring it."""
+    """One input table. Its schema is known, so no job is spent on inferring it.
+
+    A live Silver table is copied out once, so that a job sees one state however often it scans.
+    """
+    if name == PURCHASES and uses_live_silver(spark):
+        table = SilverDatabase.for_session(spark).read(PURCHASES)
+        return materialize(table.to(StructType.fromDDL(SCHEMAS[PURCHASES])))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
