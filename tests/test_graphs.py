@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, records, tuples
 from tillroll.operators import graph, skew
 from tillroll.operators.effects import member_effects
 from tillroll.plans.prices.compare import store_price_levels
+from tillroll.sources.folders import folder_names, shared_root
 from tillroll.sources.tables import inline_table
 
 
@@ -49,6 +50,15 @@ def test_connected_groups(spark, monkeypatch, edges_per_block):
     assert set(map(frozenset, groups.values())) == expected
 
 
+def test_passes_leave_no_table_behind_but_the_result(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", 100)
+    memberships = inline_table(spark, tangle(), "member string, link string")
+    before = set(folder_names(spark, shared_root(spark)))
+    graph.connected_groups(memberships)
+    graph.nearest_sources(memberships, inline_table(spark, [("3", 1)], "member string, rank long"))
+    assert len(set(folder_names(spark, shared_root(spark))) - before) == 2
+
+
 @pytest.mark.parametrize("edges_per_block", [1000, 30])
 def test_nearest_sources(spark, monkeypatch, edges_per_block):
     monkeypatch.setattr(graph, "EDGES_PER_BLOCK", edges_per_block)

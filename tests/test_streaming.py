@@ -28,6 +28,8 @@ def expected(job, data_dir: str):
         (sinks, prices.stream_latest_prices),
         (alerts, alerts.stream_price_jump_alerts),
         (sinks, alerts.stream_price_jump_alerts),
+        (alerts, alerts.stream_filter_alerts),
+        (sinks, totals.stream_daily_category_spend),
         (ingest, ingest.stream_bronze_to_gold),
     ],
 )
@@ -62,7 +64,9 @@ def test_the_price_table_is_read_from_its_last_snapshot(spark, monkeypatch, smal
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     receipts = read_table(spark, small_dir, "receipts")
     home = runner.replay_deliveries(receipts, "prices", prices.start_latest_prices, n_waves=6)
-    for older in Path(home.path("prices").removeprefix("file:")).glob("batch=[0-3]/part-*"):
+    folder = Path(home.path("prices").removeprefix("file:"))
+    assert {path.name for path in folder.iterdir()} == {f"batch={n}" for n in range(2, 6)}
+    for older in folder.glob("batch=[23]/part-*"):
         older.write_text("made unreadable for the test")
     table = prices.price_table(home).read(spark)
     assert_same_rows(table, expected(prices.stream_latest_prices, small_dir))
@@ -82,6 +86,12 @@ def test_alerts_for_a_long_filter_list_without_broadcasts(spark, monkeypatch, co
     assert_same_rows(job(spark, odd_dir), expected(job, odd_dir))
 
 
+@pytest.mark.parametrize("job", [alerts.stream_filter_alerts, totals.stream_daily_category_spend])
+def test_a_list_too_long_to_ship_is_matched_across_restarts(spark, configure, odd_dir, job):
+    configure(skew.BROADCAST_SETTING, 0)
+    assert_same_rows(job(spark, odd_dir), expected(job, odd_dir))
+
+
 def test_state_kept_as_on_a_cluster(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(runner, "is_local", lambda _: False)
     job = dedup.stream_receipt_dedup

@@ -72,9 +72,9 @@ def deciding_keyword(
 ) -> DataFrame:
     """Add the given ``columns`` of the keyword that decides each row; null where none matches.
 
-    A keyword table of ordinary size is applied where the rows are, with no shuffle, so this works
-    on streams too. Each Arrow batch is reduced to its different descriptions, and each of those is
-    read once for all keywords together. A table too large to ship is joined instead.
+    A keyword table of ordinary size is applied where the rows are, with no shuffle. Each Arrow
+    batch is reduced to its different descriptions, and each of those is read once for all keywords
+    together. A table too large to ship is joined instead.
     """
     shipped = shippable(keywords)
     if shipped is None:
@@ -104,7 +104,7 @@ def matching_keywords(
     found = find_needles(
         frame, F.lower("ds_item"), lowered.select("_needle"), keep_unmatched=keep_unmatched
     )
-    return found.join(lowered, "_needle", "left").drop("_needle")
+    return lookup_join(found, lowered, ["_needle"], "left").drop("_needle")
 
 
 def _decide_by_join(

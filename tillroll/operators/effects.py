@@ -77,12 +77,13 @@ def _solve(observed: DataFrame, summarize: LinkSummary, tolerance: float) -> Dat
         vector = state.select("member", correction.alias("value"))
         valued = summarize(lookup_join(observed.drop("value"), vector, ["member"]))
         image = F.sum(F.col("value") - F.col("link_mean")).alias("image")
-        state = store(
+        replaced, state = state, store(
             lookup_join(valued.groupBy("member").agg(image), state, ["member"]),
             size=F.sum(correction * F.col("residual")),
             curvature=F.sum(correction * F.col("image")),
             largest=F.max(F.abs(correction)),
         )
+        replaced.discard()
         if (state.metrics["largest"] or 0) <= tolerance:
             return state.frame.select("member", "n_links", "effect")
 

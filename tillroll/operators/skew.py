@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tillroll.functions.columns import sum_or_zero
 from tillroll.session import broadcast_threshold, shuffle_partitions
-from tillroll.sources.scratch import Stored, store
+from tillroll.sources.scratch import Stored, row_bytes, store
 
 BROADCAST_SETTING = "spark.tillroll.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -73,10 +74,13 @@ def can_broadcast(table: Stored) -> bool:
 
 
 def shippable(frame: DataFrame, max_rows: int = MAX_SHIPPED_ROWS) -> pa.Table | None:
-    """All rows of a frame that is small enough to send to every task; None for a larger one."""
-    table = frame.limit(max_rows + 1).toArrow()
-    fits = table.num_rows <= max_rows and table.nbytes <= broadcast_limit(frame)
-    return table if fits else None
+    """All rows of a frame that is small enough to send to every task; None for a larger one.
+
+    The rows are measured in the cluster, and only fetched if they fit.
+    """
+    some = frame.limit(max_rows + 1)
+    n_rows, n_bytes = some.agg(F.count("*"), sum_or_zero(row_bytes(frame))).first()
+    return some.toArrow() if n_rows <= max_rows and n_bytes <= broadcast_limit(frame) else None
 
 
 def lookup_join(
@@ -93,9 +97,8 @@ def lookup_join(
     if can_broadcast(stored):
         return rows.join(F.broadcast(stored.frame), keys, how)
 
-    # A stream cannot be counted beforehand.
-    hot = None if rows.isStreaming else find_hot_keys(rows, keys)
-    if hot is None or not hot.pieces:
+    hot = find_hot_keys(rows, keys)
+    if not hot.pieces:
         return rows.join(stored.frame.hint("merge"), keys, how)
 
     # The partition number parts even exact copies, and is the same when a task runs again.

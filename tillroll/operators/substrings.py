@@ -71,8 +71,6 @@ def containing_pairs(texts: DataFrame, needles: DataFrame) -> DataFrame:
     anchor, which is an equi-join; each such candidate is then tested against the whole needle.
     Windows carry a hash of their text, so long texts are not copied once per window.
     """
-    if texts.isStreaming:
-        raise ValueError("a list too long to broadcast must be matched inside foreachBatch")
     (text,), (needle,) = texts.columns, needles.columns
     needle_bytes, text_bytes = F.col(needle).cast("binary"), F.col("_bytes")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.amounts import is_positive
 from tillroll.functions.text import filled
-from tillroll.operators.filters import Filters, match_filters
+from tillroll.operators.filters import Filters, filter_list, match_filters
 from tillroll.operators.lines import BY_PRODUCT, STORE_PRODUCT, clean_lines, flatten_receipts
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.versions import ARRIVAL_ORDER
@@ -34,8 +34,14 @@ def start_filter_alerts(
     deliveries: DataFrame, home: StreamHome, filters: Filters
 ) -> list[StreamingQuery]:
     """Append to ``filter_alerts`` a row for every arriving line and filter that matches it."""
+    listed = filter_list(home.spark, filters)
+
+    def alert(arrived: DataFrame, batch_id: int) -> None:
+        matches = match_filters(arrived, listed).drop("item", "loja")
+        write_batch(matches, home.path("filter_alerts"), batch_id)
+
     lines = flatten_receipts(deliveries, *ARRIVAL_ORDER, "line_no", "ds_item", "store", "vl_unit")
-    return [home.append(match_filters(lines, filters).drop("item", "loja"), "filter_alerts")]
+    return [home.each_batch(lines, alert, "filter_alerts")]
 
 
 def start_price_jump_alerts(
@@ -61,7 +67,7 @@ def start_price_jump_alerts(
 
     every_line = clean_lines(deliveries, *ARRIVAL_ORDER, *STORE_PRODUCT, "vl_unit")
     priced = every_line.where(filled(*STORE_PRODUCT) & is_positive("vl_unit"))
-    return [home.start(priced.writeStream.foreachBatch(compare), "price_jumps")]
+    return [home.each_batch(priced, compare, "price_jumps")]
 
 
 def stream_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
         write_batch(with_food_type(silver, keywords, "description"), home.path("gold"), batch_id)
 
     arriving = stream_files(streaming_session(home.spark), bronze)
-    return [home.start(arriving.writeStream.foreachBatch(load), "ingest")]
+    return [home.each_batch(arriving, load, "ingest")]
 
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.operators.waves import wave_number
 from tillroll.session import is_local, session_with, task_slots
 from tillroll.sources.datasets import read_parquet, replace_parquet
-from tillroll.sources.folders import exists, move_folder, replay_folder, scratch_folder
+from tillroll.sources.folders import (
+    exists,
+    move_folder,
+    replay_folder,
+    scratch_folder,
+    scratch_scope,
+)
 from tillroll.sources.splits import spread, useful_partitions
 from tillroll.sources.tables import SCHEMAS
 
@@ -61,9 +67,16 @@ class StreamHome:
         writer = writer.option("checkpointLocation", self.path(f"progress/{name}"))
         return writer.trigger(**trigger).start()
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Append a stream to the Parquet dataset ``name``, each row exactly once."""
-        return self.start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], name: str
+    ) -> StreamingQuery:
+        """Treat every batch as a table. Scratch space that one takes is freed when it ends."""
+
+        def scoped(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        return self.start(rows.writeStream.foreachBatch(scoped), name)
 
     def keep_current(self, totals: DataFrame, name: str) -> StreamingQuery:
         """Rewrite the table ``name`` after each batch, for totals that grow with the calendar."""

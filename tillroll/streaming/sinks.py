@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.datasets import read_parquet
-from tillroll.sources.folders import exists, folder_names
+from tillroll.sources.folders import exists, folder_names, make_folder, remove_own_folder
 
 BATCHES_PER_SNAPSHOT = 50
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to a dataset and read them back."""
-    folder = f"{path}/batch={batch_id}"
+    folder = make_folder(rows.sparkSession, f"{path}/batch={batch_id}")
     marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.mode("overwrite").options(**marking).parquet(folder)
     return read_parquet(rows.sparkSession, folder, rows.schema)
@@ -28,6 +28,7 @@ class UpsertTable:
 
     A batch writes the new versions of its rows under its own number, so it costs its own size and
     not the table's. Now and then a batch writes the whole table, and nothing older is read again.
+    What the running application wrote before the snapshot before that is then removed.
     """
 
     path: str
@@ -36,18 +37,22 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, one per key. Call it for every batch, also for an empty one."""
-        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            versions = self._versions(changed.sparkSession, batch_id - 1)
-            numbered = changed.withColumn("batch", F.lit(batch_id))
-            changed = self._newest(versions.unionByName(numbered))
-        write_batch(changed, self.path, batch_id)
+        if batch_id == 0 or batch_id % BATCHES_PER_SNAPSHOT:
+            write_batch(changed, self.path, batch_id)
+            return
+        spark, numbered = changed.sparkSession, changed.withColumn("batch", F.lit(batch_id))
+        whole = self._newest(self._versions(spark, batch_id - 1).unionByName(numbered))
+        write_batch(whole, self.path, batch_id)
+        # This batch may yet run again, and would start from the previous snapshot.
+        for number in self._batches(spark):
+            if number < batch_id - BATCHES_PER_SNAPSHOT:
+                remove_own_folder(spark, f"{self.path}/batch={number}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as its last completed batch left it."""
-        numbers = (int(name.removeprefix("batch=")) for name in folder_names(spark, self.path))
         completed = (
             number
-            for number in sorted(numbers, reverse=True)
+            for number in sorted(self._batches(spark), reverse=True)
             if exists(spark, f"{self.path}/batch={number}/_SUCCESS")
         )
         return self._newest(self._versions(spark, next(completed, -1)))
@@ -58,6 +63,9 @@ class UpsertTable:
         keys = wanted.select(*self.keys).distinct()
         return self._newest(versions.join(keys, list(self.keys), "left_semi"))
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in folder_names(spark, self.path)]
+
     def _versions(self, spark: SparkSession, last_batch: int) -> DataFrame:
         snapshot = last_batch - last_batch % BATCHES_PER_SNAPSHOT
         versions = read_parquet(spark, self.path, f"{self.schema}, batch bigint")

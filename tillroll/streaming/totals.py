@@ -12,21 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.amounts import total_spend
+from tillroll.functions.amounts import money, money_units
 from tillroll.functions.dates import day_of, purchase_time, seconds_between
 from tillroll.functions.text import is_blank
 from tillroll.operators.classify import with_food_type
 from tillroll.operators.lines import clean_lines, line_count
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.runner import StreamHome, replay_deliveries
+from tillroll.streaming.sinks import UpsertTable, write_batch
 
-DAILY_SPEND = "purchase_day date, food_type string, n_lines bigint, spend double"
+DAILY_SPEND = "purchase_day date, food_type string, n_lines bigint, units double, spend double"
 HEALTH = (
     "window_start timestamp_ntz, n_receipts bigint, n_without_items bigint, "
     "n_without_key bigint, n_bad_date bigint"
 )
 
 
+def daily_spend_table(home: StreamHome) -> UpsertTable:
+    """The table that ``start_daily_spend`` keeps in its home; ``units`` is the unrounded spend."""
+    return UpsertTable(home.path("daily_spend"), DAILY_SPEND, ("purchase_day", "food_type"))
+
+
 def start_daily_spend(
     deliveries: DataFrame, home: StreamHome, keywords: DataFrame, max_delay_hours: int = 168
 ) -> list[StreamingQuery]:
@@ -36,16 +43,25 @@ def start_daily_spend(
     """
     delay = seconds_between(purchase_time("purchase_date"), "landed_at")
     on_time = F.coalesce(delay.between(0, max_delay_hours * 3600), F.lit(False))
-    lines = clean_lines(deliveries.where(on_time), "purchased_at", "ds_item", "vl_total")
-    totals = (
-        with_food_type(lines, keywords)
-        .groupBy(day_of("purchased_at").alias("purchase_day"), "food_type")
-        .agg(F.count("*").alias("n_lines"), total_spend("vl_total").alias("spend"))
-    )
-    return [
-        home.keep_current(totals, "daily_spend"),
-        home.append(deliveries.where(~on_time), "set_aside"),
-    ]
+    table = daily_spend_table(home)
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_lines", "units"))
+        return parts.groupBy(*table.keys).agg(*sums).withColumn("spend", money("units"))
+
+    def count_in(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(~on_time), home.path("set_aside"), batch_id)
+        lines = clean_lines(batch.where(on_time), "purchased_at", "ds_item", "vl_total")
+        parts = with_food_type(lines, keywords).select(
+            day_of("purchased_at").alias("purchase_day"),
+            "food_type",
+            F.lit(1).alias("n_lines"),
+            money_units("vl_total").alias("units"),
+        )
+        added = materialize(add_up(parts))
+        table.upsert(add_up(added.unionByName(table.before(batch_id, added))), batch_id)
+
+    return [home.each_batch(deliveries, count_in, "daily_spend")]
 
 
 def start_landing_health(deliveries: DataFrame, home: StreamHome) -> list[StreamingQuery]:
@@ -64,7 +80,8 @@ def stream_daily_category_spend(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay the deliveries as a stream, and return the daily spend per food type it ends with."""
     receipts, keywords = read_tables(spark, data_dir, "receipts", "food_keywords")
     start = partial(start_daily_spend, keywords=keywords)
-    return replay_deliveries(receipts, "daily-spend", start).read("daily_spend", DAILY_SPEND)
+    home = replay_deliveries(receipts, "daily-spend", start)
+    return daily_spend_table(home).read(spark).drop("units")
 
 
 def stream_landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
