@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, run_sql, tuples
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import keyword_rows, odd_tables, write_tables
 from tillroll.operators.bayes import DescriptionModel
 from tillroll.plans.baskets.completion import basket_completion
 from tillroll.plans.baskets.trips import basket_segments, segment_baskets
@@ -22,6 +22,7 @@ from tillroll.plans.learning.food_types import (
     food_type_cross_validation,
     learned_food_type,
 )
+from tillroll.plans.learning.keyword_list import keyword_list_from_labels
 from tillroll.plans.sketches import summaries
 from tillroll.plans.spend.forecast import backtest_spend, category_spend_forecast
 from tillroll.sources.tables import SCHEMAS, inline_table, read_table, read_tables
@@ -167,12 +168,52 @@ def test_basket_segments(spark, medium_dir):
 
 
 def test_fewer_different_profiles_than_segments(spark):
-    rows = [(n, [float(n % 2), 1.0 - n % 2]) for n in range(9)]
-    found = tuples(segment_baskets(inline_table(spark, rows, "basket int, profile array<double>")))
+    rows = [(n, {n % 2: 1.0}) for n in range(9)]
+    found = tuples(segment_baskets(inline_table(spark, rows, "n int, profile map<int,double>")))
     assert len({(n % 2, segment) for n, segment, _ in found}) == len({row[1] for row in found}) == 2
     assert {distance for _, _, distance in found} == {0.0}
 
 
+def test_three_hundred_food_types(spark, tmp_path):
+    names = [f"k{number:03}" for number in range(300)]
+    labelled = [(f"{name} {size}", name.upper()) for name in names for size in "abcdefgh"]
+    data_dir = write_tables(
+        tmp_path,
+        food_keywords=keyword_rows([(name, name.upper()) for name in names]),
+        item_labels=[(number, *row) for number, row in enumerate(labelled)],
+        purchases=[("1", name, 1.0, "UN", 1.0, 1.0, name, datetime(2024, 1, 1)) for name in names],
+    )
+    learned = learned_food_type(spark, data_dir).select("ds_item", "predicted_type")
+    assert_same_rows(learned, [(name, name.upper()) for name in names])
+    tested = food_type_cross_validation(spark, data_dir).collect()
+    assert np.mean([row.predicted_type == row.label_type for row in tested]) > 0.99
+
+    baskets = basket_segments(spark, data_dir).collect()
+    sizes = Counter(row.segment for row in baskets)
+    expected = [(1 - 1 / sizes[row.segment]) ** 0.5 for row in baskets]
+    assert len(baskets) == 300 and [row.distance for row in baskets] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("data, least", [("medium", 0.78), ("large", 0.9), ("odd", 0)])
+def test_a_learned_keyword_list_describes_itself_and_fits_the_labels(spark, request, data, least):
+    folder = request.getfixturevalue(f"{data}_dir")
+    learned, decided = sorted(keyword_list_from_labels(spark, folder).collect()), defaultdict(list)
+    labels = [row for row in records(folder, "item_labels") if None not in row.values()]
+    for label in labels:
+        text = label["description"].lower()
+        first = next((row for row in learned if row.keyword in text), None)
+        decided[first].append((text, label["food_type"]))
+
+    for priority, row in enumerate(learned, start=1):
+        texts, types = zip(*decided[row])
+        commonest = min(types, key=lambda name: (-types.count(name), name))
+        flag = "No" if commonest == "Non-food" else "Yes"
+        assert row == (priority, row.keyword, commonest, flag, len(types), types.count(commonest))
+        assert len(set(texts)) >= 3
+    n_right = sum(row.n_right for row in learned) + sum(t == "Non-food" for _, t in decided[None])
+    assert n_right >= least * len(labels)
+
+
 def test_forecast_beats_the_mean_of_the_weeks_before(spark, large_dir):
     statement = "SELECT (food_type, purchase_day), round(sum(spent), 2)::DOUBLE FROM lines"
     spent = defaultdict(float, ask(large_dir, f"{statement} GROUP BY food_type, purchase_day"))

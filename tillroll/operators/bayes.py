@@ -1,7 +1,7 @@
 """A naive Bayes classifier for short descriptions, whose model is a table.
 
-Training is an aggregation and prediction is a join, so the vocabulary can grow with the data and
-needs no hashing. Extra key columns make many models in one table, as cross-validation wants.
+Training is an aggregation and prediction is a join, so the vocabulary and the labels can grow with
+the data. Extra key columns make many models in one table, as cross-validation wants.
 """
 
 from __future__ import annotations
@@ -9,21 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.text import fold_accents, present
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize
 
-MAX_LABELS = 256
 SMOOTHING = 0.1
 # Tills shorten words, so a word is also known by its first letters.
 STEM_LENGTHS = (3, 4, 6)
 # Every text has this feature. Its weight is the label's prior.
 _PRIOR = ""
-_NEVER = -1e300
+_TERMS = ("label", "weight", "per_known", "n_known")
 
 
 def count_features(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -33,9 +31,13 @@ def count_features(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class DescriptionModel:
-    """``weights`` has one row per key and ``feature``, with a log weight for each label."""
+    """``weights`` has a row for each key, ``feature`` and ``label`` that occurred together.
+
+    A label's score for a text is the sum of its ``weight``s, plus ``per_known`` for each of the
+    text's features that the model knows at all; that stands for the pairs that never occurred.
+    ``n_known`` is 1 in one row of each feature, so that they can be counted.
+    """
 
-    labels: Sequence[str]
     weights: DataFrame
 
     @classmethod
@@ -47,39 +49,33 @@ class DescriptionModel:
     def from_counts(cls, counts: DataFrame) -> DescriptionModel:
         """One model for each value of the keys in a result of ``count_features``."""
         keys = counts.drop("feature", "label", "count").columns
-        found = counts.select("label").distinct().limit(MAX_LABELS + 1).collect()
-        if len(found) > MAX_LABELS:
-            raise ValueError(f"a model tells at most {MAX_LABELS} labels apart")
-        labels = sorted(row.label for row in found)
-
-        per_label = (sum_or_zero(F.when(F.col("label") == one, F.col("count"))) for one in labels)
-        features = (
-            counts.groupBy(*keys, "feature")
-            .agg(F.array(*per_label).cast("array<bigint>").alias("counts"))
-            .withColumn("model", F.to_json(F.struct(present("feature"), *keys)))
+        summed = counts.groupBy(*keys, "feature", "label").agg(F.sum("count").alias("count"))
+        place = F.row_number().over(Window.partitionBy(*keys, "feature").orderBy("label"))
+        pairs = summed.withColumn("n_known", (place == 1).cast("int"))
+        is_prior = F.col("feature") == _PRIOR
+        words = pairs.where(~is_prior).select(
+            *keys, "feature", "label", F.log1p(F.col("count") / SMOOTHING), F.lit(0.0), "n_known"
         )
-        sums = (F.sum(F.col("counts")[i]) + SMOOTHING * F.count("*") for i in range(len(labels)))
-        totals = features.groupBy("model").agg(F.array(*sums).cast("array<double>").alias("all"))
-
-        def weight(count: Column, total: Column) -> Column:
-            prior = F.coalesce(F.log(count), F.lit(_NEVER))
-            likelihood = F.log((count + SMOOTHING) / total)
-            return F.when(F.col("feature") == _PRIOR, prior).otherwise(likelihood)
 
-        weights = F.zip_with("counts", "all", weight).alias("weights")
-        with_totals = lookup_join(features, totals, ["model"])
-        return cls(labels, with_totals.select(*keys, "feature", weights))
+        labels = pairs.groupBy(*keys, "label").agg(
+            F.min("feature").alias("feature"),
+            F.log(F.sum(F.when(is_prior, F.col("count")))).alias("weight"),
+            F.sum("count").alias("total"),
+            F.sum("n_known").alias("n_known"),
+        )
+        vocabulary = F.sum("n_known").over(Window.partitionBy(*keys, "feature"))
+        per_known = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary))
+        priors = labels.select(*keys, "feature", "label", "weight", per_known, F.lit(0))
+        return cls(words.union(priors).toDF(*keys, "feature", *_TERMS))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DescriptionModel:
         """A model written by ``save``."""
-        weights = spark.read.parquet(path)
-        return cls(weights.schema["weights"].metadata["labels"], weights)
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        """Replace the model at ``path``. The labels travel in the table's own metadata."""
-        described = self.weights.withMetadata("weights", {"labels": list(self.labels)})
-        described.write.mode("overwrite").parquet(path)
+        """Replace the model at ``path``."""
+        self.weights.write.mode("overwrite").parquet(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and its probability, ``confidence``.
@@ -87,20 +83,22 @@ class DescriptionModel:
         The rows need a non-null ``text`` and the model's keys. Unknown words are passed over. Both
         new columns are null if the model had nothing to learn from.
         """
-        on = [name for name in self.weights.columns if name != "weights"]
+        on = self.weights.drop(*_TERMS).columns
         # Features carry their row's number, so a long text is not copied for each of its words.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        weighted = lookup_join(_with_features(numbered), self.weights, on)
-        sums = [F.sum(F.col("weights")[i]) for i in range(len(self.labels))]
-        scores = F.array(*sums).cast("array<double>").alias("_scores")
-        scored = numbered.join(weighted.groupBy("_row").agg(scores), "_row", "left")
-
-        best = F.array_max("_scores")
-        labels = F.lit(list(self.labels)).cast("array<string>")
-        place = F.array_position("_scores", best).cast("int") - 1
-        odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-        predicted = {"prediction": F.get(labels, place), "confidence": F.try_divide(F.lit(1), odds)}
-        return scored.withColumns(predicted).drop("_row", "_scores")
+        weighted = lookup_join(_with_features(numbered).select("_row", *on), self.weights, on)
+        sums = weighted.groupBy("_row", "label").agg(*(F.sum(n).alias(n) for n in _TERMS[1:]))
+
+        of_row = Window.partitionBy("_row")
+        score = F.col("weight") + F.col("per_known") * F.sum("n_known").over(of_row)
+        # Rounding keeps the order of addition from settling a tie.
+        scored = sums.withColumn("score", F.round(score, 9))
+        behind = scored.withColumn("gap", F.max("score").over(of_row) - F.col("score"))
+        predicted = behind.groupBy("_row").agg(
+            F.min(F.when(F.col("gap") == 0, F.col("label"))).alias("prediction"),
+            (1 / F.sum(F.exp(-F.col("gap")))).alias("confidence"),
+        )
+        return numbered.join(predicted, "_row", "left").drop("_row")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import total_spend
 from tillroll.functions.text import present
-from tillroll.functions.vocabulary import NON_FOOD
 from tillroll.operators.classify import with_food_type
 from tillroll.operators.lines import BASKET
 from tillroll.operators.quantiles import median, ranked_groups
@@ -17,8 +17,6 @@ from tillroll.operators.skew import lookup_join
 from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table, read_tables
 
-MAX_FOOD_TYPES = 256
-
 
 def baskets_by_hour(purchases: DataFrame) -> DataFrame:
     """Per weekday (1 is Monday) and hour: the baskets, their mean size and exact median value."""
@@ -41,37 +39,42 @@ def baskets_by_hour(purchases: DataFrame) -> DataFrame:
 
 
 def basket_profiles(purchases: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each basket's ``n_lines`` and ``profile``: its share of lines per food type, by type name."""
-    named = keywords.select("food_type").distinct().limit(MAX_FOOD_TYPES + 1).collect()
-    if len(named) > MAX_FOOD_TYPES:
-        raise ValueError(f"a basket profile has room for {MAX_FOOD_TYPES} food types")
-    food_types = sorted({NON_FOOD, *(row.food_type for row in named)})
-    shares = (F.count_if(F.col("food_type") == name) / F.count("*") for name in food_types)
-    lines = purchases.where(present(*BASKET)).select(*BASKET, "ds_item")
-    return (
-        with_food_type(lines, keywords)
+    """Each basket's ``n_lines`` and ``profile``: the share of each food type that it has.
+
+    The profile is a map whose keys number the types that were bought from 0, by name.
+    """
+    lines = with_food_type(purchases.where(present(*BASKET)).select(*BASKET, "ds_item"), keywords)
+    counts = materialize(lines.groupBy(*BASKET, "food_type").count())
+    types = counts.select("food_type").distinct()
+    number = F.row_number().over(Window.partitionBy(present("food_type")).orderBy("food_type")) - 1
+    baskets = (
+        lookup_join(counts, types.withColumn("number", number), ["food_type"])
         .groupBy(*BASKET)
-        .agg(F.count("*").alias("n_lines"), F.array(*shares).alias("profile"))
+        .agg(
+            F.sum("count").alias("n_lines"),
+            F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("profile"),
+        )
     )
+    shares = F.transform_values("profile", lambda _, count: count / F.col("n_lines"))
+    return baskets.withColumn("profile", shares)
 
 
 def segment_baskets(profiles: DataFrame, n_segments: int = 6, seed: int = 0) -> DataFrame:
     """Replace ``profile`` by a k-means ``segment`` and the ``distance`` to that segment's mean."""
-    stored = store(profiles, width=F.max(F.size("profile")))
+    stored = store(profiles, last=F.max(F.array_max(F.map_keys("profile"))))
     if stored.n_rows == 0:
         return stored.frame.drop("profile").withColumns(
             {"segment": F.lit(0), "distance": F.lit(0.0)}
         )
-    points = stored.frame.withColumn("features", array_to_vector(F.col("profile")))
+    points = stored.frame.withColumn("features", _sparse("profile", stored.metrics["last"] + 1))
     model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
     assigned = materialize(model.fit(points).transform(points).drop("features"))
 
-    def squared_gap(share: Column, mean: Column) -> Column:
-        return (share - mean) * (share - mean)
+    def squared_gap(_: Column, share: Column, mean: Column) -> Column:
+        return (F.coalesce(share, F.lit(0.0)) - mean) ** 2
 
-    mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(stored.metrics["width"])))
-    placed = lookup_join(assigned, assigned.groupBy("segment").agg(mean.alias("mean")), ["segment"])
-    gaps = F.zip_with("profile", "mean", squared_gap)
+    placed = lookup_join(assigned, _mean_profiles(assigned), ["segment"])
+    gaps = F.map_values(F.map_zip_with("profile", "mean", squared_gap))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
     return placed.select(*profiles.drop("profile").columns, "segment", distance.alias("distance"))
 
@@ -85,3 +88,21 @@ def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the baskets into six kinds of shopping trip by their mix of food types."""
     purchases, keywords = read_tables(spark, data_dir, "purchases", "food_keywords")
     return segment_baskets(basket_profiles(purchases, keywords))
+
+
+def _sparse(shares: str, size: int) -> Column:
+    """A map as a sparse vector. Only Spark's readers build one without Python, hence the JSON."""
+    entries = F.sort_array(F.map_entries(shares))
+    vector = F.struct(F.lit(0), F.lit(size), entries["key"], entries["value"])
+    named = vector.cast(VectorUDT.sqlType().simpleString()).alias("vector")
+    return F.from_json(F.to_json(F.struct(named)), StructType().add("vector", VectorUDT())).vector
+
+
+def _mean_profiles(assigned: DataFrame) -> DataFrame:
+    shares = assigned.select("segment", F.posexplode("profile"))
+    sums = shares.groupBy("segment", "key").agg(
+        F.sum("value").alias("total"), F.count_if(F.col("pos") == 0).alias("n_first")
+    )
+    n_baskets = F.sum("n_first").over(Window.partitionBy("segment"))
+    means = sums.select("segment", F.struct("key", F.col("total") / n_baskets).alias("entry"))
+    return means.groupBy("segment").agg(F.map_from_entries(F.collect_list("entry")).alias("mean"))
