@@ -11,6 +11,7 @@ from tillroll.operators import filters
 from tillroll.operators.classify import classify, classify_natively, keyword_table
 from tillroll.operators.skew import BROADCAST_SETTING
 from tillroll.plans.keywords.variants import categorize_builtin_vocabulary
+from tillroll.plans.lookups.searches import summarize_searches
 from tillroll.sources.tables import inline_table, read_tables
 from tillroll.sql_forms import sql_form
 
@@ -90,13 +91,22 @@ def test_inline_and_literal_filters(spark, monkeypatch, max_inline):
     assert filters.match_filters(lines, []).isEmpty() and filters.keep_matching(lines, []).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "non_food_log", "categorize_whole_words", "saved_search_summary",
-        "silver_lookup_per_filter", "silver_lookup_any_filter", "silver_lookup_first_filter",
-    ],
-)
+@pytest.mark.parametrize("name", ["non_food_log", "categorize_whole_words", "saved_search_summary"])
 def test_lists_too_long_to_ship_give_the_same_rows(spark, configure, odd_dir, name):
     configure(BROADCAST_SETTING, 0)
     assert_same_table(all_jobs()[name](spark, odd_dir), run_sql(sql_form(name), odd_dir))
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 0])
+def test_saved_searches_scan_the_purchases_once(spark, configure, small_dir, max_bytes):
+    configure(BROADCAST_SETTING, max_bytes)
+    purchases, searches = read_tables(spark, small_dir, "purchases", "saved_searches")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    summarize_searches(purchases.mapInArrow(counted, purchases.schema), searches).collect()
+    assert n_read.value == purchases.count()

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import array_length
+from tillroll.operators.ordered import top_per_group
 from tillroll.operators.skew import lookup_join
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import store
+from tillroll.sources.scratch import Stored, materialize, store
 
 MEMBERS_PER_BLOCK = 256
 
@@ -47,32 +49,26 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
     ``contents`` has one row per basket and ``item`` and is read several times. The result is
     ``(item_a, item_b, n_both, n_a, n_b, n_baskets)`` with ``item_a < item_b``.
 
-    Two prunings come before any pair is formed, and neither loses one. Items in too few baskets
-    cannot take part. And a frequent pair must occur outside the ``min_baskets - 1`` largest
-    baskets, so those are never paired up: each item notes in a bit mask which of them it is in.
-    A basket that holds much of the table therefore costs its size and not its square.
+    Items in too few baskets are dropped first. A basket with up to ``MEMBERS_PER_BLOCK`` of the
+    others is then paired inside its own row. Larger ones are pruned without losing a pair, so that
+    a basket that holds much of the table costs its size and not its square.
     """
-    sizes = contents.groupBy(*basket).agg(F.count("*").alias("group_size"))
-    baskets = store(sizes.withColumn("group", F.monotonically_increasing_id()))
-    by_size = baskets.frame.orderBy(F.desc("group_size"), "group")
-    largest = [row.group for row in by_size.limit(min(min_baskets - 1, 62)).collect()]
-    place = F.array_position(F.lit(largest).cast("array<bigint>"), F.col("group")).cast("int")
-    numbered = lookup_join(contents, baskets, basket).withColumn("place", place)
-
-    bit = F.expr("IF(place > 0, shiftleft(1L, place), 0L)")
-    counted = numbered.groupBy("item").agg(F.count("*").alias("n"), F.bit_or(bit).alias("mask"))
+    counted = contents.groupBy("item").agg(F.count("*").alias("n"))
     items = store(
         counted.where(F.col("n") >= min_baskets).withColumn("id", F.monotonically_increasing_id())
     )
-    ordinary = lookup_join(numbered.where(F.col("place") == 0), items, ["item"])
-    in_largest = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("in_largest")
-    pairs = (
-        tiled_pairs(ordinary.select("group", "group_size", "id", "mask"))
-        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), in_largest)
-        .agg(F.count("*").alias("in_others"))
-        .select("id_a", "id_b", (F.col("in_others") + F.col("in_largest")).alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
-    )
+    numbered = lookup_join(contents, items, ["item"], "left")
+    numbered = numbered.select(F.struct(*basket).alias("group"), "id")
+    is_large = F.col("size") > MEMBERS_PER_BLOCK
+    sizes = numbered.groupBy("group").agg(F.count("id").alias("size"))
+    baskets = store(sizes, n_large=F.count_if(is_large))
+
+    members = numbered.where(F.col("id").isNotNull())
+    if baskets.metrics["n_large"]:
+        counts = _count_with_large(members, store(baskets.frame.where(is_large)), min_baskets)
+    else:
+        counts = _tally(_pairs_in_row(members))
+    pairs = counts.where(F.col("n_both") >= min_baskets)
     for side in "ab":
         named = items.select(F.col("id").alias(f"id_{side}"), F.struct("item", "n").alias(side))
         pairs = lookup_join(pairs, named, [f"id_{side}"])
@@ -85,3 +81,45 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
         second["n"].alias("n_b"),
         F.lit(baskets.n_rows).cast("bigint").alias("n_baskets"),
     )
+
+
+def _pairs_in_row(members: DataFrame) -> DataFrame:
+    lists = members.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    later = lists.select("ids", F.posexplode("ids").alias("n_before", "id_b"))
+    return later.select(F.explode(F.slice("ids", 1, F.col("n_before"))).alias("id_a"), "id_b")
+
+
+def _tally(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("id_a", "id_b").agg(F.count("*").alias("n_both"))
+
+
+def _count_with_large(members: DataFrame, large: Stored, min_baskets: int) -> DataFrame:
+    """``(id_a, id_b, n_both)``, exact for the pairs that reach ``min_baskets``.
+
+    Each item skips the ``min_baskets - 1`` largest of the large baskets that it is in. The smallest
+    basket that a frequent pair shares is skipped by neither, so the pair is still formed there. The
+    skipped baskets are then looked into for just the pairs that were formed.
+    """
+    in_large = store(lookup_join(members, large, ["group"]))
+    largest = top_per_group(in_large.frame, ["id"], [F.desc("size"), "group"], min_baskets - 1)
+    skips = store(largest.groupBy("id").agg(F.collect_list("group").alias("skipped")))
+    is_skipped = F.array_contains("skipped", F.col("group")).eqNullSafe(True)
+    paired = materialize(lookup_join(in_large.frame, skips, ["id"], "left").where(~is_skipped))
+    sizes = paired.groupBy("group").agg(F.count("*").alias("group_size"))
+    tiled = tiled_pairs(lookup_join(paired.select("group", "id"), sizes, ["group"]))
+
+    in_small = lookup_join(members, large, ["group"], "left_anti")
+    formed = _tally(_pairs_in_row(in_small).union(tiled.select("a.id", "b.id")))
+    for side in "ab":
+        own = skips.select(F.col("id").alias(f"id_{side}"), F.col("skipped").alias(side))
+        formed = lookup_join(formed, own, [f"id_{side}"], "left")
+    # An item that skips nothing is in no large basket, and then the union is null.
+    skipped = F.array_union("a", "b")
+    formed = materialize(formed.where(F.col("n_both") + array_length(skipped) >= min_baskets))
+
+    other = F.when(F.array_contains("a", F.col("group")), F.col("id_b")).otherwise(F.col("id_a"))
+    questions = formed.withColumn("group", F.explode(skipped)).withColumn("id", other)
+    confirmed = lookup_join(questions, in_large, ["group", "id"], "left_semi")
+    pair = ["id_a", "id_b"]
+    parts = formed.select(*pair, "n_both").union(confirmed.select(*pair, F.lit(1)))
+    return parts.groupBy(pair).agg(F.sum("n_both").alias("n_both"))

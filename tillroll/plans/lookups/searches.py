@@ -9,7 +9,7 @@ from tillroll.functions.amounts import is_positive
 from tillroll.functions.text import present
 from tillroll.operators.skew import lookup_join
 from tillroll.operators.substrings import find_needles
-from tillroll.sources.scratch import store
+from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_tables
 
 
@@ -17,8 +17,8 @@ def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
     """Figures on the purchases that each ``(search_id, item, loja)`` finds as plain text.
 
     Both tables grow, so no search is ever compared with a purchase. Lines are summed per
-    description and store. Those sums go to the item texts that the description contains, and on to
-    the store texts that the store's name contains, where each different search picks up its own.
+    description and store, in the one scan of ``purchases``. The different descriptions and the
+    different stores are searched apart, and each search picks up the sums of its own stores.
     """
     texts = ["item", "loja"]
     lowered = searches.withColumns({name: F.lower(name) for name in texts})
@@ -31,12 +31,17 @@ def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(is_positive("vl_unit"), F.col("vl_unit")).alias("min_price"),
         F.col("purchased_at").alias("last_purchased_at"),
     )
-    offers = lines.groupBy("ds_item", "store").agg(*_figures())
-    with_items = find_needles(offers, F.lower("ds_item"), asked.frame.select("item"))
+    offers = materialize(lines.groupBy("ds_item", "store").agg(*_figures()))
+
+    def hits(text: str, piece: str) -> DataFrame:
+        different = offers.select(text).distinct()
+        return find_needles(different, F.lower(text), asked.frame.select(piece))
+
+    with_items = lookup_join(offers, hits("ds_item", "item"), ["ds_item"])
     per_store = with_items.groupBy("item", "store").agg(*_figures())
-    with_stores = find_needles(per_store, F.lower("store"), asked.frame.select("loja"))
+    wanted = lookup_join(hits("store", "loja"), asked, ["loja"])
     answers = (
-        lookup_join(with_stores, asked, texts, "left_semi")
+        wanted.join(per_store, ["item", "store"])
         .groupBy(*texts)
         .agg(F.count("*").alias("n_stores"), *_figures())
     )
