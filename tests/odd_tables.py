@@ -81,6 +81,7 @@ BROKEN_BODIES = [
     '{"purchase": {"Un": "KG"}, "store": {"name": "A", "tags": [1, 2]}}',
     '{"purchase": [7, {"Descri\\u00e7\\u00e3o": "SAL", "Qtde": 1.50, "Código": 2}, "x", []]}',
     '{"Store": "A", "a/b": true, "purchase": [{"Descricao": "LEITE", "Un": false}]}',
+    '\ufeff{"purchase": [{"Un": "KG"}, "{\\"Un\\": \\"PC\\"}"]}', "{}]", "{}, {}", "\ufeff",
 ]
 
 _ITEM = pa.struct([(field, pa.string()) for field in ITEM_COLUMNS])

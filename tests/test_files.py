@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, plan_of, records, tuples
 from tests.odd_tables import DESCRIPTIONS
+from tillroll.operators import json_audit
 from tillroll.operators.lines import GOLD_NAMES, clean_lines, rename_columns
 from tillroll.sources import folders, landing, splits
 from tillroll.sources.bronze import read_receipts
@@ -54,6 +55,28 @@ def test_other_values_in_text_fields_become_compact_json(spark, tmp_path):
     assert tuples(found) == [('{"n":[1,null]}', ("1.5", None), ("true", None))]
 
 
+def test_a_byte_order_mark_is_ignored_and_a_string_is_never_an_item(spark, tmp_path):
+    body = json.dumps({"purchase": [ITEM, json.dumps(ITEM)]})
+    (tmp_path / "1.json").write_text(body, encoding="utf-8-sig")
+    assert tuples(read_receipts(spark, str(tmp_path)).select("purchase.un")) == [(("KG", None),)]
+
+
+def test_only_bodies_that_spark_cannot_settle_are_decoded_in_python(spark, monkeypatch):
+    monkeypatch.setattr(json_audit, "_decode", lambda _: ("decoded", []))
+    expected = {
+        f"\ufeff {json.dumps([RECEIPT, {}])}\n": "ok",
+        "[]": "ok",
+        '{"purchase": null}': "ok",
+        '{"purchase": "[]"}': "bad_purchase",
+        '{"store": 1, "store": 2}': "decoded",
+        "{} {}": "decoded",
+        '{}, "x"]': "decoded",
+        "[{}, 1]": "decoded",
+    }
+    judged = json_audit.with_verdict(inline_table(spark, zip(expected), "body string"))
+    assert dict(tuples(judged.select("body", "verdict.status"))) == expected
+
+
 def test_landing_twice_leaves_each_file_once_and_unchanged(spark, odd_dir, tmp_path):
     folder = tmp_path / "with space %"
     for _ in range(2):
@@ -94,6 +117,15 @@ def test_scratch_space_is_new_and_in_the_shared_folder(spark):
     assert Path(first).parent == Path(folders.qualified(spark, folders.shared_root(spark)))
 
 
+def test_only_folders_made_in_this_run_are_ever_removed(spark, tmp_path):
+    folders.remove_own_folder(spark, folders.make_folder(spark, str(tmp_path)))
+    outside = folders.scratch_folder(spark)
+    with folders.scratch_scope(spark):
+        inside = folders.scratch_folder(spark)
+    assert tmp_path.exists() and folders.exists(spark, outside)
+    assert not folders.exists(spark, inside)
+
+
 def test_only_tables_too_small_to_be_split_are_dealt_out(spark, monkeypatch, small_dir, large_dir):
     assert "Exchange" not in plan_of(splits.spread(read_table(spark, small_dir, "receipts")))
     assert "Exchange" in plan_of(splits.spread(read_table(spark, large_dir, "receipts")))

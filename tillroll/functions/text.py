@@ -39,6 +39,12 @@ def is_barcode(code: ColumnOrName) -> Column:
     return as_column(code).rlike(r"\A[0-9]{13}\z")
 
 
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """A file's text without the U+FEFF that some programs put at its start."""
+    text = as_column(text)
+    return F.when(text.startswith("\ufeff"), F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
+
+
 def unit_name(unit: ColumnOrName) -> Column:
     """A unit in one spelling: trimmed and upper-cased, empty text for null."""
     return F.coalesce(F.upper(F.trim(unit)), F.lit(""))

@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_audit import field_census, file_verdict
+from tillroll.operators.json_audit import with_fields, with_unread_text, with_verdict
 from tillroll.operators.lines import SILVER_COLUMNS, clean_lines
-from tillroll.sources.bronze import (
-    ITEM_FIELDS,
-    RECEIPT_SCHEMA,
-    parse_receipts,
-    starts_with_receipts,
-)
+from tillroll.sources.bronze import ITEM_FIELDS, RECEIPT_SCHEMA, parse_receipts
 from tillroll.sources.datasets import replace_parquet
 from tillroll.sources.folders import output_path
 from tillroll.sources.scratch import materialize
@@ -25,24 +20,25 @@ def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
     Bodies are decoded once; only those of faulty files are carried past that point.
     """
     faulty = F.col("status") != "ok"
-    verdicts = files.withColumn("verdict", file_verdict("body"))
-    checked = materialize(
-        verdicts.select("file_id", "file_name", "verdict.*", "body").withColumn(
-            "body", F.when(faulty, F.col("body"))
-        )
-    )
+    verdicts = with_verdict(files).select("file_id", "file_name", "verdict.*", "body")
+    checked = materialize(verdicts.withColumn("body", F.when(faulty, F.col("body"))))
     replace_parquet(checked.where(faulty), quarantine)
     return checked.drop("body")
 
 
 def field_usage(files: DataFrame) -> DataFrame:
     """How often and since when each field name occurs with each JSON type."""
-    fields = files.select("landed_at", F.inline(field_census("body")))
-    usage = fields.groupBy("level", "field_name", "json_type").agg(
-        F.sum("n").alias("n_values"),
-        F.count("*").alias("n_files"),
+    # Every field comes once for each value, and then once more for its file.
+    listed = F.posexplode(F.concat("fields", F.array_distinct("fields"))).alias("place", "field")
+    fields = with_fields(files).withColumn("n", F.array_size("fields"))
+    for_file, parts = F.col("place") >= F.col("n"), F.split("field", " ", 3)
+    counts = fields.select("landed_at", "n", listed).groupBy("field").agg(
+        F.count_if(~for_file).alias("n_values"),
+        F.count_if(for_file).alias("n_files"),
         F.min("landed_at").alias("first_landed_at"),
     )
+    named = parts[0].alias("level"), parts[2].alias("field_name"), parts[1].alias("json_type")
+    usage = counts.select(*named, "n_values", "n_files", "first_landed_at")
     name = F.col("field_name")
     in_schema = F.when(F.col("level") == "item", name.isin(*ITEM_FIELDS)).otherwise(
         name.isin(*RECEIPT_SCHEMA.names)
@@ -50,12 +46,13 @@ def field_usage(files: DataFrame) -> DataFrame:
     return usage.withColumn("in_schema", in_schema)
 
 
-def items_after_first_line(files: DataFrame) -> DataFrame:
-    """The cleaned items that follow the first receipt in files with one receipt per line."""
-    text = F.btrim("body", F.lit(" \t\r\n"))
-    first_line, rest = F.substring_index(text, "\n", 1), F.get(F.split(text, "\n", 2), 1)
-    one_per_line = files.where(rest.isNotNull() & starts_with_receipts(first_line))
-    later = one_per_line.select("file_id", F.explode(F.split(rest, "\n"))).toDF("path", "content")
+def unread_items(files: DataFrame) -> DataFrame:
+    """The cleaned items of each line that begins with a whole receipt and that a load passes over.
+
+    Every line is judged alone, so a broken one, first or not, costs none of the others.
+    """
+    lines = F.explode(F.split("unread", "\n"))
+    later = with_unread_text(files).select("file_id", lines).toDF("path", "content")
     receipts = parse_receipts(later).withColumnRenamed("source_file", "file_id")
     return clean_lines(receipts, "file_id", *SILVER_COLUMNS)
 
@@ -73,4 +70,4 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_trailing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the items that a load loses from files with one receipt per line."""
-    return items_after_first_line(read_table(spark, data_dir, "receipt_files"))
+    return unread_items(read_table(spark, data_dir, "receipt_files"))

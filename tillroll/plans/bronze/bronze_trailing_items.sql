@@ -1,9 +1,10 @@
-WITH split AS (
-    SELECT file_id, string_split(trim(body, E' \t\r\n'), E'\n') AS texts FROM receipt_files
+-- uses: first_json_values
+WITH lines AS (
+    SELECT file_id, unnest(string_split(if(objects IS NULL, text, rest), E'\n')) AS line
+    FROM first_json_values
 ), later AS (
-    SELECT file_id, try_cast(unnest(texts[2:]) AS JSON) AS receipt
-    FROM split
-    WHERE json_type(try_cast(texts[1] AS JSON)) = 'OBJECT'
+    SELECT file_id, unnest(if(value LIKE '[%', json_extract(value, '$[*]'), [value])) AS receipt
+    FROM (SELECT file_id, try_cast(trim(line) AS JSON) AS value FROM lines)
 ), items AS (
     SELECT file_id, receipt ->> 'store' AS store, receipt ->> 'purchase_date' AS purchase_date,
         unnest(json_extract(receipt, '$.purchase[*]')) AS item

@@ -40,7 +40,7 @@ class MonthlyLoad:
         unrecorded = self._files.join(self.loaded_files(), "path", "left_anti")
         batches = sorted(row.batch for row in unrecorded.select("batch").distinct().collect())
         if "" in batches:
-            raise ValueError(f"{self._bronze} has files outside its month folders")
+            raise ValueError(f"{self._bronze} has files outside month folders; use sync_folder")
         return batches
 
     def write_rows(self, batch: str) -> None:

@@ -1,6 +1,6 @@
 -- The first JSON value of each receipt file: its tokens up to where the brackets first balance.
 WITH split AS (
-    SELECT *, trim(body, E' \t\r\n') AS text,
+    SELECT *, trim(ltrim(body, chr(65279)), E' \t\r\n') AS text,
         regexp_extract_all(text, '"(?:[^"\\]|\\.)*"|[\[\]{}"]|\s+|[^"\[\]{}\s]+') AS tokens
     FROM receipt_files
 ), depths AS (
@@ -22,7 +22,7 @@ WITH split AS (
     FROM parsed
 )
 SELECT file_id, file_name, landed_at, text = '' AS is_blank, value IS NOT NULL AS is_json,
-    head <> text AS has_more,
+    head <> text AS has_more, text, text[length(head) + 1:] AS rest,
     CASE WHEN value IS NOT NULL
         AND len([e FOR e IN elements IF json_type(e) = 'OBJECT']) = len(elements)
     THEN elements END AS objects
