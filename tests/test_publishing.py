@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -14,9 +16,11 @@ from tests.odd_tables import keyword_rows
 from tillroll.jobs import all_jobs
 from tillroll.plans.gold import lines, monthly, star
 from tillroll.plans.gold.full_run import run_medallion, write_trial_row
+from tillroll.plans.silver import backfill, sync
 from tillroll.plans.silver.resumable import MonthlyLoad, rows_per_file
 from tillroll.plans.silver.upsert import merge_deliveries, merged_lines
 from tillroll.sources.database import SilverDatabase
+from tillroll.sources.datasets import replace_partitions
 from tillroll.sources.folders import OUTPUT_SETTING
 from tillroll.sources.landing import land_files
 from tillroll.sources.tables import SCHEMAS, inline_table, read_table, read_tables
@@ -76,6 +80,7 @@ def test_a_full_run_writes_one_csv_with_header_and_the_log(spark, published, tmp
 
 
 def test_a_full_run_stops_before_any_work_if_gold_is_unusable(spark, tmp_path):
+    (tmp_path / "bronze").mkdir()
     (tmp_path / "gold").touch()
     database = SilverDatabase.for_session(spark)
     with pytest.raises(NotADirectoryError):
@@ -157,19 +162,85 @@ def test_the_star_takes_another_seed_when_keys_collide(spark, monkeypatch, tmp_p
     assert_same_rows(written.joined().drop("store_key", "product_key"), rows)
 
 
-def test_a_refresh_rewrites_only_the_months_that_get_lines(spark, tmp_path):
+def test_a_refresh_rewrites_only_the_months_that_get_lines_and_only_once(spark, tmp_path):
     def frame(*rows):
         return inline_table(spark, rows, SCHEMAS["purchases"])
 
     path = str(tmp_path)
     monthly.build_monthly_totals(frame(purchase("A", 1, 1.0), purchase("A", 2, 0.004)), path)
     before = data_files(tmp_path)
-    monthly.add_to_monthly_totals(frame(purchase("A", 2, 0.004)), path)
+    for _ in range(2):
+        monthly.add_to_monthly_totals(frame(purchase("A", 2, 0.004)), path, batch_id=1)
     assert before & data_files(tmp_path) == data_files(tmp_path / "month=2024-01")
     expected = [(date(2024, 1, 1), "SOL", 1, 1.0, False), (date(2024, 2, 1), "SOL", 2, 0.01, True)]
     assert_same_rows(monthly.read_monthly_totals(spark, path), expected)
 
 
+def test_gold_gets_one_file_a_month_from_any_number_of_tasks(spark, small_dir, tmp_path):
+    purchases, revised = read_tables(spark, small_dir, "purchases", "revised_keywords")
+    lines.publish_lines(purchases.repartition(16), None, str(tmp_path))
+    n_months = len(list(tmp_path.glob("PURCHASE_MONTH=*")))
+    assert len(data_files(tmp_path)) == n_months
+    lines.reclassify_lines(str(tmp_path), revised)
+    assert len(data_files(tmp_path)) == n_months
+
+
+def test_a_load_publishes_its_counts(run, published, odd_dir):
+    n_rows = len(run("bronze_to_silver"))
+    n_files = len(records(odd_dir, "receipt_files"))
+    assert tuples(published("silver/load_report")) == [(n_files, n_rows)]
+
+
+def test_a_backfill_audits_what_it_removes_and_settles(spark, published, odd_dir, tmp_path):
+    purchases, receipts = read_tables(spark, odd_dir, "purchases", "receipts")
+    places = [str(tmp_path / name) for name in ("silver", "removed", "set_aside")]
+    backfill.store_by_month(purchases, places[0])
+    first = backfill.backfill_baskets(receipts, *places)
+    kept = tuples(first.where("origin = 'kept'").drop("origin"))
+    written = data_files(tmp_path / "silver")
+    assert backfill.backfill_baskets(receipts, *places).where("origin != 'kept'").isEmpty()
+    assert data_files(tmp_path / "silver") == written
+    assert not published("removed").isEmpty() and not published("set_aside").isEmpty()
+    assert_same_rows(kept + tuples(published("removed")), purchases)
+
+
+def test_a_flat_folder_is_synced_across_changes_and_a_stop(spark, monkeypatch, tmp_path):
+    bronze, silver = tmp_path / "bronze", str(tmp_path / "silver")
+
+    def put(name: str, n_items: int, day: int) -> None:
+        (bronze / name).write_text(json.dumps({"purchase": [None] * n_items}))
+        os.utime(bronze / name, (0, day * 86_400))
+
+    def synced() -> tuple[dict, Counter]:
+        changes = dict(tuples(sync.sync_folder(spark, str(bronze), silver)))
+        return changes, Counter(row[0] for row in tuples(sync.synced_lines(spark, silver)))
+
+    bronze.mkdir()
+    put("nota [1] ã%20:*.json", 2, day=1)
+    put("_hidden", 3, day=1)
+    put("gone.gz", 1, day=2)
+    assert synced()[1] == {"nota [1] ã%20:*.json": 2, "_hidden": 3, "gone.gz": 1}
+
+    (bronze / "gone.gz").unlink()
+    put("_hidden", 1, day=3)
+    put("new", 4, day=3)
+
+    def stop_after_one_day(rows, *target):
+        replace_partitions(rows.where(F.col("day") == date(1970, 1, 4)), *target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync, "replace_partitions", stop_after_one_day)
+        changes, _ = synced()
+    assert sorted(changes.values()) == ["added", "deleted", "overwritten", "unchanged"]
+    assert synced()[1] == {"nota [1] ã%20:*.json": 2, "_hidden": 1, "new": 4}
+
+    written = data_files(tmp_path / "silver")
+    assert set(synced()[0].values()) == {"unchanged"}
+    with pytest.raises(FileNotFoundError):
+        sync.sync_folder(spark, str(tmp_path / "typo"), silver)
+    assert data_files(tmp_path / "silver") == written
+
+
 def test_reclassified_gold_equals_a_fresh_run(spark, run, published, odd_dir, tmp_path):
     run("gold_reclassify")
     fresh = str(tmp_path / "fresh")

@@ -15,29 +15,38 @@ from tillroll.sources.scratch import store
 from tillroll.sources.tables import read_tables
 
 # The exact sum is stored beside the spend in cents, so that adding to it equals a full rebuild.
+# A month carries the number of the last batch it took in, so the two change together.
 _SCHEMA = (
-    "month string, store string, n_lines bigint, units double, spend double, refreshed boolean"
+    "month string, store string, n_lines bigint, units double, last_batch bigint, spend double"
 )
 
 
 def build_monthly_totals(lines: DataFrame, path: str) -> None:
     """Replace the dataset with the totals of the lines."""
-    replace_parquet(_totals(_contributions(lines), refreshed=False), path, ["month"])
+    replace_parquet(_totals(_contributions(lines), None), path, ["month"])
 
 
-def add_to_monthly_totals(lines: DataFrame, path: str) -> None:
-    """Add lines that it has not yet counted. Months that receive none are not read or written."""
-    added = store(_totals(_contributions(lines), refreshed=True), months=F.collect_set("month"))
-    stored = read_parquet(lines.sparkSession, path, _SCHEMA)
-    touched = stored.where(F.col("month").isin(added.metrics["months"]))
-    replace_partitions(_totals(touched.unionByName(added.frame), refreshed=True), path, ["month"])
+def add_to_monthly_totals(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch of new lines. Months that receive none are not read or written.
+
+    Batch ids must rise. A month that has taken in this batch or a later one is left as it is, so a
+    refresh can be repeated, also after it stopped between two months.
+    """
+    added = store(_totals(_contributions(lines), batch_id), months=F.collect_set("month"))
+    stored, month = read_parquet(lines.sparkSession, path, _SCHEMA), F.col("month")
+    counted = stored.where(month.isin(added.metrics["months"]) & (F.col("last_batch") >= batch_id))
+    due = set(added.metrics["months"]) - set(counted.agg(F.collect_set(month)).first()[0])
+    if due:
+        parts = stored.unionByName(added.frame).where(month.isin(due))
+        replace_partitions(_totals(parts, batch_id), path, ["month"])
 
 
 def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals, with ``refreshed`` true for months that were added to since the last build."""
     stored = read_parquet(spark, path, _SCHEMA)
     month = F.col("month").cast("date").alias("purchase_month")
-    return stored.select(month, "store", "n_lines", "spend", "refreshed")
+    refreshed = F.isnotnull("last_batch").alias("refreshed")
+    return stored.select(month, "store", "n_lines", "spend", refreshed)
 
 
 def gold_late_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +54,8 @@ def gold_late_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, receipts = read_tables(spark, data_dir, "purchases", "receipts")
     path = output_path(spark, "gold/monthly_store_totals")
     build_monthly_totals(purchases, path)
-    add_to_monthly_totals(clean_lines(receipts, "store", "purchased_at", "vl_total"), path)
+    arrived = clean_lines(receipts, "store", "purchased_at", "vl_total")
+    add_to_monthly_totals(arrived, path, batch_id=1)
     return read_monthly_totals(spark, path)
 
 
@@ -58,9 +68,9 @@ def _contributions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _totals(parts: DataFrame, *, refreshed: bool) -> DataFrame:
+def _totals(parts: DataFrame, batch_id: int | None) -> DataFrame:
     totals = parts.groupBy("month", "store").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units")
     )
-    finished = totals.withColumns({"spend": money("units"), "refreshed": F.lit(refreshed)})
-    return finished.hint("rebalance", "month")
+    finished = {"last_batch": F.lit(batch_id).cast("bigint"), "spend": money("units")}
+    return totals.withColumns(finished).hint("rebalance", "month")

@@ -16,7 +16,8 @@ def reloaded_baskets(purchases: DataFrame, min_different: int = 3) -> DataFrame:
     """The baskets in which every line occurs several times, and what the repeats add.
 
     An item can be scanned twice, but when all of ``min_different`` or more lines repeat, the whole
-    basket was loaded again. Its rarest line tells how often.
+    basket was loaded again. Its rarest line tells how often. A basket with fewer different lines
+    may be either, and is marked ``is_ambiguous``.
     """
     lines = purchases.where(present(*BASKET)).groupBy(*SILVER_COLUMNS).count()
     baskets = lines.groupBy(*BASKET).agg(
@@ -25,9 +26,9 @@ def reloaded_baskets(purchases: DataFrame, min_different: int = 3) -> DataFrame:
         F.count("*").alias("n_different"),
         F.sum(money_units("vl_total") * F.col("count")).alias("units"),
     )
-    reloaded = baskets.where((F.col("n_loads") > 1) & (F.col("n_different") >= min_different))
     surplus = F.col("units") - F.col("units") / F.col("n_loads")
-    return reloaded.withColumn("surplus_spend", money(surplus)).drop("units")
+    judged = {"surplus_spend": money(surplus), "is_ambiguous": F.col("n_different") < min_different}
+    return baskets.where(F.col("n_loads") > 1).withColumns(judged).drop("units")
 
 
 def description_repairs(purchases: DataFrame, keywords: DataFrame) -> DataFrame:
