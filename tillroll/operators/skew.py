@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tillroll.functions.columns import sum_or_zero
 from tillroll.session import broadcast_threshold, shuffle_partitions
 from tillroll.sources.scratch import Stored, row_bytes, store
 
@@ -76,11 +75,15 @@ def can_broadcast(table: Stored) -> bool:
 def shippable(frame: DataFrame, max_rows: int = MAX_SHIPPED_ROWS) -> pa.Table | None:
     """All rows of a frame that is small enough to send to every task; None for a larger one.
 
-    The rows are measured in the cluster, and only fetched if they fit.
+    A row above its share of the limit is at first only measured, so no more than the limit is ever
+    fetched.
     """
-    some = frame.limit(max_rows + 1)
-    n_rows, n_bytes = some.agg(F.count("*"), sum_or_zero(row_bytes(frame))).first()
-    return some.toArrow() if n_rows <= max_rows and n_bytes <= broadcast_limit(frame) else None
+    some, limit, size = frame.limit(max_rows + 1), broadcast_limit(frame), row_bytes(frame)
+    if_modest = F.when(size <= limit // (max_rows + 1), F.struct("*"))
+    sizes, rows = some.select(size, if_modest).toArrow().columns
+    if len(sizes) > max_rows or sizes.to_numpy().sum() > limit:
+        return None
+    return some.toArrow() if rows.null_count else pa.table(rows.flatten(), names=frame.columns)
 
 
 def lookup_join(

@@ -73,7 +73,8 @@ def segment_baskets(profiles: DataFrame, n_segments: int = 6, seed: int = 0) ->
     def squared_gap(_: Column, share: Column, mean: Column) -> Column:
         return (F.coalesce(share, F.lit(0.0)) - mean) ** 2
 
-    placed = lookup_join(assigned, _mean_profiles(assigned), ["segment"])
+    # The means are no larger than the centres, which k-means has sent to every executor already.
+    placed = assigned.join(F.broadcast(_mean_profiles(assigned)), "segment")
     gaps = F.map_values(F.map_zip_with("profile", "mean", squared_gap))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
     return placed.select(*profiles.drop("profile").columns, "segment", distance.alias("distance"))
