@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashing_columns
+from tillroll.llm import spot_signatures as module
 from tillroll.llm.spot_signatures import ANCHORS, likeness, match_fingerprints, spot_signatures
 from tillroll.operators import skew
 from tillroll.sources.tables import inline_table
@@ -64,13 +65,44 @@ def test_the_matcher_loses_no_link(spark, configure, monkeypatch, threshold, bro
     docs = with_clashing_columns(frame(spark, rows))
     found = match_fingerprints(docs.withColumn("signatures", spot_signatures("text")), threshold)
 
-    classes = {}
-    members = [(n, classes.setdefault(chains(text), n)) for n, text in rows if n is not None]
-    links = [(classes[a], classes[b], jaccard(a, b)) for a, b in combinations(classes, 2)]
-    assert_same_rows(found.members, members)
-    assert_same_rows(found.links, [link for link in links if link[2] >= threshold])
+    groups = {chains(text): {chains(text)} for _, text in rows}
+    for a, b in combinations(groups, 2):
+        if jaccard(a, b) >= threshold:
+            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    ids = {own: [n for n, text in rows if n is not None and chains(text) == own] for own in groups}
+    reached = ((n, sum((ids[other] for other in groups[chains(text)]), [])) for n, text in rows)
+    assert_same_rows(found, [(n, min(others, default=None)) for n, others in reached])
+
+
+def test_links_that_bypass_a_buckets_most_typical_set_are_found(spark):
+    draw = random.Random(1)
+    sets = [frozenset(draw.sample(range(16), draw.randint(5, 10))) for _ in range(300)]
+    rows = [(n, sorted(own)) for n, own in enumerate(sets)]
+    first = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if jaccard(sets[a], sets[b]) >= 0.8:
+            low, high = sorted((first[a], first[b]))
+            first = [low if label == high else label for label in first]
+    found = match_fingerprints(inline_table(spark, rows, "doc_id long, signatures array<long>"))
+    assert 100 < len(set(first)) < 280
+    assert_same_rows(found, enumerate(first))
+
+
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
+    n_pairs, links = [], module._links
+
+    def counted(pairs, *arguments):
+        n_pairs.append(pairs.select("a.set", "b.set").distinct().count())
+        return links(pairs, *arguments)
+
+    monkeypatch.setattr(module, "_links", counted)
+    words = prose(1, 300).split()
+    rows = [(n, " ".join([*words[: n % 300], f"x{n}", *words[n % 300 :]])) for n in range(1500)]
+    found = match_fingerprints(frame(spark, rows).withColumn("signatures", spot_signatures("text")))
+    assert_same_rows(found, [(n, 0) for n in range(1500)])
+    assert sum(n_pairs) < 20 * len(rows)
 
 
 def test_no_fingerprints_give_no_matches(spark):
     found = match_fingerprints(frame(spark, []).withColumn("signatures", spot_signatures("text")))
-    assert found.members.count() == found.links.count() == 0
+    assert found.isEmpty()

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,13 +31,6 @@ ANCHORS = frozenset(" ".join(COMMON_WORDS.values()).split())
 _ROUNDING = 1e-9
 
 
-class Matches(NamedTuple):
-    """``members`` are ``(doc_id, class_id)``, ``links`` ``(left_id, right_id, likeness)``."""
-
-    members: DataFrame
-    links: DataFrame
-
-
 def spot_signatures(
     text: ColumnOrName,
     *,
@@ -88,61 +80,109 @@ def likeness(left: ColumnOrName, right: ColumnOrName, threshold: float) -> Colum
     return F.coalesce(F.when(_lengths_allow(a, b, threshold), exact), F.lit(0.0))
 
 
-def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> Matches:
-    """All pairs of ``(doc_id, signatures)`` rows whose likeness reaches the threshold.
+def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(doc_id, class_id)`` for each row of ``(doc_id, signatures)``.
 
-    Documents with equal fingerprints form a class, named by its smallest id, and links join
-    classes, the smaller id on the left. Rows with a null id are left out.
+    Two documents are linked if their likeness reaches the threshold. ``class_id`` is the smallest
+    id that a chain of links reaches, the row's own included, and null only if all those ids are.
 
-    Two sets meet only in the same or a neighbouring length partition, and only on a signature that
-    is rare enough to leave both the overlap they need. So a passage that many documents share
-    pairs none of them, unless it is most of what they hold.
+    Sets meet in buckets, by length partition and by a signature rare enough to leave them the
+    overlap they need. Each is first compared with its bucket's most typical set, and after that
+    only with sets that it is not yet connected to. So no link is lost, and a crowd of near copies
+    costs its size and not its square.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    named = fingerprints.select("doc_id", "signatures").dropna()
-    keyed = materialize(named.withColumn("set", F.unhex(F.md5(F.col("signatures").cast("string")))))
-    one_each = F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures")
-    classes = store(keyed.groupBy("set").agg(*one_each))
-    members = lookup_join(keyed.select("set", "doc_id"), classes.select("set", "class_id"), ["set"])
-
-    pairs = _candidates(_prefixes(classes.frame, threshold), threshold)
-    for side in ("left", "right"):
-        sets = classes.select(F.col("set").alias(f"{side}_set"), F.struct("*").alias(side))
-        pairs = lookup_join(materialize(pairs), sets, [f"{side}_set"])
-    links = pairs.select(
-        F.least("left.class_id", "right.class_id").alias("left_id"),
-        F.greatest("left.class_id", "right.class_id").alias("right_id"),
-        likeness("left.signatures", "right.signatures", threshold).alias("likeness"),
-    )
-    return Matches(members.select("doc_id", "class_id"), links.where(F.col("likeness") > 0))
-
-
-def _prefixes(classes: DataFrame, threshold: float) -> Stored:
-    """Each set's rarest shared signatures, with how many of its own remain from there on."""
+    digest = F.unhex(F.md5(F.col("signatures").cast("string"))).alias("digest")
+    rows = materialize(fingerprints.select("doc_id", "signatures", digest))
+    one_each = F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures")
+    different = rows.groupBy("digest").agg(*one_each)
+    sets = store(different.withColumn("set", F.monotonically_increasing_id()))
+
+    buckets = _buckets(sets.frame, threshold)
+    labels = store(buckets.select("set", F.col("set").alias("label")).distinct())
+    for candidates in (_with_most_typical, _across_classes):
+        pairs = candidates(lookup_join(buckets, labels, ["set"]))
+        labels = _merged(labels, _links(pairs, sets, threshold))
+
+    labelled = lookup_join(sets.frame, labels, ["set"], "left")
+    labelled = labelled.select("digest", "doc_id", F.coalesce("label", "set").alias("label"))
+    firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    classes = lookup_join(labelled, firsts, ["label"]).select("digest", "class_id")
+    return lookup_join(rows.drop("signatures"), classes, ["digest"], "left").drop("digest")
+
+
+def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set under its rarest shared signatures, with how many of its own remain from there on.
+
+    A passage that many documents share comes last, so it brings together only those that hold
+    little else. A set goes into its own length partition and the next.
+    """
     length, signature = F.array_size("signatures"), F.explode("signatures")
-    postings = classes.select("set", length.alias("length"), signature.alias("signature"))
+    postings = sets.select("set", length.alias("length"), signature.alias("signature"))
     shared = postings.groupBy("signature").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), F.desc("signature"))
-    ranked = lookup_join(postings, shared, ["signature"]).select(
-        *postings.columns, F.row_number().over(commonest_first).alias("remaining")
-    )
-    return store(ranked.where(F.col("remaining") >= F.col("length") * threshold - _ROUNDING))
+    ranked = lookup_join(postings, shared, ["signature"])
+    ranked = ranked.withColumn("remaining", F.row_number().over(commonest_first))
+    rarest = ranked.where(F.col("remaining") >= F.col("length") * threshold - _ROUNDING)
 
-
-def _candidates(prefixes: Stored, threshold: float) -> DataFrame:
-    """``(left_set, right_set)``, the shorter on the left, once for each pair that is not pruned."""
     partition = _length_partition(F.col("length"), threshold)
-    entry = F.struct("length", "set", "remaining")
-    nearby = F.explode(F.array(partition, partition + 1))
-    shorter = prefixes.frame.select("signature", nearby.alias("partition"), entry.alias("a"))
-    longer = prefixes.select("signature", partition.alias("partition"), entry.alias("b"))
+    bucket = F.explode(F.array(*(F.xxhash64("signature", partition + n) for n in (0, 1))))
+    return materialize(rarest.select(bucket.alias("bucket"), "set", "length", "remaining"))
+
 
+def _entry() -> Column:
+    return F.struct("set", "label", "length", "remaining")
+
+
+def _with_most_typical(entries: DataFrame) -> DataFrame:
+    """``(a, b)``: each entry with the one of its bucket that has the least of its own."""
+    typical = F.max_by(_entry(), F.struct(F.col("remaining") / F.col("length"), "set"))
+    leaders = entries.groupBy("bucket").agg(typical.alias("b"))
+    return lookup_join(entries.select("bucket", _entry().alias("a")), leaders, ["bucket"])
+
+
+def _across_classes(entries: DataFrame) -> DataFrame:
+    """``(a, b)``: each entry with those of its bucket that are outside the largest class there."""
+    sizes = entries.groupBy("bucket", "label").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("label", "count").alias("label"))
+    others = lookup_join(entries, largest, ["bucket", "label"], "left_anti")
+    left, right = (side.select("bucket", _entry()) for side in (entries, others))
+    return lookup_join(left.toDF("bucket", "a"), right.toDF("bucket", "b"), ["bucket"])
+
+
+def _links(pairs: DataFrame, sets: Stored, threshold: float) -> DataFrame:
+    """The labels ``(a, b)`` of the pairs that survive pruning and then prove alike."""
     a, b = F.col("a"), F.col("b")
-    possible = (a < b) & _lengths_allow(a.length, b.length, threshold)
+    possible = (a.label != b.label) & _lengths_allow(a.length, b.length, threshold)
     possible &= F.least(a.remaining, b.remaining) >= _needed_overlap(a.length, b.length, threshold)
-    met = lookup_join(shorter, longer, ["signature", "partition"]).where(possible)
-    return met.select(a.set.alias("left_set"), b.set.alias("right_set")).distinct()
+    distinct = pairs.where(possible).select(a.label, b.label, a.set, b.set)
+    pairs = materialize(distinct.toDF("a", "b", "left_set", "right_set").distinct())
+    for side in ("left", "right"):
+        own = sets.select(F.col("set").alias(f"{side}_set"), F.col("signatures").alias(side))
+        pairs = lookup_join(pairs, own, [f"{side}_set"])
+    return pairs.where(likeness("left", "right", threshold) > 0).select("a", "b")
+
+
+def _merged(labels: Stored, links: DataFrame) -> Stored:
+    """Give linked labels one name, by moving each onto its first neighbour in a random order."""
+    edges, seed = store(links.distinct()), 0
+    while edges.n_rows:
+        drawn = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in "ab")
+        ends = edges.frame.withColumn("node", F.explode(F.array("a", "b")))
+        moves = store(ends.groupBy("node").agg(F.min(F.least(*drawn))["to"].alias("to")))
+        replaced = labels, edges, moves
+        labels = store(_moved(labels.frame, moves, "label"))
+        moved = _moved(_moved(edges.frame, moves, "a"), moves, "b")
+        edges, seed = store(moved.where(F.col("a") != F.col("b")).distinct()), seed + 1
+        for table in replaced:
+            table.discard()
+    return labels
+
+
+def _moved(frame: DataFrame, moves: Stored, column: str) -> DataFrame:
+    joined = lookup_join(frame, moves.select(F.col("node").alias(column), "to"), [column], "left")
+    return joined.withColumn(column, F.coalesce("to", column)).drop("to")
 
 
 def _length_partition(length: Column, threshold: float) -> Column:
