@@ -81,7 +81,7 @@ def test_the_shards_are_plain_zstandard_streams(written, tmp_path):
 
 
 def test_one_document_is_read_from_its_own_frame_and_damage_is_noticed(spark, written, tmp_path):
-    reopened = TokenStore.open(written.path)
+    reopened = TokenStore.open(spark, str(tmp_path / "a store"))
     entry = reopened.index(spark).where("doc_id = 18").first()
     shard: Path = tmp_path / "a store" / "shards" / entry.shard
     content = bytearray(shard.read_bytes())

@@ -7,6 +7,7 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillroll.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, trai
 from tillroll.llm.training import in_fold, settled_labels
 from tillroll.llm.url_filter import RULES_SCHEMA, judge_urls
 from tillroll.llm.warc import read_archive, write_archive
-from tillroll.sources.folders import replay_folder
+from tillroll.sources.folders import output_path
 from tillroll.sources.splits import spread
 from tillroll.sources.tables import inline_table
 
@@ -60,7 +61,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC bundles, and describe each record as it reads back."""
-    path = replay_folder(spark, "warc")
+    path = _new_output(spark, "warc")
     write_archive(corpus_table(spark, data_dir, "pages"), path)
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     return read_archive(spark, path).select(*columns)
@@ -142,12 +143,16 @@ def publish_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """
     spark = docs.sparkSession
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    written = write_token_store(docs, replay_folder(spark, "tokens"), tokenizer, END_ID)
+    written = write_token_store(docs, _new_output(spark, "tokens"), tokenizer, END_ID)
     n_tokens = (F.length("ids") / 4).cast("bigint").alias("n_tokens")
     checksum = F.crc32("ids").alias("ids_crc32")
     return written.read(spark).select("doc_id", "start", n_tokens, checksum)
 
 
+def _new_output(spark: SparkSession, name: str) -> str:
+    return output_path(spark, f"corpus/{name}-{uuid.uuid4().hex}")
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

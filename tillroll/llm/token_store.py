@@ -39,6 +39,7 @@ from tillroll.llm.training import seeded_sample
 from tillroll.operators.ordered import scan_in_order
 from tillroll.operators.skew import lookup_join
 from tillroll.session import shuffle_partitions
+from tillroll.sources.folders import qualified
 from tillroll.sources.scratch import store
 from tillroll.sources.task_files import new_file, open_file
 
@@ -65,10 +66,11 @@ class TokenStore:
     dictionary_sha256: str
 
     @classmethod
-    def open(cls, path: str) -> TokenStore:
+    def open(cls, spark: SparkSession, path: str) -> TokenStore:
         """The store in a folder. One whose writing did not finish has no manifest, and raises."""
-        with open_file(f"{path}/manifest.json") as file:
-            return cls(path, **json.loads(file.read()))
+        folder = qualified(spark, path)
+        with open_file(f"{folder}/manifest.json") as file:
+            return cls(folder, **json.loads(file.read()))
 
     def index(self, spark: SparkSession) -> DataFrame:
         """``(doc_id, start, n_tokens, shard, offset, n_bytes)`` of every document."""
