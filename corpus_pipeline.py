@@ -13,7 +13,7 @@ from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.jobs import corpus_table, publish_token_ids, toxicity_model, weighted_mix
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.toxicity import drop_toxic
-from tillroll.sources.folders import remove_own_folder, scratch_folder
+from tillroll.sources.folders import remove_own_folder, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads the Parquet that the one before it wrote."""
     docs, previous = corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark)
-        result.write.mode("append").parquet(folder)
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder)
         if previous is not None:
             remove_own_folder(spark, previous)
         docs, previous = spark.read.schema(result.schema).parquet(folder), folder
