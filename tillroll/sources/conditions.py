@@ -12,12 +12,14 @@ def sql_text(text: str) -> str:
 
 def contains_like(column: str, pattern: str) -> str:
     """The lower-cased column fits a pattern from ``functions.patterns.like_pattern``."""
-    return fits_expression(column, sql_text(pattern))
+    if set(pattern) == {"%"}:
+        return f'"{column}" IS NOT NULL'
+    return fits_expression(column, sql_text(pattern), has_escapes="\\" in pattern)
 
 
-def fits_expression(column: str, expression: str) -> str:
+def fits_expression(column: str, expression: str, *, has_escapes: bool = True) -> str:
     """Like ``contains_like``, for a pattern that an SQL expression gives."""
-    return f"LOWER(\"{column}\") LIKE {expression} ESCAPE '\\'"
+    return f'LOWER("{column}") LIKE {expression}' + (" ESCAPE '\\'" if has_escapes else "")
 
 
 def any_of(conditions: Sequence[str]) -> str:

@@ -19,6 +19,7 @@ _BOOT_PROPERTIES = {
     "derby.system.durability": "test",
     "derby.storage.logSwitchInterval": "100000000",
     "derby.storage.checkpointInterval": "100000000",
+    "derby.storage.logBufferSize": "4194304",
     "derby.storage.pageCacheSize": "16000",
     "derby.storage.sortBufferMax": "1000000",
     "derby.storage.indexStats.auto": "false",
