@@ -26,6 +26,7 @@ def random_baskets(n_items: int, n_baskets: int) -> list[list[str]]:
 @pytest.mark.parametrize("min_baskets, block", [(5, 256), (3, 3), (5, 6), (1, 4)])
 def test_frequent_pairs_with_baskets_that_hold_everything(spark, monkeypatch, min_baskets, block):
     monkeypatch.setattr(pairs, "MEMBERS_PER_BLOCK", block)
+    monkeypatch.setattr(pairs, "MEMBERS_PER_ROW", block)
     baskets = random_baskets(60, 200)
     baskets += [sorted({item for basket in baskets for item in basket})] * 3
     singles = Counter(item for basket in baskets for item in basket)
@@ -43,12 +44,12 @@ def test_frequent_pairs_with_baskets_that_hold_everything(spark, monkeypatch, mi
 def test_huge_baskets_that_barely_overlap_form_few_pairs(spark, monkeypatch):
     n_formed, tally = [], pairs._tally
     monkeypatch.setattr(pairs, "_tally", lambda rows: n_formed.append(rows.count()) or tally(rows))
-    huge = [(str(n), f"{n}/{k}") for n in range(10) for k in range(600)]
+    huge = [(str(n), f"{n}/{k}") for n in range(10) for k in range(2000)]
     huge += [(str(n), item) for n in range(10) for item in "ab"]
     # Four baskets of its own make every item frequent.
     single = [(f"{item} {n}", item) for _, item in huge if "/" in item for n in range(4)]
     frame = store(inline_table(spark, huge + single, "basket string, item string")).frame
-    assert tuples(pairs.frequent_pairs(frame, ["basket"], 5)) == [("a", "b", 10, 10, 10, 24_010)]
+    assert tuples(pairs.frequent_pairs(frame, ["basket"], 5)) == [("a", "b", 10, 10, 10, 80_010)]
     assert n_formed == [6]
 
 

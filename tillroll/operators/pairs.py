@@ -14,6 +14,7 @@ from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import Stored, materialize, store
 
 MEMBERS_PER_BLOCK = 256
+MEMBERS_PER_ROW = 1024
 
 
 def tiled_pairs(members: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
     ``contents`` has one row per basket and ``item`` and is read several times. The result is
     ``(item_a, item_b, n_both, n_a, n_b, n_baskets)`` with ``item_a < item_b``.
 
-    Items in too few baskets are dropped first. A basket with up to ``MEMBERS_PER_BLOCK`` of the
+    Items in too few baskets are dropped first. A basket with up to ``MEMBERS_PER_ROW`` of the
     others is then paired inside its own row. Larger ones are pruned without losing a pair, so that
     a basket that holds much of the table costs its size and not its square.
     """
@@ -59,7 +60,7 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
     )
     numbered = lookup_join(contents, items, ["item"], "left")
     numbered = numbered.select(F.struct(*basket).alias("group"), "id")
-    is_large = F.col("size") > MEMBERS_PER_BLOCK
+    is_large = F.col("size") > MEMBERS_PER_ROW
     sizes = numbered.groupBy("group").agg(F.count("id").alias("size"))
     baskets = store(sizes, n_large=F.count_if(is_large))
 

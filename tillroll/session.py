@@ -6,13 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_JAVA_OPTIONS = (
+    # JDBC passes times through the JVM's own zone, which must have no daylight-saving gaps.
+    "-Duser.timezone=UTC",
+    # Starting with room to spare saves the full collections that growing would take.
+    "-XX:+UseParallelGC -XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m",
+    # Short jobs gain little from optimising every warm method, and the compiler takes their cores.
+    "-XX:Tier4InvocationThreshold=50000 -XX:Tier4CompileThreshold=100000",
+)
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine. Jobs run on any session; this one is a convenience."""
     defaults = {
         "spark.driver.memory": "8g",
-        # JDBC passes times through the JVM's own zone, which must have no daylight-saving gaps.
-        "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC -XX:+UseParallelGC",
+        "spark.driver.defaultJavaOptions": " ".join(_JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         # A run of several jobs compiles far more than the 100 classes that Spark would keep.

@@ -89,7 +89,9 @@ def row_bytes(frame: DataFrame) -> Column:
 
 
 def _written(folder: str, frame: DataFrame) -> DataFrame:
-    frame.write.mode("append").parquet(folder)
+    # Nothing reads a scratch table before its job has ended, so it needs no marker file.
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    frame.write.mode("append").options(**unmarked).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
