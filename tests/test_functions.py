@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.odd_tables import VALID_KEY
-from tillroll.functions import amounts, dates, fiscal, json_audit, patterns, text
+from tillroll.functions import amounts, dates, fiscal, patterns, text
+from tillroll.operators import json_audit
 from tillroll.sources.tables import inline_table
 
 
@@ -158,7 +159,7 @@ def test_constant_patterns_agree_with_like(spark):
     assert all(all(row) for (row,) in tuples(frame.select(F.array(*agree))))
 
 
-def test_file_verdict(assert_maps):
+def test_file_verdict(spark):
     table = {
         " \n": ("empty", 0, 0),
         **dict.fromkeys(['{"a": NaN}', '{"a": 1,}', "{'a': 1}", "[" * 10**5], ("malformed", 0, 0)),
@@ -168,10 +169,13 @@ def test_file_verdict(assert_maps):
         '{"purchase": 1, "purchase": [{}]}': ("ok", 1, 1),
         "[]": ("ok", 0, 0),
     }
-    assert_maps(json_audit.file_verdict, table)
+    judged = json_audit.with_verdict(inline_table(spark, zip(table), "body string"))
+    assert dict(tuples(judged)) == table
 
 
-def test_field_census_takes_the_last_of_a_repeated_name(assert_maps):
-    body = '{"a": 1, "\\u0061": null, "purchase": [{"b": {"deep": 1}}, {"b": {}}, 3]}'
-    fields = [("receipt", "a", "null", 1), ("receipt", "purchase", "array", 1)]
-    assert_maps(json_audit.field_census, {body: [*fields, ("item", "b", "object", 2)]})
+def test_field_census_takes_the_last_of_a_repeated_name(spark):
+    rest = '"\\u0061": null, "purchase": [{"b c": {"deep": 1}}, {"b c": {}}, 3]}'
+    bodies = [('{"a": 1, ' + rest,), ("{" + rest,)]
+    fields = ("receipt null a", "receipt array purchase", "item object b c", "item object b c")
+    found = json_audit.with_fields(inline_table(spark, bodies, "body string"))
+    assert tuples(found.select("fields")) == [(fields,)] * 2
