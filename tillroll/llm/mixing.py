@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero
@@ -199,19 +199,30 @@ def _targets(
 
 
 def _rules(draws: DataFrame, quotas: DataFrame) -> Stored:
-    """For each class, the last draw that is taken once more, and for how many of its rows."""
-    ranked = scan_in_order(draws.drop("doc_id"), _CLASS, ["draw"], running={"up_to": F.col("n")})
-    before, last = F.col("up_to") - F.col("n"), F.greatest("extra", F.lit(1))
-    at_limit = lookup_join(ranked, quotas, _CLASS).where(last.between(before + 1, F.col("up_to")))
-    rules = at_limit.select(
-        *(*_CLASS, "source_size", "target", "passes"),
-        F.col("draw").alias("last_draw"),
-        F.col("n").alias("n_last"),
-        (F.col("extra") - before).alias("n_last_taken"),
-    )
+    """For each class, the last draw that is taken once more, and for how many of its rows.
+
+    Draws are first only counted by their leading byte. Just the band in which the quota runs out is
+    then put in order, so no class is ever sorted, however many documents it has.
+    """
+    banded = draws.select(*_CLASS, F.shiftright("draw", 56).alias("band"), "draw", "n")
+    bands = banded.groupBy(*_CLASS, "band").agg(F.sum("n").alias("n"))
+    bands = bands.withColumn("up_to", F.sum("n").over(Window.partitionBy(_CLASS).orderBy("band")))
+    last_bands = _where_quota_ends(lookup_join(bands, quotas, _CLASS)).drop("n")
+
+    inside = materialize(lookup_join(banded, last_bands, [*_CLASS, "band"]).drop("band"))
+    ranked = scan_in_order(inside, _CLASS, ["draw"], running={"up_to": F.col("n")})
+    names = {"draw": "last_draw", "n": "n_last", "extra": "n_last_taken"}
+    rules = _where_quota_ends(ranked).withColumnsRenamed(names)
     return store(rules, n_parted=F.count_if(_parts_copies()))
 
 
+def _where_quota_ends(ranked: DataFrame) -> DataFrame:
+    """Each class's row in which ``extra`` runs out, or its first, with what is left for it."""
+    before = F.col("up_to") - F.col("n")
+    is_last = F.greatest("extra", F.lit(1)).between(before + 1, F.col("up_to"))
+    return ranked.where(is_last).withColumn("extra", F.col("extra") - before).drop("up_to")
+
+
 def _parts_copies() -> Column:
     """Whether a rule takes only some of several rows that are exactly alike."""
     return F.col("n_last_taken").between(1, F.col("n_last") - 1)
