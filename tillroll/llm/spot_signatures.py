@@ -89,7 +89,7 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = 0.8) -> DataF
     Sets meet in buckets, by length partition and by a signature rare enough to leave them the
     overlap they need. Each is first compared with its bucket's most typical set, and after that
     only with sets that it is not yet connected to. So no link is lost, and a crowd of near copies
-    costs its size and not its square.
+    costs its size and not its square. Only unconnected sets of one bucket still meet pair by pair.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
