@@ -17,7 +17,7 @@ from tillroll.llm.jobs import quality_scores, toxicity_scores
 from tillroll.llm.quality import FactorisationMachine, fit_machine, score_quality, train_quality
 from tillroll.llm.sparse import FEATURES_TYPE, SparseRows
 from tillroll.llm.toxicity import drop_toxic, train_toxicity
-from tillroll.llm.training import fetch_examples, seeded_sample
+from tillroll.llm.training import fit_on_sample, seeded_sample
 from tillroll.llm.words import WordHasher, split_words
 
 JOBS = {"quality": (quality_scores, 5, 0), "toxic": (toxicity_scores, 4, 2)}
@@ -113,8 +113,11 @@ def test_quality_can_depend_on_how_metadata_and_text_go_together(spark):
 
 
 def test_the_training_sample_keeps_its_bounds(spark):
+    def sizes(rows, labels):
+        return len(labels), len(rows.values)
+
     docs = spark.range(3000).select((F.col("id") % 1000).alias("doc_id"), F.lit(1).alias("label"))
     features = F.struct(F.lit([1, 2, 3]), F.lit([1.0, 1.0, 1.0])).cast(FEATURES_TYPE)
     sample = seeded_sample(docs.distinct(), 50, seed=0)
-    assert len(fetch_examples(docs, sample, features, max_entries=10_000)[1]) == 50
-    assert len(fetch_examples(docs, sample, features, max_entries=32)[1]) == 10
+    for max_entries, expected in [(10_000, (50, 150)), (32, (10, 30)), (2, (0, 0))]:
+        assert fit_on_sample(docs, sample, features, max_entries, sizes) == expected

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.sparse import FEATURES_TYPE, SparseRows, sigmoid
 from tillroll.llm.texts import text_function, text_or_empty
-from tillroll.llm.training import MAX_SAMPLE_ENTRIES, Adam, fetch_examples, seeded_sample
+from tillroll.llm.training import MAX_SAMPLE_ENTRIES, Adam, fit_on_sample, seeded_sample
 from tillroll.llm.words import WordHasher, Words, all_characters, code_points
 
 # Metadata that every document has: its size, in powers of four.
@@ -79,16 +79,18 @@ def train_quality(
         features_of = _Features()
         return lambda texts, categories: features_of(texts, categories).to_arrow()
 
+    def fit(rows: SparseRows, targets: np.ndarray) -> tuple:
+        statistics = rows.values[rows.columns < _N_STATISTICS].reshape(-1, _N_STATISTICS)
+        seen = statistics if len(targets) else np.zeros((1, _N_STATISTICS), np.float32)
+        means, spreads = seen.mean(axis=0), seen.std(axis=0) + 0.02
+        standardised = _standardised(rows, means, spreads)
+        return means, spreads, *fit_machine(standardised, targets, _N_FEATURES, rank, seed)
+
     function = text_function(docs.sparkSession, prepare, FEATURES_TYPE)
     sample = seeded_sample(labels.select("doc_id", "label").dropna(), max_examples, seed)
     features = function(text_or_empty(), _categories(metadata))
-    rows, targets = fetch_examples(docs, sample, features, max_entries)
-
-    statistics = rows.values[rows.columns < _N_STATISTICS].reshape(-1, _N_STATISTICS)
-    seen = statistics if len(targets) else np.zeros((1, _N_STATISTICS), np.float32)
-    means, spreads = seen.mean(axis=0), seen.std(axis=0) + 0.02
-    machine = fit_machine(_standardised(rows, means, spreads), targets, _N_FEATURES, rank, seed)
-    return QualityModel(machine, means, spreads, dict(metadata))
+    means, spreads, *machine = fit_on_sample(docs, sample, features, max_entries, fit)
+    return QualityModel(FactorisationMachine(*machine), means, spreads, dict(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

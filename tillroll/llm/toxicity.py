@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.sparse import FEATURES_TYPE, SparseRows, sigmoid
 from tillroll.llm.texts import text_function, text_or_empty
-from tillroll.llm.training import MAX_SAMPLE_ENTRIES, Adam, fetch_examples, seeded_sample
+from tillroll.llm.training import MAX_SAMPLE_ENTRIES, Adam, fit_on_sample, seeded_sample
 from tillroll.llm.words import WordHasher
 
 THRESHOLD = 0.3
@@ -70,8 +71,8 @@ def train_toxicity(
 
     both = sample(confirmed, 1, max_confirmed).union(sample(docs, 0, max_unlabelled))
     features = text_function(docs.sparkSession, prepare, FEATURES_TYPE)(text_or_empty())
-    rows, labels = fetch_examples(docs.select("doc_id", "text"), both, features, max_entries)
-    return fit_positive_unlabelled(rows, labels == 1, prior)
+    fit = partial(_fit_positive_unlabelled, prior)
+    return ToxicityModel(*fit_on_sample(docs, both, features, max_entries, fit))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,11 +85,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
-def fit_positive_unlabelled(rows: SparseRows, confirmed: np.ndarray, prior: float) -> ToxicityModel:
-    """Minimise the non-negative, prior-corrected risk under the sigmoid loss."""
+def _fit_positive_unlabelled(prior: float, rows: SparseRows, labels: np.ndarray) -> tuple:
+    """A model's fields, from minimising the non-negative risk under the sigmoid loss."""
+    confirmed = labels == 1
     n_confirmed, n_unlabelled = int(confirmed.sum()), int((~confirmed).sum())
     if not (n_confirmed and n_unlabelled and prior):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
+        return np.empty(0, np.int64), np.empty(0), -math.inf
 
     columns = _telling_columns(rows, confirmed, prior)
     entries = np.flatnonzero(np.isin(rows.columns, columns, kind="table"))
@@ -111,7 +113,7 @@ def fit_positive_unlabelled(rows: SparseRows, confirmed: np.ndarray, prior: floa
         np.maximum(words.weights, 0, out=words.weights)
         np.minimum(bias.weights, _MAX_BIAS, out=bias.weights)
     used = words.weights > 0
-    return ToxicityModel(columns[used], words.weights[used], float(bias.weights[0]))
+    return columns[used], words.weights[used], float(bias.weights[0])
 
 
 def _telling_columns(rows: SparseRows, confirmed: np.ndarray, prior: float) -> np.ndarray:

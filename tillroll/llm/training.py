@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.packing import Batches, map_to_rows
 from tillroll.llm.sparse import SparseRows
-from tillroll.sources.scratch import store
+from tillroll.sources.scratch import materialize
 
 MAX_SAMPLE_ENTRIES = 8_000_000
 
@@ -36,26 +41,38 @@ def seeded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     return likely.distinct().orderBy("draw").limit(max_rows)
 
 
-def fetch_examples(
-    docs: DataFrame, sample: DataFrame, features: Column, max_entries: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a ``seeded_sample`` of ``(doc_id, label)``, for fitting in NumPy.
+def fit_on_sample(
+    docs: DataFrame,
+    sample: DataFrame,
+    features: Column,
+    max_entries: int,
+    fit: Callable[[SparseRows, np.ndarray], tuple],
+) -> tuple:
+    """What ``fit`` makes of the features and labels of a ``seeded_sample`` of ``(doc_id, label)``.
 
+    The fit runs in a task, and only its result, a plain tuple of numbers and arrays, is fetched.
     Whole documents are taken in the sample's order until they hold ``max_entries`` features, so
     long texts cannot overfill memory. Of rows that share an id, one is taken.
     """
-    ids = F.broadcast(docs.sparkSession.createDataFrame(sample.toArrow(), sample.schema))
+
+    def run(batches: Batches) -> Iterator[tuple[bytes]]:
+        taken, n_entries = [], 0
+        for batch in batches:
+            totals = n_entries + np.cumsum(batch["columns"].value_lengths().to_numpy())
+            taken.append(batch.filter(totals <= max_entries))
+            n_entries = totals[-1]
+        table = pa.Table.from_batches(taken)
+        yield (pickle.dumps(fit(SparseRows.from_arrow(table), table["label"].to_numpy())),)
+
+    ids = F.broadcast(materialize(sample))
     chosen = docs.join(ids, "doc_id", "left_semi").select("doc_id", features.alias("features"))
     one_each = chosen.groupBy("doc_id").agg(F.min("features").alias("features"))
-    examples = store(one_each.join(ids, "doc_id").select("label", "draw", "features.*"))
-
-    sizes = examples.frame.select("draw", F.array_size("columns").alias("n")).toArrow()
-    sizes = sizes.sort_by("draw")
-    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) <= max_entries]
-    within = examples.frame.where(F.col("draw") <= float(fitting.max(initial=-1.0)))
-    table = within.toArrow().sort_by("draw")
-    examples.discard()
-    return SparseRows.from_arrow(table), table["label"].to_numpy()
+    examples = one_each.join(ids, "doc_id").select("label", "draw", "features.*")
+    in_order = examples.repartition(1).sortWithinPartitions("draw")
+    if fitted := map_to_rows(in_order, run, "result binary").collect():
+        return pickle.loads(fitted[0].result)
+    nothing = np.empty(0, np.int64)
+    return fit(SparseRows.counting(nothing, nothing, 0), nothing)
 
 
 class Adam:
