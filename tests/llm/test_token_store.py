@@ -24,7 +24,7 @@ from tillroll.llm.token_store import TokenStore, write_token_store
 from tillroll.llm.tokenizing import TextEncoder
 
 DOCUMENTS = [(n, prose(n, 20 + n % 50)) for n in reversed(range(400))]
-TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000«“、é🛒.1a'", "  ", " the", "'s", "ll"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000«“、é🛒.,1a'", "  ", " the", "'s", "ll"]
 
 
 @cache
@@ -54,6 +54,15 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name, texts):
     assert [ids.tolist() for ids in found] == [ids_of(text, name) for text in texts]
 
 
+def test_a_full_memory_of_pieces_stops_growing_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tillroll.llm.tokenizing.REMEMBERED_BYTES", 1000)
+    encode, n_known = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8")), set()
+    for text in (prose(1, 300), prose(2, 300), "", prose(1, 300)):
+        assert encode(pa.array([text]))[0].tolist() == ids_of(text)
+        n_known.add(len(encode._known_pieces))
+    assert len(n_known) == 1
+
+
 def test_every_document_reads_back_in_order_of_id(spark, any_corpus):
     found = sorted(token_ids(spark, any_corpus).collect(), key=lambda row: row.start)
     encoded = [(d["doc_id"], [*ids_of(d["text"]), 2]) for d in records(any_corpus, "documents")]

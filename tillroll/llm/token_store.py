@@ -150,7 +150,8 @@ def write_token_store(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     folder = fresh_folder(spark, path)
     id_type = "<u2" if max(largest_id(definition), end_id) < 2**16 else "<u4"
-    encode = partial(_encoded, spark.sparkContext.broadcast(definition), id_type, end_id)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    encode = partial(_encoded, shared, id_type, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
     dictionary = _train_dictionary(texts, encode, dictionary_documents, dictionary_bytes)
@@ -173,8 +174,11 @@ def write_token_store(
     return target
 
 
-def _encoded(definition: Broadcast, id_type: str, end_id: int, batches: Batches) -> Documents:
-    encode = TextEncoder(definition.value)
+def _encoded(shared: Broadcast, id_type: str, end_id: int, batches: Batches) -> Documents:
+    # A worker keeps a broadcast between tasks, and with it the encoder and what that remembers.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    encode = shared.value["encoder"]
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
             yield doc_id, np.concatenate([ids, [end_id]], dtype=id_type, casting="unsafe")
