@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows, plan_of, records
 from tests.llm.corpus import frame, prose, with_clashing_columns
@@ -68,3 +69,29 @@ def test_dropping_finds_an_item_in_two_distant_halves_and_shuffles_nothing(spark
     assert "Exchange" not in plan_of(kept)
     assert_same_rows(kept, docs.where("doc_id > 1"))
     assert drop_contaminated(docs, frame(spark, [], "benchmark")).count() == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2_000, 0])
+def test_many_blocks_find_the_same_without_writing_a_document(
+    spark, configure, monkeypatch, broadcast_bytes
+):
+    items = [(n // 2, prose(100 + n, 30)) for n in range(5)] + [(None, prose(105, 30))]
+    benchmark = frame(spark, items, "benchmark")
+    all_items = " ".join(text for _, text in items)
+    rows = [(1, all_items)] * 40 + [(None, items[0][1]), (1, prose(1, 50)), (2, None), (3, "")]
+    docs = with_clashing_columns(frame(spark, rows))
+    in_one_block = find_benchmark_items(docs, benchmark).collect()
+    assert sorted(len(row.matches) for row in in_one_block) == [0, 0, 0, 1] + [6] * 40
+
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    assert_same_rows(find_benchmark_items(docs, benchmark).collect(), in_one_block)
+    assert len(written) > 3 and all(columns == ["key", "found"] for columns in written[1:])
+    assert drop_contaminated(docs, benchmark).count() == 3
+    assert drop_contaminated(frame(spark, []), benchmark).isEmpty()

@@ -46,7 +46,8 @@ def find_benchmark_items(
     matches nothing, on either side, and a repeated benchmark row counts once.
     """
     found = _search(docs, benchmark, shingle_words, min_containment)
-    return unpacked(found, matches=F.sort_array("found"))
+    matches = F.coalesce(F.sort_array("found"), F.array().cast(_MATCHES))
+    return unpacked(found, matches=matches)
 
 
 def drop_contaminated(
@@ -58,13 +59,13 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_benchmark_items`` finds nothing, unchanged."""
     found = _search(docs, benchmark, shingle_words, min_containment)
-    return unpacked(found.where(F.array_size("found") == 0))
+    return unpacked(found.where(F.isnull("found")))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the containment must be above 0 and at most 1")
-    spark = docs.sparkSession
+    spark, text = docs.sparkSession, text_or_empty("row.text")
 
     def search(block: pa.Table) -> Column:
         ids, texts = block["item_id"].to_pylist(), block["text"].to_pylist()
@@ -74,10 +75,14 @@ def _search(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float)
         def prepare() -> Callable[[pa.Array], list]:
             return _Matcher(*index.value, width, threshold)
 
-        return text_function(spark, prepare, _MATCHES)(text_or_empty("row.text"))
+        return text_function(spark, prepare, _MATCHES)(text)
+
+    def merge(found: str) -> Column:
+        return F.flatten(F.collect_list(found))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
-    return search_in_blocks(packed(docs), items, search, F.concat)
+    digest = F.unhex(F.sha2(text, 256))
+    return search_in_blocks(packed(docs), items, search, key=digest, merge=merge)
 
 
 class _Partition(NamedTuple):
@@ -119,7 +124,7 @@ def _partitions(texts: Sequence[str], width: int, threshold: float) -> Iterator[
 
 
 class _Matcher:
-    """Searches texts for the items of one block."""
+    """Searches texts for the items of one block. A text that holds none gives None."""
 
     def __init__(
         self, ids: list, texts: list[str], partitions: list[tuple], width: int, threshold: float
@@ -134,7 +139,7 @@ class _Matcher:
         self._may_be_indexed = np.zeros(self._mask + 1, bool)
         self._may_be_indexed[self._indexed & self._mask] = True
 
-    def __call__(self, portion: pa.Array) -> list[list[tuple]]:
+    def __call__(self, portion: pa.Array) -> list[list[tuple] | None]:
         texts = portion.to_pylist()
         rows, hashes = _shingle_hashes(self._hasher, texts, self._width)
         n_shingles = np.bincount(rows, minlength=len(texts))
@@ -142,11 +147,11 @@ class _Matcher:
         nearest = np.searchsorted(self._indexed[:-1], hashes[hits])
         hits = hits[self._indexed[nearest] == hashes[hits]]
 
-        matches = [[] for _ in texts]
+        matches = [None] * len(texts)
         for row, present in _by_row(rows[hits], hashes[hits]):
             fitting = (part for part in self._partitions if part.fewest_shingles <= n_shingles[row])
             if candidates := [item for part in fitting for item in part.candidates(present)]:
-                matches[row] = list(self._verified(texts[row], candidates))
+                matches[row] = list(self._verified(texts[row], candidates)) or None
         return matches
 
     def _verified(self, text: str, candidates: list[int]) -> Iterator[tuple]:

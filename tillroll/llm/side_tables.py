@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import broadcast_limit, lookup_join
+from tillroll.sources.folders import remove_own_folder, scratch_folder
 from tillroll.sources.scratch import Stored, store
 
 # An index in Python takes several times the memory of the rows that it is built from.
@@ -27,25 +28,46 @@ def search_in_blocks(
     rows: DataFrame,
     entries: DataFrame,
     search: Callable[[pa.Table], Column],
-    combine: Callable[[Column, Column], Column],
+    *,
+    key: Column,
+    merge: Callable[[str], Column],
 ) -> DataFrame:
     """Add the column ``found``: what a search of every row finds among the distinct ``entries``.
 
     The entries are measured and cut into blocks that are safe to broadcast, usually just one.
-    ``search`` turns a block into a column, and ``combine`` merges the findings of two. Between
-    blocks the rows are written down, so that no task ever holds two.
+    ``search`` turns a block into a column, which is null where it finds nothing.
+
+    Several blocks are searched in turn, so that no task ever holds two. Each pass reads only the
+    columns that the search needs and writes only its findings, under a ``key`` that is never null
+    and stands for all that the search looks at. The aggregate ``merge`` then unites the findings of
+    a key, at most one from each block. The rows themselves are never copied.
     """
     stored = store(entries.distinct())
     by_size = math.ceil(stored.n_bytes * _INDEX_OVERHEAD / max(broadcast_limit(rows), 1))
     n_blocks = max(1, min(by_size, stored.n_rows))
     block = F.pmod(F.xxhash64(*entries.columns), F.lit(n_blocks))
     searches = (search(stored.frame.where(block == n).toArrow()) for n in range(n_blocks))
+    if n_blocks == 1:
+        searched = rows.withColumn("found", next(searches))
+    else:
+        keyed = rows.withColumn("key", key)
+        searched = join_texts(keyed, _findings(keyed, searches, merge), ["key"], "left").drop("key")
+    stored.discard()
+    return searched
 
-    rows, written = rows.withColumn("found", next(searches)), None
+
+def _findings(
+    keyed: DataFrame, searches: Iterable[Column], merge: Callable[[str], Column]
+) -> Stored:
+    """``(key, found)`` for the keys in which any of the searches finds something."""
+    spark = keyed.sparkSession
+    folder = scratch_folder(spark)
     for found in searches:
-        replaced, written = written, store(rows)
-        if replaced:
-            replaced.discard()
-        rows = written.frame.withColumn("found", combine(F.col("found"), found))
-    stored.discard()
-    return rows
+        # A filter on the result would make Spark run the search a second time.
+        hits = keyed.select("key", F.explode(F.array_compact(F.array(found))).alias("found"))
+        once = hits.groupBy("key").agg(F.first("found").alias("found"))
+        once.write.mode("append").parquet(folder)
+    written = spark.read.schema(once.schema).parquet(folder)
+    merged = store(written.groupBy("key").agg(merge("found").alias("found")))
+    remove_own_folder(spark, folder)
+    return merged

@@ -51,9 +51,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     entries = rules.select("verdict", _lowered(text_or_empty("host")), text_or_empty("path"))
+    entries = entries.toDF("verdict", "host", "path")
     rows = packed(pages, host=_lowered(host), path=path)
     return unpacked(
-        search_in_blocks(rows, entries.toDF("verdict", "host", "path"), search, F.greatest),
+        search_in_blocks(rows, entries, search, key=F.struct("host", "path"), merge=F.max),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("found.rule"),
