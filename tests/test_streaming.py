@@ -98,6 +98,15 @@ def test_state_kept_as_on_a_cluster(spark, monkeypatch, odd_dir):
     assert_same_rows(job(spark, odd_dir), expected(job, odd_dir))
 
 
+def test_the_state_of_passed_receipts_holds_only_keys_and_times(spark, odd_dir):
+    receipts = read_table(spark, odd_dir, "receipts")
+    home = runner.replay_deliveries(receipts, "dedup", dedup.start_dedup, n_waves=2)
+    state = spark.read.format("statestore").load(home.path("progress/passed"))
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+    passed = home.read("passed", dedup.PASSED)
+    assert_same_rows(state.select("key.*"), passed.select("access_key").dropna())
+
+
 def test_receipts_that_are_not_on_time_are_set_aside(spark, odd_dir):
     receipts, keywords = read_tables(spark, odd_dir, "receipts", "food_keywords")
     start = partial(totals.start_daily_spend, keywords=keywords)

@@ -22,10 +22,10 @@ PASSED = (
 def start_dedup(deliveries: DataFrame, home: StreamHome) -> list[StreamingQuery]:
     """Append the first delivery of each key, and every keyless delivery, to ``passed``.
 
-    ``dropDuplicates`` would keep an arbitrary one of the deliveries within a batch. An aggregation
-    keeps the earliest, and thins out a hot key before the shuffle. It reports a key in every batch
-    that holds it, and the key is new when its first and last batch are the same. Keys are kept for
-    good, since a repeat can come months later.
+    Keys are remembered for good, since a repeat can come months later, so the state holds nothing
+    but each key with the times of its first and last batch. A key is new when those are the same,
+    and its earliest delivery is then picked from the batch. ``dropDuplicates`` would pick any one,
+    and would not thin out a hot key before the shuffle.
     """
     headers = deliveries.select(
         "receipt_id",
@@ -34,24 +34,32 @@ def start_dedup(deliveries: DataFrame, home: StreamHome) -> list[StreamingQuery]
         "store",
         line_count().alias("n_lines"),
     )
-    firsts = (
+    new_keys = (
         headers.where(present("access_key"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("access_key")
-        .agg(
-            F.min_by(F.struct(*headers.columns), arrival()).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    passed = firsts.where("is_new").select("first.*").union(headers.where(F.isnull("access_key")))
+    both = headers.unionByName(new_keys, allowMissingColumns=True)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, home.path("passed"), batch_id)
+        write_batch(_passed(batch), home.path("passed"), batch_id)
 
-    return [home.start(passed.writeStream.outputMode("update").foreachBatch(append), "passed")]
+    return [home.start(both.writeStream.outputMode("update").foreachBatch(append), "passed")]
 
 
 def stream_receipt_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the deliveries as a stream, and return the ones that were passed downstream."""
     home = replay_deliveries(read_table(spark, data_dir, "receipts"), "dedup", start_dedup)
     return home.read("passed", PASSED)
+
+
+def _passed(batch: DataFrame) -> DataFrame:
+    """Of a batch's headers and its rows that mark a key ``is_new``, the headers to pass on."""
+    header, is_keyless = F.struct(*batch.drop("is_new").columns), F.isnull("access_key")
+    groups = batch.groupBy("access_key", F.when(is_keyless, header)).agg(
+        F.min_by(header, F.when(F.isnull("is_new"), arrival())).alias("first"),
+        F.count_if(is_keyless | F.col("is_new")).cast("int").alias("times"),
+    )
+    return groups.select(F.inline(F.array_repeat("first", F.col("times"))))
