@@ -8,6 +8,9 @@ import pytest
 
 from tests.compare import plan_of
 from tillroll.jobs import all_jobs
+from tillroll.operators.skew import BROADCAST_SETTING
+from tillroll.plans.prices.checks import with_previous_price
+from tillroll.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -63,3 +66,18 @@ def test_top_rows_are_cut_down_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["product_abc_classes", "incoming_price_check", "price_periods"])
 def test_windows_never_gather_the_table_in_one_task(plan, name):
     assert "SinglePartition" not in plan(name)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_the_price_check_reads_every_purchase_once(spark, configure, small_dir, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    receipts, purchases = read_tables(spark, small_dir, "receipts", "purchases")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with_previous_price(receipts, purchases.mapInArrow(counted, purchases.schema)).collect()
+    assert n_read.value == purchases.count()

@@ -58,7 +58,7 @@ def with_previous_price(receipts: DataFrame, purchases: DataFrame) -> DataFrame:
         {"is_known": F.isnull("line_no"), "cheapness": -F.col("vl_unit")}
     )
     scanned = scan_in_order(
-        timeline,
+        materialize(timeline),
         BY_PRODUCT,
         ["purchased_at", "is_known", "cheapness"],
         previous={"last": F.when(F.col("is_known"), F.struct("purchased_at", "vl_unit"))},
