@@ -24,8 +24,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:<30} {purpose(job)}")
-        return
+    else:
+        carry_out(arguments)
+
+
+def common_options() -> argparse.ArgumentParser:
+    """The options of every command that runs on Spark: its session, and where its result goes."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--cores", type=int, help="run on this many cores of this machine")
+    common.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
+    common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    return common
 
+
+def carry_out(arguments: argparse.Namespace) -> None:
+    """Run ``arguments.action`` in the session that ``common_options`` describe."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     result = arguments.action(_session(arguments), arguments)
@@ -74,15 +91,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--cores", type=int, help="run on this many cores of this machine")
-    common.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE",
-        help="a Spark setting; may be repeated",
-    )
-    common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-    common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-
+    common = common_options()
     filtered = argparse.ArgumentParser(add_help=False, parents=[common])
     filtered.add_argument(
         "--filter", nargs=2, action="append", default=[], metavar=("ITEM", "STORE"),

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,13 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
