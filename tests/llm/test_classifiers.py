@@ -102,6 +102,17 @@ def test_toxic_documents_that_nobody_confirmed_are_dropped(spark):
     assert drop_toxic(docs, train_toxicity(docs, docs.limit(0), prior=0.2)).count() == 500
 
 
+def test_one_of_three_insults_that_always_came_together_counts_alone(spark):
+    # The insults are made up for the test.
+    def text(n: int) -> str:
+        return prose(n, 80) + " zorblat grimwit blarghed" * (n % 5 == 0)
+
+    docs = frame(spark, [(n, text(n)) for n in range(500)])
+    model = train_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=0.2)
+    unseen = frame(spark, [(1, f"{prose(1001, 80)} grimwit"), (2, prose(1002, 80))])
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [2]
+
+
 def test_quality_can_depend_on_how_metadata_and_text_go_together(spark):
     cases = (str.lower, str.upper)
     rows = [(n, cases[n % 2](prose(n, 40)), "ab"[n // 2 % 2]) for n in range(800)]

@@ -6,7 +6,9 @@ A model that overfits drives this estimate below zero; training then steps back
 (non-negative positive-unlabelled learning; Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 The model is linear in the words and word stems of the whole text. A word can only add evidence, so
-no amount of harmless text hides an insult.
+no amount of harmless text hides an insult. Every training step hides some words by lot (dropout),
+so a text need not show all the insults that went together in training. A rare one that was only
+ever seen beside a common one may still weigh too little to count alone.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from tillroll.llm.words import WordHasher
 THRESHOLD = 0.3
 _N_BUCKETS = 2**22
 _MIN_EVIDENCE, _MIN_PRECISION = 3.0, 0.3
-_STEPS, _RATE, _SPARSITY = 300, 0.1, 0.002
+_STEPS, _RATE, _SHRINKAGE = 300, 0.1, 0.005
+# Dropout stands in for examples that are lacking, so it fades beyond a few confirmed texts.
+_MAX_DROPOUT, _FEW_CONFIRMED = 0.3, 300
 # However high the prior, a text that gives no evidence scores at most about 0.1.
 _MAX_BIAS = -2.2
 
@@ -71,7 +75,7 @@ def train_toxicity(
 
     both = sample(confirmed, 1, max_confirmed).union(sample(docs, 0, max_unlabelled))
     features = text_function(docs.sparkSession, prepare, FEATURES_TYPE)(text_or_empty())
-    fit = partial(_fit_positive_unlabelled, prior)
+    fit = partial(_fit_positive_unlabelled, prior, seed=seed)
     return ToxicityModel(*fit_on_sample(docs, both, features, max_entries, fit))
 
 
@@ -85,7 +89,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
-def _fit_positive_unlabelled(prior: float, rows: SparseRows, labels: np.ndarray) -> tuple:
+def _fit_positive_unlabelled(
+    prior: float, rows: SparseRows, labels: np.ndarray, seed: int
+) -> tuple:
     """A model's fields, from minimising the non-negative risk under the sigmoid loss."""
     confirmed = labels == 1
     n_confirmed, n_unlabelled = int(confirmed.sum()), int((~confirmed).sum())
@@ -100,15 +106,23 @@ def _fit_positive_unlabelled(prior: float, rows: SparseRows, labels: np.ndarray)
     # The weight of each example in the risk on toxic text, and in the risk on clean text.
     as_toxic = confirmed * prior / n_confirmed
     as_clean = ~confirmed / n_unlabelled - as_toxic
-    penalty = _SPARSITY * prior / math.sqrt(n_confirmed)
+    # Weights shrink more where a word rests on few confirmed texts, or on long ones, which hold
+    # many words by chance.
+    support = np.bincount(place, confirmed[row] / np.sqrt(rows.lengths[row]), len(columns))
+    usual_support = np.median(support) if len(columns) else 0.0
+    shrinkage = _SHRINKAGE * prior / math.sqrt(n_confirmed) * usual_support / support
+    dropout = _MAX_DROPOUT * min(1.0, _FEW_CONFIRMED / n_confirmed)
+    random = np.random.default_rng(seed)
     words = Adam(np.zeros(len(columns)), _RATE)
     bias = Adam(np.log([prior / max(1 - prior, 1e-6)]), _RATE)
     for _ in range(_STEPS):
-        evidence = np.bincount(row, words.weights[place] * value, len(confirmed))
+        shown = value * (random.random(len(columns)) >= dropout)[place]
+        evidence = np.bincount(row, words.weights[place] * shown, len(confirmed))
         scores = sigmoid(evidence + bias.weights)
         overfitted = as_clean @ scores < 0
         slopes = (-as_clean if overfitted else as_clean - as_toxic) * scores * (1 - scores)
-        words.step(np.bincount(place, slopes[row] * value, len(columns)) + penalty)
+        gradient = np.bincount(place, slopes[row] * shown, len(columns))
+        words.step(gradient + shrinkage * words.weights)
         bias.step(slopes.sum())
         np.maximum(words.weights, 0, out=words.weights)
         np.minimum(bias.weights, _MAX_BIAS, out=bias.weights)
