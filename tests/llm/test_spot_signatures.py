@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
-from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, with_clashing_columns, write_corpus
 from tillroll.llm import spot_signatures as module
+from tillroll.llm.jobs import spot_signature_classes
 from tillroll.llm.spot_signatures import ANCHORS, likeness, match_fingerprints, spot_signatures
 from tillroll.operators import skew
 from tillroll.sources.tables import inline_table
@@ -103,6 +104,12 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(n_pairs) < 20 * len(rows)
 
 
+def test_the_job_joins_texts_with_the_same_prose(spark, tmp_path):
+    texts = [prose(1, 300), prose(2, 300), f"Home | Shop {prose(1, 300).upper()}", None, ""]
+    found = spot_signature_classes(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert_same_rows(found, enumerate([0, 1, 0, 3, 3]))
+
+
 def test_no_fingerprints_give_no_matches(spark):
     found = match_fingerprints(frame(spark, []).withColumn("signatures", spot_signatures("text")))
     assert found.isEmpty()

@@ -17,6 +17,7 @@ from tillroll.llm.mixing import Mix, cyclic_weights, plan_mix
 from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.simhash import near_duplicate_groups
+from tillroll.llm.spot_signatures import match_fingerprints, spot_signatures
 from tillroll.llm.token_store import write_token_store
 from tillroll.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from tillroll.llm.training import in_fold, settled_labels
@@ -116,6 +117,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first of those whose prose is nearly the same."""
+    docs = spread(corpus_table(spark, data_dir, "documents"))
+    return match_fingerprints(docs.select("doc_id", spot_signatures("text").alias("signatures")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL. A page that no rule fits is allowed."""
     rules = inline_table(spark, URL_RULES, RULES_SCHEMA)
