@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import filled, fold_accents, is_barcode
+from tillroll.operators.bitmaps import may_be_similar, with_bitmaps
 from tillroll.operators.lines import STORE_PRODUCT
 from tillroll.operators.skew import lookup_join
+from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table
 
+# A word set is short if it stays within both limits, counting the subsets that could make a match.
+MAX_SHORT_WORDS = 16
+MAX_SUBSETS = 200
+
 
 def assign_barcodes(purchases: DataFrame, min_percent: int = 70) -> DataFrame:
     """Each store's own codes with the ``barcode`` whose words are most like theirs, if any is.
@@ -45,28 +54,88 @@ def store_code_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _nearest_entries(asked: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
     """The best ``match`` among the known word sets, for each asked one that has any.
 
-    Two sets that are similar enough share one of the rarest words of each, so only those are joined
-    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006), and no match is lost.
+    Two short sets meet through their subsets, and a long set meets others through its rarest
+    words. Neither way loses a match.
     """
     both = known.unionByName(asked, allowMissingColumns=True)
-    sets = store(both.withColumn("set", F.monotonically_increasing_id()))
-    size = F.array_size("words")
-    postings = sets.frame.select(
-        "set",
-        F.isnull("entry").alias("is_asked"),
-        (size - F.ceil(size * min_percent / 100) + 1).alias("n_joined"),
-        F.explode("words").alias("word"),
+    size = F.col("size")
+    sets = materialize(both.withColumn("size", F.array_size("words")).where(size > 0))
+    # Few bytes go in and many rows come out, so the tasks must not be cut by input size.
+    sets = sets.repartition(shuffle_partitions(sets.sparkSession))
+    masks = _subset_masks(min_percent)
+    may_meet_long = 100 * size >= min_percent * (len(masks) + 1)
+    short = _matches_by_subset(sets.where(size <= len(masks)), masks, min_percent)
+    long = _matches_by_rare_word(sets.where(may_meet_long), min_percent)
+    return short.union(long).groupBy("words").agg(F.min("match").alias("match"))
+
+
+def _subset_masks(min_percent: int) -> list[list[int]]:
+    """For each short size from 1, the choices of words that a match could share, as bit masks."""
+    masks = []
+    for size in range(1, MAX_SHORT_WORDS + 1):
+        n_shared = range(max(math.ceil(size * min_percent / 100), 1), size + 1)
+        bits = [1 << place for place in range(size)]
+        choices = [sum(chosen) for n in n_shared for chosen in combinations(bits, n)]
+        if len(choices) > MAX_SUBSETS:
+            break
+        masks.append(choices)
+    return masks
+
+
+def _matches_by_subset(sets: DataFrame, masks: list[list[int]], min_percent: int) -> DataFrame:
+    """Matches that include each asked set's best, at most one for each of its subsets.
+
+    The words that it shares with its best match are one of those subsets, and of all known sets
+    that hold them the smallest is the most similar. So only that one is offered for a subset.
+    """
+    choices = F.element_at(F.array(*map(F.lit, masks)), F.col("size"))
+    chosen = F.filter("words", lambda _, place: F.getbit("mask", place) == 1)
+    subsets = sets.withColumn("mask", F.explode(choices)).withColumns(
+        {"subset": F.array_join(chosen, " "), "shared": F.bit_count("mask")}
     )
+    offered = subsets.where(F.isnotnull("entry")).groupBy("subset")
+    offers = offered.agg(F.min(F.struct("size", "entry")).alias("other"))
+    asked = subsets.where(F.isnull("entry")).select("subset", "shared", "words")
+    return _matches(lookup_join(asked, offers, ["subset"]), F.col("shared"), min_percent)
+
+
+def _matches_by_rare_word(sets: DataFrame, min_percent: int) -> DataFrame:
+    """All matches between sets of any size.
+
+    Two sets that are similar enough share one of the rarest words of each, so only those are joined
+    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Sets that meet by chance are told apart
+    within that join, by the words that they have left and by their bitmaps.
+    """
+    threshold, size = min_percent / 100, F.col("size")
+    mapped = with_bitmaps(sets, "words", threshold)
+    numbered = store(mapped.withColumn("set", F.monotonically_increasing_id()))
+    postings = numbered.frame.select("set", "size", F.explode("words").alias("word"))
     place = F.row_number().over(Window.partitionBy("set").orderBy("count", "word"))
     ranked = lookup_join(postings, postings.groupBy("word").count(), ["word"])
-    rarest = store(ranked.withColumn("place", place).where(F.col("place") <= F.col("n_joined")))
-
-    offers = rarest.where(~F.col("is_asked")).select("word", F.col("set").alias("other"))
-    met = lookup_join(rarest.frame.where("is_asked"), offers, ["word"]).select("set", "other")
-    others = sets.select(F.col("set").alias("other"), F.col("words").alias("theirs"), "entry")
-    pairs = lookup_join(met.distinct(), sets.select("set", "words"), ["set"])
-    shared = F.array_size(F.array_intersect("words", "theirs"))
-    either = size + F.array_size("theirs") - shared
-    similar = lookup_join(pairs, others, ["other"]).where(100 * shared >= min_percent * either)
-    match = F.struct((-shared / either).alias("negated_similarity"), "entry")
-    return similar.groupBy("words").agg(F.min(match).alias("match"))
+    ranked = ranked.withColumn("n_left", size - place + 1)
+    rarest = materialize(ranked.where(100 * F.col("n_left") >= min_percent * size))
+    bitmaps = numbered.select("set", "level", "bitmap", F.isnull("entry").alias("is_asked"))
+
+    def side(name: str, wanted: Column) -> DataFrame:
+        own = lookup_join(rarest, bitmaps.where(wanted), ["set"])
+        own = own.select("word", "level", F.struct("set", "n_left", "bitmap").alias(name))
+        return own.repartition(shuffle_partitions(sets.sparkSession))
+
+    is_asked = F.col("is_asked")
+    met = lookup_join(side("a", is_asked), side("b", ~is_asked), ["word", "level"])
+    most, total = F.least("a.n_left", "b.n_left"), F.col("a.bitmap.size") + F.col("b.bitmap.size")
+    has_room = 100 * most >= min_percent * (total - most)
+    near = met.where(has_room & may_be_similar(F.col("a.bitmap"), F.col("b.bitmap"), threshold))
+    pairs = materialize(near.select("a.set", F.col("b.set").alias("other_set")).distinct())
+    other = F.struct("size", "entry", "words").alias("other")
+    others = numbered.select(F.col("set").alias("other_set"), other)
+    pairs = lookup_join(pairs, numbered.select("set", "words"), ["set"])
+    shared = F.array_size(F.array_intersect("words", "other.words"))
+    return _matches(lookup_join(pairs, others, ["other_set"]), shared, min_percent)
+
+
+def _matches(pairs: DataFrame, shared: Column, min_percent: int) -> DataFrame:
+    """``(words, match)`` for the pairs of ``words`` and an ``other`` set that share enough."""
+    either = F.array_size("words") + F.col("other.size") - shared
+    match = F.struct((-shared / either).alias("negated_similarity"), "other.entry")
+    return pairs.where(100 * shared >= min_percent * either).select("words", match.alias("match"))
