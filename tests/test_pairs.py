@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.compare import assert_same_rows, records, tuples
+from tests.compare import assert_same_rows, plan_of, records, tuples
 from tillroll.operators import itemsets, pairs, similarity
 from tillroll.operators.skew import BROADCAST_SETTING
 from tillroll.plans.identity.products import similar_descriptions
@@ -53,6 +53,25 @@ def test_huge_baskets_that_barely_overlap_form_few_pairs(spark, monkeypatch):
     assert n_formed == [6]
 
 
+@pytest.mark.parametrize("max_baskets, shuffled", [(1000, [False]), (30, [False, True])])
+def test_only_pairs_of_hot_items_are_shuffled(spark, monkeypatch, max_baskets, shuffled):
+    plans, tally = [], pairs._tally
+
+    def noted(rows):
+        plans.append(plan_of(tally(rows)))
+        return tally(rows)
+
+    monkeypatch.setattr(pairs, "_tally", noted)
+    monkeypatch.setattr(pairs, "MAX_BASKETS_PER_TASK", max_baskets)
+    baskets = random_baskets(60, 200)
+    both = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    frame = inline_table(spark, contents, "basket int, item string")
+    found = pairs.frequent_pairs(frame, ["basket"], 3).select("item_a", "item_b", "n_both")
+    assert_same_rows(found, [(a, b, n) for (a, b), n in both.items() if n >= 3])
+    assert ["hashpartitioning(id_a" in plan for plan in plans] == shuffled
+
+
 @pytest.mark.parametrize("max_bytes", [2**20, 0])
 def test_frequent_sets_by_bits_and_by_trees(spark, configure, max_bytes):
     configure(BROADCAST_SETTING, max_bytes)

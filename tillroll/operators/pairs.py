@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import array_length
+from tillroll.functions.columns import array_length, sum_or_zero
 from tillroll.operators.ordered import top_per_group
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import dealt_by, lookup_join
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import Stored, materialize, store
+from tillroll.sources.scratch import materialize, store
 
 MEMBERS_PER_BLOCK = 256
 MEMBERS_PER_ROW = 1024
+# The pairs of an item in more baskets than this are not left to a single task.
+MAX_BASKETS_PER_TASK = 100_000
+# Counting this many pairs of numbers takes about the memory of one ordinary row.
+PAIRS_PER_ROW = 4
 
 
 def tiled_pairs(members: DataFrame) -> DataFrame:
@@ -55,21 +60,37 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
     a basket that holds much of the table costs its size and not its square.
     """
     counted = contents.groupBy("item").agg(F.count("*").alias("n"))
+    commonest_first = counted.where(F.col("n") >= min_baskets).orderBy(F.desc("n"), "item")
     items = store(
-        counted.where(F.col("n") >= min_baskets).withColumn("id", F.monotonically_increasing_id())
+        commonest_first.withColumn("id", F.monotonically_increasing_id()),
+        last_hot=F.max(F.when(F.col("n") > MAX_BASKETS_PER_TASK, F.col("id"))),
     )
-    numbered = lookup_join(contents, items, ["item"], "left")
-    numbered = numbered.select(F.struct(*basket).alias("group"), "id")
-    is_large = F.col("size") > MEMBERS_PER_ROW
-    sizes = numbered.groupBy("group").agg(F.count("id").alias("size"))
-    baskets = store(sizes, n_large=F.count_if(is_large))
+    size = F.col("size")
+    is_large = size > MEMBERS_PER_ROW
+    baskets = store(
+        contents.groupBy(*basket).agg(F.count("*").alias("size")),
+        n_large=F.count_if(is_large),
+        n_members=sum_or_zero(size),
+        n_pairs=sum_or_zero(size * (F.least(size, F.lit(MEMBERS_PER_ROW)) - 1)) / 2,
+    )
+    group = F.struct(*basket).alias("group")
+    grouped = contents.select(group, "item")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, items.select("item", "id"), ["item"]).drop("item")
+
+    def paired_in_row(rows: DataFrame) -> DataFrame:
+        return _partners_in_row(dealt_by(numbered(rows), ["group"], baskets.metrics["n_members"]))
 
-    members = numbered.where(F.col("id").isNotNull())
+    count = partial(_count_pairs, int(baskets.metrics["n_pairs"]), items.metrics["last_hot"])
     if baskets.metrics["n_large"]:
-        counts = _count_with_large(members, store(baskets.frame.where(is_large)), min_baskets)
+        large = store(baskets.frame.where(is_large).select(group, "size"))
+        of_small = paired_in_row(lookup_join(grouped, large, ["group"], "left_anti"))
+        members = numbered(lookup_join(grouped, large, ["group"]))
+        counts = _count_with_large(of_small, members, count, min_baskets)
     else:
-        counts = _tally(_pairs_in_row(members))
-    pairs = counts.where(F.col("n_both") >= min_baskets)
+        counts = count(paired_in_row(grouped))
+    pairs = materialize(counts.where(F.col("n_both") >= min_baskets))
     for side in "ab":
         named = items.select(F.col("id").alias(f"id_{side}"), F.struct("item", "n").alias(side))
         pairs = lookup_join(pairs, named, [f"id_{side}"])
@@ -84,24 +105,51 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
     )
 
 
-def _pairs_in_row(members: DataFrame) -> DataFrame:
+def _partners_in_row(members: DataFrame) -> DataFrame:
+    """``(partners, id_b)``: each member of a group with the ids before its own, if it has any."""
     lists = members.groupBy("group").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     later = lists.select("ids", F.posexplode("ids").alias("n_before", "id_b"))
-    return later.select(F.explode(F.slice("ids", 1, F.col("n_before"))).alias("id_a"), "id_b")
+    partners = F.slice("ids", 1, F.col("n_before")).alias("partners")
+    return later.where(F.col("n_before") > 0).select(partners, "id_b")
+
+
+def _count_pairs(n_pairs: int, last_hot: int | None, lists: DataFrame) -> DataFrame:
+    """``(id_a, id_b, n_both)`` for ``(partners, id_b)``, where ids rise as items get rarer.
+
+    Most pairs occur once, so counting them before a shuffle saves little. The lists go to the task
+    of their rarer item instead, and the pairs come into being only there. Items up to ``last_hot``
+    have no partners but each other, and those few pairs are counted where they are found.
+    """
+
+    def tally(some: DataFrame) -> DataFrame:
+        return _tally(some.select(F.explode("partners").alias("id_a"), "id_b"))
+
+    n_rows = n_pairs // PAIRS_PER_ROW
+    if last_hot is None:
+        return tally(dealt_by(lists, ["id_b"], n_rows))
+    is_hot = F.col("id_b") <= last_hot
+    return tally(dealt_by(lists.where(~is_hot), ["id_b"], n_rows)).union(tally(lists.where(is_hot)))
 
 
 def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("id_a", "id_b").agg(F.count("*").alias("n_both"))
 
 
-def _count_with_large(members: DataFrame, large: Stored, min_baskets: int) -> DataFrame:
+def _count_with_large(
+    of_small: DataFrame,
+    members: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    min_baskets: int,
+) -> DataFrame:
     """``(id_a, id_b, n_both)``, exact for the pairs that reach ``min_baskets``.
 
+    It takes the partner lists ``of_small`` baskets and the ``members`` of the large ones.
+
     Each item skips the ``min_baskets - 1`` largest of the large baskets that it is in. The smallest
     basket that a frequent pair shares is skipped by neither, so the pair is still formed there. The
     skipped baskets are then looked into for just the pairs that were formed.
     """
-    in_large = store(lookup_join(members, large, ["group"]))
+    in_large = store(members)
     largest = top_per_group(in_large.frame, ["id"], [F.desc("size"), "group"], min_baskets - 1)
     skips = store(largest.groupBy("id").agg(F.collect_list("group").alias("skipped")))
     is_skipped = F.array_contains("skipped", F.col("group")).eqNullSafe(True)
@@ -109,8 +157,7 @@ def _count_with_large(members: DataFrame, large: Stored, min_baskets: int) -> Da
     sizes = paired.groupBy("group").agg(F.count("*").alias("group_size"))
     tiled = tiled_pairs(lookup_join(paired.select("group", "id"), sizes, ["group"]))
 
-    in_small = lookup_join(members, large, ["group"], "left_anti")
-    formed = _tally(_pairs_in_row(in_small).union(tiled.select("a.id", "b.id")))
+    formed = count(of_small.union(tiled.select(F.array("a.id"), "b.id")))
     for side in "ab":
         own = skips.select(F.col("id").alias(f"id_{side}"), F.col("skipped").alias(side))
         formed = lookup_join(formed, own, [f"id_{side}"], "left")

@@ -10,6 +10,7 @@ from tillroll.operators.classify import deciding_keyword
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.lines import BASKET
 from tillroll.operators.pairs import frequent_pairs
+from tillroll.operators.skew import summarize_by
 from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table, read_tables
 
@@ -17,7 +18,8 @@ from tillroll.sources.tables import read_table, read_tables
 def basket_items(purchases: DataFrame) -> DataFrame:
     """``(store, purchased_at, item)``: each different description in each basket."""
     usable = purchases.where(present(*BASKET) & filled("ds_item"))
-    return usable.select(*BASKET, F.col("ds_item").alias("item")).distinct()
+    lines = usable.select(*BASKET, F.col("ds_item").alias("item"))
+    return summarize_by(lines, BASKET, lambda some: some.distinct())
 
 
 def item_associations(purchases: DataFrame, min_baskets: int = 5) -> DataFrame:
