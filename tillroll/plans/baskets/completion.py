@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.operators.lines import BASKET
 from tillroll.operators.ordered import top_per_group
 from tillroll.operators.pairs import frequent_pairs
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, summarize_by
 from tillroll.plans.baskets.together import basket_items
 from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table
@@ -21,6 +21,8 @@ MIN_CONFIDENCE = 0.02
 MIN_LIFT = 2
 # An item is one of a store's staples if it is in this share of the store's baskets.
 MIN_STORE_SHARE = 0.02
+# The baskets of a store with more staples than this weigh every rule, and carry no list of them.
+MAX_LISTED_STAPLES = 500
 
 
 def suggest_items(history: DataFrame, visible: DataFrame, n_suggestions: int = 5) -> DataFrame:
@@ -29,19 +31,12 @@ def suggest_items(history: DataFrame, visible: DataFrame, n_suggestions: int = 5
     Both frames are like ``basket_items``. An item scores the share of the store's past baskets
     that held it, plus the confidence of the strongest rule that leads to it from a visible item.
     """
-    by_rule = lookup_join(visible, _rules(history), ["item"]).drop("item")
-    by_store = lookup_join(visible.select(*BASKET).distinct(), _staples(history), ["store"])
+    staples = store(_staples(history))
+    by_rule = _by_rule(visible, _rules(history), staples.frame, n_suggestions)
+    by_store = lookup_join(visible.select(*BASKET).distinct(), staples, ["store"])
     own = visible.select(*BASKET, F.col("item").alias("suggestion"), F.lit(True).alias("visible"))
     evidence = by_rule.unionByName(by_store, True).unionByName(own, True)
-
-    score = sum(F.coalesce(F.max(name), F.lit(0.0)) for name in ("confidence", "share"))
-    scored = evidence.groupBy(*BASKET, "suggestion").agg(
-        score.alias("score"), F.count("visible").alias("n_visible")
-    )
-    unseen = scored.where(F.col("n_visible") == 0)
-    best = top_per_group(unseen, BASKET, [F.desc("score"), "suggestion"], n_suggestions)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "suggestion")))["suggestion"]
-    return best.groupBy(*BASKET).agg(in_order.alias("suggestions"))
+    return summarize_by(evidence, BASKET, lambda some: _best_unseen(some, n_suggestions))
 
 
 def backtest_suggestions(purchases: DataFrame) -> DataFrame:
@@ -69,6 +64,38 @@ def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_suggestions(read_table(spark, data_dir, "purchases"))
 
 
+def _by_rule(
+    visible: DataFrame, rules: DataFrame, staples: DataFrame, n_suggestions: int
+) -> DataFrame:
+    """Each basket with the ``suggestion`` and ``confidence`` of the rules that can change its list.
+
+    Of an item's rules, in order of strength, enough come first to fill the list even if they also
+    lead to every visible item. A later one can overtake those only with the share of a staple.
+    """
+    strongest_first = Window.partitionBy("item").orderBy(F.desc("confidence"), "suggestion")
+    ranked = rules.withColumn("rank", F.row_number().over(strongest_first))
+    sizes = visible.groupBy(*BASKET).agg(F.count("*").alias("n_visible"))
+    listed = F.when(F.count("*") <= MAX_LISTED_STAPLES, F.collect_list(F.hash("suggestion")))
+    lists = staples.groupBy("store").agg(F.count("*").alias("n_staples"), listed.alias("staples"))
+    asking = lookup_join(lookup_join(visible, sizes, BASKET, "left"), lists, ["store"], "left")
+    is_weak = (F.col("rank") >= F.col("n_visible") + n_suggestions).eqNullSafe(True)
+    is_unlisted = F.array_contains("staples", F.hash("suggestion")).eqNullSafe(False)
+    is_idle = is_weak & (F.isnull("n_staples") | is_unlisted)
+    applied = lookup_join(materialize(asking), ranked, ["item"])
+    return applied.where(~is_idle).select(*BASKET, "suggestion", "confidence")
+
+
+def _best_unseen(evidence: DataFrame, n_suggestions: int) -> DataFrame:
+    score = sum(F.coalesce(F.max(name), F.lit(0.0)) for name in ("confidence", "share"))
+    scored = evidence.groupBy(*BASKET, "suggestion").agg(
+        score.alias("score"), F.count("visible").alias("n_visible")
+    )
+    unseen = scored.where(F.col("n_visible") == 0)
+    best = top_per_group(unseen, BASKET, [F.desc("score"), "suggestion"], n_suggestions)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "suggestion")))["suggestion"]
+    return best.groupBy(*BASKET).agg(in_order.alias("suggestions"))
+
+
 def _rules(history: DataFrame) -> DataFrame:
     """``(item, suggestion, confidence)`` for both directions of each strong pair."""
     pairs = frequent_pairs(history, BASKET, MIN_BASKETS)
@@ -88,7 +115,9 @@ def _rules(history: DataFrame) -> DataFrame:
 
 def _staples(history: DataFrame) -> DataFrame:
     """``(store, suggestion, share)`` for the items that a store sells most often."""
-    sold = history.groupBy("store", F.col("item").alias("suggestion")).agg(F.count("*").alias("n"))
+    keys = ["store", "suggestion"]
+    sales = history.select("store", F.col("item").alias("suggestion"))
+    sold = summarize_by(sales, keys, lambda some: some.groupBy(keys).agg(F.count("*").alias("n")))
     visits = history.groupBy("store").agg(F.count_distinct("purchased_at").alias("n_baskets"))
     share = (F.col("n") / F.col("n_baskets")).alias("share")
     shares = lookup_join(sold, visits, ["store"]).select("store", "suggestion", share)
