@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.bitmaps import may_be_similar, with_bitmaps
 from tillroll.operators.pairs import MEMBERS_PER_BLOCK, tiled_pairs
 from tillroll.operators.skew import lookup_join
 from tillroll.session import shuffle_partitions
@@ -24,23 +25,25 @@ def similar_pairs(names: DataFrame, threshold: float) -> DataFrame:
 
     Similarity is the Jaccard index of the trigram sets, and is exact. Candidates are the names that
     agree on a whole band of MinHash values (Broder, 1997). Names shorter than a trigram have none.
+    Names that agree by chance are told apart by their bitmaps in the task where they meet, so only
+    pairs near the threshold or above it are ever shuffled.
     """
     tasks = shuffle_partitions(names.sparkSession)
     distinct = names.distinct().repartition(tasks, "name")
-    known = store(
-        distinct.select("name", F.monotonically_increasing_id().alias("id"), _trigrams("name"))
-    ).where(F.size("grams") > 0)
-    size = F.size("grams").alias("size")
-    buckets = known.frame.select("id", size, F.explode(_bands("grams", threshold)).alias("group"))
-    pairs = tiled_pairs(_candidate_groups(materialize(buckets), known, threshold))
-    size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
-    candidates = (
-        pairs.where(size_ratio >= threshold)
+    named = materialize(distinct.select("name", _trigrams("name"))).where(F.size("grams") > 0)
+    mapped = with_bitmaps(named, "grams", threshold)
+    known = store(mapped.withColumn("id", F.monotonically_increasing_id()))
+    banded = known.frame.withColumn("band", F.explode(_bands("grams", threshold)))
+    buckets = materialize(banded.select("id", F.xxhash64("band", "level").alias("group")))
+    members = materialize(_candidate_groups(buckets, known, threshold))
+    pairs = tiled_pairs(lookup_join(members, known.frame.select("id", "bitmap"), ["id"]))
+    candidates = materialize(
+        pairs.where(may_be_similar(F.col("a.bitmap"), F.col("b.bitmap"), threshold))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )
     for side in "ab":
-        renamed = (F.col(name).alias(f"{name}_{side}") for name in known.frame.columns)
+        renamed = (F.col(name).alias(f"{name}_{side}") for name in ("id", "name", "grams"))
         candidates = lookup_join(candidates, known.select(*renamed), [f"id_{side}"])
 
     shared = F.col("shared")
@@ -61,7 +64,8 @@ def _candidate_groups(buckets: DataFrame, known: Stored, threshold: float) -> Da
 
     A crowd forms when many names share a long common part. Two similar names must also share one
     of their rarest trigrams (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006), so the crowd
-    is regrouped by those.
+    is regrouped by those. It stays whole if that would make more pairs, as it does for long texts
+    that share many of their rarest trigrams.
     """
     sizes = _group_sizes(buckets)
     sized = lookup_join(buckets, sizes, ["group"])
@@ -81,9 +85,16 @@ def _candidate_groups(buckets: DataFrame, known: Stored, threshold: float) -> Da
         .groupBy("id")
         .agg(F.slice(rarest_first, 1, n_rarest).alias("rarest"))
     )
-    by_gram = crowd.join(rarest, "id").withColumn("gram", F.explode("rarest"))
-    split = materialize(by_gram.select("id", "size", F.xxhash64("group", "gram").alias("group")))
-    return sized.where(~is_crowded).unionByName(lookup_join(split, _group_sizes(split), ["group"]))
+    ranked = lookup_join(crowd, rarest, ["id"])
+    gram = F.explode("rarest").alias("gram")
+    parts = ranked.select("group", "group_size", gram).groupBy("group", "gram")
+    shares = parts.agg((F.count("*") / F.max("group_size")).alias("share"))
+    work = shares.groupBy("group").agg(F.sum(F.col("share") ** 2).alias("share_of_pairs"))
+    eased = store(work.where(F.col("share_of_pairs") < 1).select("group"))
+    by_gram = lookup_join(ranked, eased, ["group"], "left_semi").select("id", "group", gram)
+    split = materialize(by_gram.select("id", F.xxhash64("group", "gram").alias("group")))
+    whole = sized.where(~is_crowded).unionByName(lookup_join(crowd, eased, ["group"], "left_anti"))
+    return whole.unionByName(lookup_join(split, _group_sizes(split), ["group"]))
 
 
 def _group_sizes(buckets: DataFrame) -> Stored:
