@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.classify import with_food_type
 from tillroll.operators.lines import SILVER_COLUMNS, clean_lines
 from tillroll.operators.waves import arrival_waves
-from tillroll.sources.bronze import parse_receipts, stream_files
-from tillroll.sources.folders import replay_folder, scratch_folder
-from tillroll.sources.landing import file_id_of, land_files, shards_for
-from tillroll.sources.splits import packed
+from tillroll.sources.bronze import parse_receipts
+from tillroll.sources.folders import exists, replay_folder, scratch_folder
+from tillroll.sources.landing import file_id_of, land_files, read_files, shards_for
 from tillroll.sources.tables import read_tables
-from tillroll.streaming.runner import REPLAY_WAVES, StreamHome, await_all, streaming_session
+from tillroll.streaming.arrivals import ARRIVALS, each_new_file_batch
+from tillroll.streaming.runner import REPLAY_WAVES, StreamHome, await_all
 from tillroll.streaming.sinks import write_batch
 
 GOLD_LINES = (
@@ -28,9 +28,13 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
 
     A batch's Gold rows are made from its written Silver rows, so the JSON is parsed only once.
     """
+    spark = home.spark
+    if exists(spark, home.path("progress/ingest")) and not exists(spark, home.path(ARRIVALS)):
+        raise ValueError(f"{home.folder} has progress but no list of its files; take a new folder")
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        receipts = parse_receipts(packed(files)).withColumn("file_id", file_id_of("source_file"))
+    def load(listed: DataFrame, batch_id: int) -> None:
+        files = read_files(listed, bronze)
+        receipts = parse_receipts(files).withColumn("file_id", file_id_of("source_file"))
         lines = clean_lines(receipts, "file_id", *SILVER_COLUMNS)
         silver = write_batch(lines, home.path("silver"), batch_id).select(
             "file_id",
@@ -41,8 +45,7 @@ def start_ingest(bronze: str, keywords: DataFrame, home: StreamHome) -> list[Str
         )
         write_batch(with_food_type(silver, keywords, "description"), home.path("gold"), batch_id)
 
-    arriving = stream_files(streaming_session(home.spark), bronze)
-    return [home.each_batch(arriving, load, "ingest")]
+    return each_new_file_batch(bronze, home, load, "ingest")
 
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
