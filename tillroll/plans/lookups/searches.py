@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import is_positive
+from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.text import present
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import dealt_by, lookup_join, summarize_by
 from tillroll.operators.substrings import find_needles
-from tillroll.sources.scratch import materialize, store
+from tillroll.sources.scratch import Stored, materialize, store
 from tillroll.sources.tables import read_tables
 
 
@@ -18,7 +19,8 @@ def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
 
     Both tables grow, so no search is ever compared with a purchase. Lines are summed per
     description and store, in the one scan of ``purchases``. The different descriptions and the
-    different stores are searched apart, and each search picks up the sums of its own stores.
+    different stores are searched apart, and each search picks up the sums of its own stores. There
+    are nearly as many sums as lines, so the number of tasks follows the rows that they add up.
     """
     texts = ["item", "loja"]
     lowered = searches.withColumns({name: F.lower(name) for name in texts})
@@ -31,17 +33,24 @@ def summarize_searches(purchases: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(is_positive("vl_unit"), F.col("vl_unit")).alias("min_price"),
         F.col("purchased_at").alias("last_purchased_at"),
     )
-    offers = materialize(lines.groupBy("ds_item", "store").agg(*_figures()))
+    offer, found = ["ds_item", "store"], ["item", "store"]
+    offers = materialize(
+        summarize_by(materialize(lines), offer, lambda some: some.groupBy(offer).agg(*_figures()))
+    )
 
-    def hits(text: str, piece: str) -> DataFrame:
-        different = offers.select(text).distinct()
-        return find_needles(different, F.lower(text), asked.frame.select(piece))
+    def hits(text: str, piece: str) -> Stored:
+        different = offers.groupBy(text).count()
+        matched = find_needles(different, F.lower(text), asked.frame.select(piece))
+        return store(matched, n_offers=sum_or_zero("count"))
 
-    with_items = lookup_join(offers, hits("ds_item", "item"), ["ds_item"])
-    per_store = with_items.groupBy("item", "store").agg(*_figures())
-    wanted = lookup_join(hits("store", "loja"), asked, ["loja"])
+    items, stores = hits("ds_item", "item"), hits("store", "loja")
+    wanted = store(lookup_join(stores.frame.drop("count"), asked, ["loja"]))
+    n_rows = max(items.metrics["n_offers"], wanted.n_rows)
+    with_items = lookup_join(offers, items.select("ds_item", "item"), ["ds_item"])
+    per_store = dealt_by(with_items, found, n_rows).groupBy(found).agg(*_figures())
     answers = (
-        wanted.join(per_store, ["item", "store"])
+        dealt_by(wanted.frame, found, n_rows)
+        .join(per_store.hint("merge"), found)
         .groupBy(*texts)
         .agg(F.count("*").alias("n_stores"), *_figures())
     )
