@@ -9,6 +9,7 @@ from tillroll.functions.dates import purchase_time
 from tillroll.functions.fiscal import tax_number
 from tillroll.functions.text import filled, present
 from tillroll.operators.lines import STORE_PRODUCT
+from tillroll.operators.skew import summarize_by
 from tillroll.operators.versions import arrival
 from tillroll.sources.datasets import publish
 from tillroll.sources.tables import read_table
@@ -36,22 +37,29 @@ def branches(receipts: DataFrame) -> DataFrame:
 
 
 def products(purchases: DataFrame) -> DataFrame:
-    """One row per store and code, with its most frequent description and unit.
+    """One row per store and code, with its most frequent description and unit."""
+    lines = purchases.where(filled(*STORE_PRODUCT))
+    return summarize_by(lines, STORE_PRODUCT, _voted_products)
 
-    Descriptions and units are tallied in one pass as two grouping sets. In a tally of the one the
-    other is null, so each vote below sees only its own tallies.
+
+def _voted_products(lines: DataFrame) -> DataFrame:
+    """The rows of ``products``, with no shuffle if each product's lines are in one task.
+
+    Descriptions and units are tallied in one pass. In a tally of the one the other is null, so each
+    vote below sees only its own tallies. Grouping sets would do the same, but shuffle again.
     """
 
     def most_frequent(name: str) -> Column:
         ranking = F.struct((-F.col("n")).alias("rarity"), name)
         return F.min(F.when(present(name), ranking))[name].alias(name)
 
-    sets = [(*STORE_PRODUCT, "ds_item"), (*STORE_PRODUCT, "un")]
+    is_unit = F.col("is_unit_tally")
+    votes = {"ds_item": F.when(~is_unit, F.col("ds_item")), "un": F.when(is_unit, F.col("un"))}
     tallies = (
-        purchases.where(filled(*STORE_PRODUCT))
-        .groupingSets(sets, *STORE_PRODUCT, "ds_item", "un")
+        lines.withColumn("is_unit_tally", F.explode(F.lit([False, True])))
+        .withColumns(votes)
+        .groupBy(*STORE_PRODUCT, "is_unit_tally", *votes)
         .agg(
-            (F.grouping("un") == 0).alias("is_unit_tally"),
             F.count("*").alias("n"),
             F.min("purchased_at").alias("first"),
             F.max("purchased_at").alias("last"),
@@ -61,7 +69,7 @@ def products(purchases: DataFrame) -> DataFrame:
         most_frequent("ds_item"),
         most_frequent("un"),
         F.count("ds_item").alias("n_descriptions"),
-        F.sum(F.when(F.col("is_unit_tally"), F.col("n"))).alias("n_lines"),
+        F.sum(F.when(is_unit, F.col("n"))).alias("n_lines"),
         F.min("first").alias("first_purchased_at"),
         F.max("last").alias("last_purchased_at"),
     )
