@@ -54,6 +54,12 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name, texts):
     assert [ids.tolist() for ids in found] == [ids_of(text, name) for text in texts]
 
 
+def test_white_space_at_the_end_of_a_text_ignores_the_next_text():
+    texts = ["", "\n\n", "after", "end\n\n", "", "x", " ", "a."]
+    found = both_encoders("byte_bpe_50k.json")[0](pa.array(texts))
+    assert [ids.tolist() for ids in found] == [ids_of(text) for text in texts]
+
+
 def test_a_full_memory_of_pieces_stops_growing_and_changes_no_id(monkeypatch):
     monkeypatch.setattr("tillroll.llm.tokenizing.REMEMBERED_BYTES", 1000)
     encode, n_known = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8")), set()

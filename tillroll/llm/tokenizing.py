@@ -46,6 +46,8 @@ class TextEncoder:
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         utf8 = np.frombuffer(content, np.uint8)
         is_cut = np.append(_begins_word(utf8) | _follows_word(utf8), False)
+        # White space at the end of a text does not begin the first word of the next text.
+        is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = bounds[0] + np.flatnonzero(is_cut[bounds[0] : bounds[-1] + 1])
         pieces = _strings(cuts, content).dictionary_encode()
