@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -38,3 +39,20 @@ def test_only_rules_that_can_change_a_list_are_weighed(spark, monkeypatch, n_sta
     expected = [("shop", 1, sorted(goods, key=order)[:5])]
     assert_same_rows(completion.suggest_items(visible, visible), expected)
     assert sum(n_weighed) <= 10 + n_staples
+
+
+def test_the_backtest_learns_on_numbers_and_returns_texts(spark, monkeypatch):
+    kinds, suggest = {}, completion.suggest_items
+
+    def noted(history, visible):
+        kinds.update(history.dtypes)
+        return suggest(history, visible)
+
+    monkeypatch.setattr(completion, "suggest_items", noted)
+    may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    lines = [("shop", may, item) for item in "🛒éZaba"]
+    lines += [(shop, june, item) for shop in ("shop", "new", None) for item in ("é", "a", "", None)]
+    rows = inline_table(spark, lines, "store string, purchased_at timestamp_ntz, ds_item string")
+    expected = [("shop", june, "é", [*"Zbé🛒"], True), ("new", june, "é", [], False)]
+    assert_same_rows(completion.backtest_suggestions(rows), expected)
+    assert kinds["store"] == kinds["item"] == "bigint"

@@ -10,8 +10,8 @@ from tillroll.operators.lines import BASKET
 from tillroll.operators.ordered import top_per_group
 from tillroll.operators.pairs import frequent_pairs
 from tillroll.operators.skew import lookup_join, summarize_by
-from tillroll.plans.baskets.together import basket_items
-from tillroll.sources.scratch import materialize, store
+from tillroll.plans.baskets.together import basket_lines
+from tillroll.sources.scratch import Stored, materialize, store
 from tillroll.sources.tables import read_table
 
 # A rule "whoever buys this also buys that" needs this much evidence, must hold at least this
@@ -40,9 +40,15 @@ def suggest_items(history: DataFrame, visible: DataFrame, n_suggestions: int = 5
 
 
 def backtest_suggestions(purchases: DataFrame) -> DataFrame:
-    """Hide one item of each basket in the latest month, and try to guess it from earlier months."""
+    """Hide one item of each basket in the latest month, and try to guess it from earlier months.
+
+    Stores and items pass through many shuffles, so they do that as numbers in their texts' order.
+    """
+    lines = basket_lines(purchases)
+    stores, items = (_numbered_texts(lines, name) for name in ("store", "item"))
+    coded = materialize(_swapped(_swapped(lines, "store", stores), "item", items))
     month = F.unix_date(month_of("purchased_at"))
-    contents = store(basket_items(purchases), latest=F.max(month))
+    contents = store(summarize_by(coded, BASKET, lambda some: some.distinct()), latest=F.max(month))
     is_latest = month == F.lit(contents.metrics["latest"])
     recent = contents.frame.where(is_latest)
     sized = recent.groupBy(*BASKET).agg(F.max("item").alias("hidden_item"), F.count("*").alias("n"))
@@ -52,8 +58,12 @@ def backtest_suggestions(purchases: DataFrame) -> DataFrame:
     suggested = suggest_items(
         contents.frame.where(~is_latest), materialize(visible.drop("hidden_item"))
     )
+    store_texts, item_texts = (codes.select("number", "text") for codes in (stores, items))
+    listed = materialize(suggested.select(*BASKET, F.posexplode("suggestions")))
+    named = _swapped(listed.toDF(*BASKET, "place", "suggestion"), "suggestion", item_texts)
+    results = _swapped(tests.frame, "hidden_item", item_texts)
+    results = _swapped(results.join(_as_lists(named), list(BASKET), "left"), "store", store_texts)
     suggestions = F.coalesce("suggestions", F.array().cast("array<string>"))
-    results = tests.frame.join(suggested, list(BASKET), "left")
     return results.withColumns(
         {"suggestions": suggestions, "hit": F.array_contains(suggestions, F.col("hidden_item"))}
     )
@@ -64,6 +74,19 @@ def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_suggestions(read_table(spark, data_dir, "purchases"))
 
 
+def _numbered_texts(rows: DataFrame, name: str) -> Stored:
+    """``(text, number)`` for the values of a column, with numbers that sort as the texts do."""
+    texts = rows.select(F.col(name).alias("text")).distinct().orderBy("text")
+    return store(texts.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _swapped(rows: DataFrame, name: str, codes: Stored) -> DataFrame:
+    """The rows with a column translated from the first column of ``codes`` into the second."""
+    old, new = map(F.col, codes.frame.columns)
+    joined = lookup_join(rows, codes.select(old.alias(name), new.alias("_new")), [name])
+    return joined.withColumn(name, F.col("_new")).select(rows.columns)
+
+
 def _by_rule(
     visible: DataFrame, rules: DataFrame, staples: DataFrame, n_suggestions: int
 ) -> DataFrame:
@@ -91,7 +114,10 @@ def _best_unseen(evidence: DataFrame, n_suggestions: int) -> DataFrame:
         score.alias("score"), F.count("visible").alias("n_visible")
     )
     unseen = scored.where(F.col("n_visible") == 0)
-    best = top_per_group(unseen, BASKET, [F.desc("score"), "suggestion"], n_suggestions)
+    return _as_lists(top_per_group(unseen, BASKET, [F.desc("score"), "suggestion"], n_suggestions))
+
+
+def _as_lists(best: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "suggestion")))["suggestion"]
     return best.groupBy(*BASKET).agg(in_order.alias("suggestions"))
 

@@ -15,11 +15,15 @@ from tillroll.sources.scratch import materialize, store
 from tillroll.sources.tables import read_table, read_tables
 
 
+def basket_lines(purchases: DataFrame) -> DataFrame:
+    """``(store, purchased_at, item)`` of each line that has a basket and a description."""
+    usable = purchases.where(present(*BASKET) & filled("ds_item"))
+    return usable.select(*BASKET, F.col("ds_item").alias("item"))
+
+
 def basket_items(purchases: DataFrame) -> DataFrame:
     """``(store, purchased_at, item)``: each different description in each basket."""
-    usable = purchases.where(present(*BASKET) & filled("ds_item"))
-    lines = usable.select(*BASKET, F.col("ds_item").alias("item"))
-    return summarize_by(lines, BASKET, lambda some: some.distinct())
+    return summarize_by(basket_lines(purchases), BASKET, lambda some: some.distinct())
 
 
 def item_associations(purchases: DataFrame, min_baskets: int = 5) -> DataFrame:
